@@ -64,6 +64,12 @@ def tracker_frames(detections: DataFrame, profiles: DataFrame) -> DataFrame:
             .sortWithinPartitions("camera_id", "frame_no"))
 
 
+def _within(x: int, y: int, w: int, h: int, t: "_Track") -> bool:
+    """Blob's top-left corner within (w, h) of the track's centre; unknown
+    positions never match, as in SQL comparisons with null."""
+    return t.cx is not None and t.cy is not None and abs(x - t.cx) <= w and abs(y - t.cy) <= h
+
+
 class _Track:
     __slots__ = ("id", "cx", "cy", "age", "done", "last_seen", "done_frame",
                  "points", "prev1")
@@ -90,7 +96,8 @@ class _CameraTracker:
                 "last_seen_frame": t.last_seen, "done_frame": t.done_frame}
 
     def frame(self, frame_no: int, blobs: list[dict], out: list[dict]) -> None:
-        limit = self.max_age
+        # A camera without max_age never times tracks out (null compares false).
+        limit = self.max_age if self.max_age is not None else float("inf")
         for t in self.tracks:
             t.age += 1
             if t.age > limit:
@@ -111,8 +118,9 @@ class _CameraTracker:
             x, y, w, h = b["x"], b["y"], b["w"], b["h"]
             match = None
             kept: list[_Track] = []
+            usable = None not in (x, y, w, h)
             for i, t in enumerate(self.tracks):
-                if abs(x - t.cx) <= w and abs(y - t.cy) <= h:
+                if usable and _within(x, y, w, h, t):
                     match = t
                     kept.extend(self.tracks[i:])
                     break
