@@ -1,0 +1,336 @@
+"""Private NumPy image routines used inside the frame jobs' Arrow tasks.
+
+Greyscale uint8 images as 2-D arrays. Written from the published methods:
+separable Gaussian blur with reflected borders, box morphology, connected
+components by run-length union-find (8-connectivity), the adaptive Gaussian
+mixture of Zivkovic (2004) and Zivkovic & van der Heijden (2006), and
+contrast-limited adaptive histogram equalisation (Zuiderveld 1994).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+# ----------------------------------------------------------------------------
+# Codec: binary greyscale PGM
+
+
+def pgm_decode(buf: bytes) -> np.ndarray | None:
+    parts, pos = [], 0
+    n = len(buf)
+    while len(parts) < 4 and pos < n:
+        while pos < n and buf[pos:pos + 1].isspace():
+            pos += 1
+        start = pos
+        while pos < n and not buf[pos:pos + 1].isspace():
+            pos += 1
+        parts.append(buf[start:pos])
+    if len(parts) < 4 or parts[0] != b"P5" or parts[3] != b"255" or pos >= n:
+        return None
+    try:
+        w, h = int(parts[1]), int(parts[2])
+    except ValueError:
+        return None
+    data = buf[pos + 1:]
+    if w <= 0 or h <= 0 or len(data) != w * h:
+        return None
+    return np.frombuffer(data, dtype=np.uint8).reshape(h, w)
+
+
+def pgm_encode(img: np.ndarray) -> bytes:
+    h, w = img.shape[:2]
+    return b"P5\n%d %d\n255\n" % (w, h) + np.ascontiguousarray(img, dtype=np.uint8).tobytes()
+
+
+# ----------------------------------------------------------------------------
+# Geometry and filters
+
+
+def resize(img: np.ndarray, width: int, height: int) -> np.ndarray:
+    """Bilinear resize with pixel-centre alignment."""
+    h, w = img.shape
+    if (h, w) == (height, width):
+        return img
+
+    def axis(n_out, n_in):
+        pos = (np.arange(n_out) + 0.5) * (n_in / n_out) - 0.5
+        pos = np.clip(pos, 0, n_in - 1)
+        lo = np.floor(pos).astype(np.int64)
+        hi = np.minimum(lo + 1, n_in - 1)
+        return lo, hi, (pos - lo).astype(np.float32)
+
+    y0, y1, fy = axis(height, h)
+    x0, x1, fx = axis(width, w)
+    f = img.astype(np.float32)
+    top = f[y0][:, x0] * (1 - fx) + f[y0][:, x1] * fx
+    bot = f[y1][:, x0] * (1 - fx) + f[y1][:, x1] * fx
+    out = top * (1 - fy)[:, None] + bot * fy[:, None]
+    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
+
+
+def resize_to_width(img: np.ndarray, width: int) -> np.ndarray:
+    h, w = img.shape
+    return resize(img, width, int(h * width / w))
+
+
+def enlarge(img: np.ndarray, factor: int) -> np.ndarray:
+    return np.repeat(np.repeat(img, factor, axis=0), factor, axis=1)
+
+
+def gaussian_kernel(ksize: int, sigma: float = 0.0) -> np.ndarray:
+    if sigma <= 0:
+        sigma = 0.3 * ((ksize - 1) * 0.5 - 1) + 0.8
+    x = np.arange(ksize) - (ksize - 1) / 2
+    k = np.exp(-(x * x) / (2 * sigma * sigma))
+    return (k / k.sum()).astype(np.float32)
+
+
+def gaussian_blur(img: np.ndarray, ksize: int = 21) -> np.ndarray:
+    k = gaussian_kernel(ksize)
+    r = ksize // 2
+    f = img.astype(np.float32)
+    p = np.pad(f, ((0, 0), (r, r)), mode="reflect")
+    f = sum(k[i] * p[:, i:i + img.shape[1]] for i in range(ksize))
+    p = np.pad(f, ((r, r), (0, 0)), mode="reflect")
+    f = sum(k[i] * p[i:i + img.shape[0], :] for i in range(ksize))
+    return np.clip(np.rint(f), 0, 255).astype(np.uint8)
+
+
+def _box(img: np.ndarray, size: int, fn, fill: int) -> np.ndarray:
+    r = size // 2
+    out = img
+    for axis in (0, 1):
+        pad = [(0, 0), (0, 0)]
+        pad[axis] = (r, size - 1 - r)
+        p = np.pad(out, pad, constant_values=fill)
+        n = out.shape[axis]
+        parts = [np.take(p, range(i, i + n), axis=axis) for i in range(size)]
+        out = fn.reduce(parts)
+    return out
+
+
+def dilate(mask: np.ndarray, size: int = 3, iterations: int = 1) -> np.ndarray:
+    for _ in range(iterations):
+        mask = _box(mask, size, np.maximum, 0)
+    return mask
+
+
+def erode(mask: np.ndarray, size: int = 3, iterations: int = 1) -> np.ndarray:
+    for _ in range(iterations):
+        mask = _box(mask, size, np.minimum, 255)
+    return mask
+
+
+def open_(mask: np.ndarray, size: int) -> np.ndarray:
+    return dilate(erode(mask, size), size)
+
+
+def close(mask: np.ndarray, size: int) -> np.ndarray:
+    return erode(dilate(mask, size), size)
+
+
+# ----------------------------------------------------------------------------
+# Connected components
+
+
+def blobs(mask: np.ndarray) -> list[dict]:
+    """Outer regions of a binary mask, ordered by (y, x) of their boxes.
+
+    Each has a box, the area of the polygon through its boundary pixel
+    centres (Pick's theorem: pixels - boundary/2 - 1, so a solid w x h box has
+    (w-1)(h-1)) and the pixel centroid, truncated to int.
+    """
+    fg = mask > 0
+    if not fg.any():
+        return []
+    h, w = fg.shape
+    inner = fg.copy()
+    inner[1:, :] &= fg[:-1, :]
+    inner[:-1, :] &= fg[1:, :]
+    inner[:, 1:] &= fg[:, :-1]
+    inner[:, :-1] &= fg[:, 1:]
+    inner[0, :] = inner[-1, :] = False
+    inner[:, 0] = inner[:, -1] = False
+    edge_cum = np.cumsum((fg & ~inner).astype(np.int64), axis=1)
+
+    padded = np.zeros((h, w + 2), dtype=np.int8)
+    padded[:, 1:-1] = fg
+    d = np.diff(padded, axis=1)
+    runs = []  # (y, x0, x1)
+    for y in range(h):
+        starts = np.flatnonzero(d[y] == 1)
+        ends = np.flatnonzero(d[y] == -1) - 1
+        runs.extend((y, int(a), int(b)) for a, b in zip(starts, ends))
+    parent = list(range(len(runs)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    prev_lo = prev_hi = 0  # run index range of the previous row
+    i = 0
+    while i < len(runs):
+        y = runs[i][0]
+        j = i
+        while j < len(runs) and runs[j][0] == y:
+            j += 1
+        if prev_hi > prev_lo and runs[prev_lo][0] == y - 1:
+            k = prev_lo
+            for r in range(i, j):
+                _, a, b = runs[r]
+                while k < prev_hi and runs[k][2] < a - 1:
+                    k += 1
+                m = k
+                while m < prev_hi and runs[m][1] <= b + 1:
+                    ra, rb = find(r), find(m)
+                    if ra != rb:
+                        parent[max(ra, rb)] = min(ra, rb)
+                    m += 1
+        prev_lo, prev_hi = i, j
+        i = j
+
+    comps: dict[int, list] = {}
+    for idx, (y, a, b) in enumerate(runs):
+        c = comps.setdefault(find(idx), [y, y, a, b, 0, 0.0, 0.0, 0])
+        c[0] = min(c[0], y)
+        c[1] = max(c[1], y)
+        c[2] = min(c[2], a)
+        c[3] = max(c[3], b)
+        n = b - a + 1
+        c[4] += n
+        c[5] += n * (a + b) / 2.0
+        c[6] += n * y
+        c[7] += int(edge_cum[y, b] - (edge_cum[y, a - 1] if a > 0 else 0))
+    out = []
+    for y0, y1, x0, x1, n, sx, sy, edge in comps.values():
+        area = max(0.0, n - edge / 2.0 - 1.0)
+        out.append({"x": x0, "y": y0, "w": x1 - x0 + 1, "h": y1 - y0 + 1, "area": area,
+                    "cx": int(sx / n), "cy": int(sy / n)})
+    out.sort(key=lambda b: (b["y"], b["x"]))
+    for i, b in enumerate(out):
+        b["blob_no"] = i
+    return out
+
+
+# ----------------------------------------------------------------------------
+# Adaptive Gaussian mixture background model
+
+
+class GaussianMixture:
+    """Per-pixel adaptive mixture of up to ``modes`` Gaussians (grey images).
+
+    ``apply`` returns 255 for foreground, 127 for shadow and 0 for background.
+    """
+
+    def __init__(self, shape, modes=5, history=500, var_threshold=16.0,
+                 background_ratio=0.9, var_threshold_gen=9.0, var_init=15.0, var_min=4.0,
+                 var_max=75.0, complexity=0.05, shadows=True, shadow_value=127, tau=0.5):
+        self.k, self.history = modes, history
+        self.tb, self.ratio, self.tg = var_threshold, background_ratio, var_threshold_gen
+        self.var_init, self.var_min, self.var_max = var_init, var_min, var_max
+        self.ct, self.shadows, self.shadow_value, self.tau = complexity, shadows, shadow_value, tau
+        self.weight = np.zeros((modes, *shape), np.float32)
+        self.mean = np.zeros((modes, *shape), np.float32)
+        self.var = np.full((modes, *shape), var_init, np.float32)
+        self.frames = 0
+
+    def apply(self, img: np.ndarray) -> np.ndarray:
+        self.frames += 1
+        alpha = np.float32(1.0 / min(2 * self.frames, self.history))
+        x = img.astype(np.float32)
+        order = np.argsort(-self.weight, axis=0, kind="stable")
+        w = np.take_along_axis(self.weight, order, 0)
+        mu = np.take_along_axis(self.mean, order, 0)
+        var = np.take_along_axis(self.var, order, 0)
+        active = w > 0
+        d2 = (mu - x) ** 2
+        fits = active & (d2 < self.tg * var)
+        any_fit = fits.any(axis=0)
+        first = np.where(any_fit, fits.argmax(axis=0), self.k)
+        idx = np.arange(self.k).reshape(-1, *([1] * x.ndim))
+        considered = idx <= first
+        before = np.cumsum(w, axis=0) - w
+        background = (considered & active & (before < self.ratio) & (d2 < self.tb * var)).any(axis=0)
+
+        # Decay every mode; the matched one gains alpha and moves toward x.
+        matched = idx == first
+        w = (1 - alpha) * w - alpha * self.ct + np.where(matched & active, alpha, 0)
+        k = np.where(matched & active, alpha / np.maximum(w, 1e-6), 0)
+        mu = mu - k * (mu - x)
+        var = np.clip(var + k * (d2 - var), self.var_min, self.var_max)
+        dead = active & (w < alpha * self.ct)
+        w = np.where(dead | ~active, 0, w)
+
+        # Pixels with no match get a new mode in the weakest slot.
+        new = ~any_fit
+        if new.any():
+            n_active = (w > 0).sum(axis=0)
+            slot = np.where(n_active < self.k, n_active, self.k - 1)
+            # Put the weakest (or first free) slot last by re-sorting by weight.
+            order2 = np.argsort(-w, axis=0, kind="stable")
+            w = np.take_along_axis(w, order2, 0)
+            mu = np.take_along_axis(mu, order2, 0)
+            var = np.take_along_axis(var, order2, 0)
+            put = new & (idx == slot)
+            first_mode = new & (n_active == 0)
+            w = np.where(new & ~put, w * (1 - alpha), w)
+            w = np.where(put, np.where(first_mode, 1.0, alpha), w)
+            mu = np.where(put, x, mu)
+            var = np.where(put, self.var_init, var)
+        total = w.sum(axis=0)
+        w = w / np.where(total > 0, total, 1)
+        self.weight, self.mean, self.var = w.astype(np.float32), mu, var
+
+        mask = np.where(background, 0, 255).astype(np.uint8)
+        if self.shadows:
+            mask[self._shadow(x, ~background)] = self.shadow_value
+        return mask
+
+    def _shadow(self, x: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        order = np.argsort(-self.weight, axis=0, kind="stable")
+        w = np.take_along_axis(self.weight, order, 0)
+        mu = np.take_along_axis(self.mean, order, 0)
+        var = np.take_along_axis(self.var, order, 0)
+        before = np.cumsum(w, axis=0) - w
+        with np.errstate(divide="ignore", invalid="ignore"):
+            a = np.where(mu != 0, x * mu / (mu * mu), -1)
+        ok = (w > 0) & (before <= self.ratio) & (a >= self.tau) & (a <= 1)
+        ok &= (a * mu - x) ** 2 < self.tb * var * a * a
+        return candidates & ok.any(axis=0)
+
+
+# ----------------------------------------------------------------------------
+# Contrast-limited adaptive histogram equalisation
+
+
+def clahe(img: np.ndarray, clip_limit: float = 2.0, tiles: int = 8) -> np.ndarray:
+    h, w = img.shape
+    th, tw = max(1, -(-h // tiles)), max(1, -(-w // tiles))
+    ph, pw = th * tiles - h, tw * tiles - w
+    p = np.pad(img, ((0, ph), (0, pw)), mode="reflect") if (ph or pw) else img
+    luts = np.zeros((tiles, tiles, 256), np.float32)
+    limit = max(1, int(clip_limit * th * tw / 256))
+    for i in range(tiles):
+        for j in range(tiles):
+            hist = np.bincount(p[i * th:(i + 1) * th, j * tw:(j + 1) * tw].ravel(),
+                               minlength=256).astype(np.int64)
+            excess = np.maximum(hist - limit, 0).sum()
+            hist = np.minimum(hist, limit) + excess // 256
+            cdf = np.cumsum(hist)
+            luts[i, j] = np.clip(cdf * 255.0 / (th * tw), 0, 255)
+    gy = (np.arange(h) + 0.5) / th - 0.5
+    gx = (np.arange(w) + 0.5) / tw - 0.5
+    y0 = np.clip(np.floor(gy).astype(int), 0, tiles - 1)
+    x0 = np.clip(np.floor(gx).astype(int), 0, tiles - 1)
+    y1, x1 = np.minimum(y0 + 1, tiles - 1), np.minimum(x0 + 1, tiles - 1)
+    fy = np.clip(gy - y0, 0, 1)[:, None]
+    fx = np.clip(gx - x0, 0, 1)[None, :]
+    v = img
+    out = ((1 - fy) * ((1 - fx) * luts[y0[:, None], x0[None, :], v]
+                       + fx * luts[y0[:, None], x1[None, :], v])
+           + fy * ((1 - fx) * luts[y1[:, None], x0[None, :], v]
+                   + fx * luts[y1[:, None], x1[None, :], v]))
+    return np.clip(np.rint(out), 0, 255).astype(np.uint8)

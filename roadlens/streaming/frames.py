@@ -1,0 +1,69 @@
+"""Frame stream detection: per-camera detector state in the state store.
+
+The stream is parsed and classified like the batch ingest (the re-sent
+duplicate rule is replaced by the detector's own late-frame rule, which also
+catches re-sent copies), decoded in the JVM, joined to the camera profiles,
+and grouped by camera into ``applyInPandasWithState``. Spark allows one
+stateful step per query, so both detectors live in one step that dispatches
+on the profile. Each micro-batch's rows of a camera are taken in arrival
+order, exactly as the batch backfill does, so any split into micro-batches --
+and any restart from the checkpoint -- gives the same events.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from roadlens.operators.frames import (
+    EVENT_SCHEMA, PROFILE_FIELDS, CameraDetector, DetectorOptions, _emit_rows, _image,
+)
+from roadlens.sources.frames import decode_pgm, parse_messages
+
+STATE_SCHEMA = "detector binary"
+OUTPUT_SCHEMA = "kind string, " + EVENT_SCHEMA + ", frames bigint, late bigint"
+
+
+def stream_frames(messages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Usable frames of a message stream, decoded and with their profile."""
+    parsed = parse_messages(messages).join(
+        profiles.select("camera_id", *PROFILE_FIELDS), "camera_id")
+    img = decode_pgm(F.col("frame_data"))
+    return (parsed.filter(F.col("is_object") & F.col("ts").isNotNull())
+            .withColumn("_img", img).filter(F.col("_img").isNotNull())
+            .select("camera_id", "ts", F.coalesce(F.nullif("light", F.lit("")), F.lit("Green"))
+                    .alias("light"), "partition", "offset",
+                    F.col("_img.height").alias("height"), F.col("_img.width").alias("width"),
+                    F.col("_img.data").alias("data"), *PROFILE_FIELDS))
+
+
+def _stateful_step(options: DetectorOptions):
+    columns = [f.split()[0] for f in OUTPUT_SCHEMA.split(", ")]
+
+    def step(key, pdfs, state):
+        camera_id = key[0]
+        det = CameraDetector.loads(state.get[0]) if state.exists else None
+        rows = pd.concat(list(pdfs)).sort_values(["partition", "offset"])
+        out, frames, late = [], 0, 0
+        for row in rows.to_dict("records"):
+            if det is None:
+                det = CameraDetector(camera_id, {k: row[k] for k in PROFILE_FIELDS}, options)
+            result = det.step(row["ts"], row["light"], _image(row))
+            frames += 1
+            late += bool(result.get("late"))
+            out.extend({"kind": "event", **e} for e in _emit_rows("events", det, row, result))
+        state.update((det.dumps(),))
+        out.append({"kind": "frames", "camera_id": camera_id, "frames": frames, "late": late})
+        yield pd.DataFrame(out, columns=columns)
+    return step
+
+
+def detect_stream(frames: DataFrame, options: DetectorOptions | None = None) -> DataFrame:
+    """Detector output per micro-batch: 'event' rows and one 'frames' row per
+    camera with the number of frames (and late frames) it took in."""
+    options = options or DetectorOptions()
+    return frames.groupBy("camera_id").applyInPandasWithState(
+        _stateful_step(options), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
