@@ -351,3 +351,104 @@ def add_cameras(camera: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     rejected = checked.filter(F.col("reason").isNotNull()).select(
         "request_id", "submitted_at", F.lit("add_camera").alias("kind"), "reason")
     return camera.select(*CAMERA_COLUMNS).unionByName(accepted), rejected
+
+
+# ----------------------------------------------------------------------------
+# Detections into the registry
+
+
+def register_detections(events: DataFrame, cars: DataFrame) -> DataFrame:
+    """Each stored event becomes a new car and one open violation.
+
+    Events (replays included) take consecutive car ids in order of detected_at
+    (read as UTC; unknown times last) then _id, starting after the largest
+    car id (the first id is 2 for an empty registry). The numbering runs per
+    day and adds the counts of earlier days, never in a single task.
+    """
+    from roadlens.functions import iso_utc, seconds_to_ts
+    dt = iso_utc("detected_at")
+    e = events.select("_id", "camera_id", "violation_type", "timestamp", "license_plate",
+                      dt.alias("_dt"))
+    numbered = number_rows(e, order=[F.col("_dt").asc_nulls_last(), F.col("_id")],
+                           block=utc_date("_dt"), name="_seq", block_nulls_last=True)
+    base = cars.agg(F.coalesce(F.max("id"), F.lit(1)).alias("_base")).withColumn("_k", F.lit(1))
+    car_id = (F.col("_base") + F.col("_seq")).cast("bigint")
+    return (numbered.withColumn("_k", F.lit(1)).join(base, "_k")
+            .select(F.col("_id").alias("event_id"), car_id.alias("car_id"),
+                    F.concat(F.lit("car_"), car_id.cast("string"), F.lit(".png")).alias("car_image"),
+                    F.coalesce("license_plate", F.lit("")).alias("license_number"),
+                    F.col("camera_id").alias("camera"),
+                    F.when(F.col("violation_type") == "Wrong Direction", F.lit(3))
+                    .otherwise(F.lit(1)).cast("bigint").alias("rule"),
+                    seconds_to_ts("timestamp").alias("time"),
+                    F.lit(False).alias("cleared")))
+
+
+def registered_cars(registered: DataFrame) -> DataFrame:
+    """The new cars rows of registered detections."""
+    blank = F.lit("")
+    return registered.select(F.col("car_id").alias("id"), blank.alias("color"),
+                             F.lit(None).cast("string").alias("first_sighted"),
+                             blank.alias("license_image"), "license_number", "car_image",
+                             F.lit(0).cast("bigint").alias("num_rules_broken"),
+                             blank.alias("owner"))
+
+
+def registered_violations(registered: DataFrame) -> DataFrame:
+    return registered.select(F.col("camera"), F.col("car_id").alias("car"), "rule", "time",
+                             "cleared")
+
+
+# ----------------------------------------------------------------------------
+# All form submissions in order
+
+
+def apply_requests(registry: Registry, requests: DataFrame) -> tuple[Registry, DataFrame]:
+    """Apply every add and clear submission in (submitted_at, request_id) order.
+
+    Adds of cars, rules and cameras do not interact. Violations interact with
+    clears: a clear affects only rows that exist when it is submitted. So each
+    violation carries the position of the request that added it (existing rows
+    come first) and is cleared when a clear-all, or a clear naming its key,
+    comes after that position. Returns the next registry and the rejected
+    requests.
+    """
+    cars, rej_cars = add_cars(registry.cars, requests)
+    rules, rej_rules = add_rules(registry.rules, requests)
+    camera, rej_cams = add_cameras(registry.camera, requests)
+
+    pos = F.struct(F.col("submitted_at"), F.col("request_id"))
+    adds = requests_of(requests, "add_violation").select(
+        "request_id", "submitted_at", F.col("violation.camera").alias("camera"),
+        parse_int("violation.car").alias("car"), parse_int("violation.rule").alias("rule"),
+        parse_typed_time("violation.time").alias("time"))
+    existing = (registry.violations.select("car", "rule", "time").dropna().distinct()
+                .withColumn("_exists", F.lit(True)))
+    adds = (adds.join(existing, ["car", "rule", "time"], "left")
+            .withColumn("_exists", F.coalesce("_exists", F.lit(False))))
+    ok = F.col("car").isNotNull() & F.col("rule").isNotNull() & F.col("time").isNotNull()
+    checked = _first_claim(adds, ["car", "rule", "time"], ok, "_exists")
+    rej_viol = checked.filter(F.col("reason").isNotNull()).select(
+        "request_id", "submitted_at", F.lit("add_violation").alias("kind"), "reason")
+    new_rows = checked.filter(F.col("reason").isNull()).select(
+        "camera", "car", "rule", "time", F.lit(False).alias("cleared"), pos.alias("_added"))
+    old_rows = registry.violations.select(*VIOLATION_COLUMNS, F.lit(None).cast(
+        "struct<submitted_at:timestamp,request_id:bigint>").alias("_added"))
+    rows = old_rows.unionByName(new_rows)
+
+    last_all = (requests_of(requests, "clear_all").agg(F.max(pos).alias("_all"))
+                .withColumn("_k", F.lit(1)))
+    clears = (requests_of(requests, "clear_violation")
+              .select(parse_int("violation.car").alias("car"),
+                      parse_int("violation.rule").alias("rule"),
+                      parse_typed_time("violation.time").alias("time"), pos.alias("_p"))
+              .dropna(subset=["car", "rule", "time"])
+              .groupBy("car", "rule", "time").agg(F.max("_p").alias("_last_clear")))
+    after = (lambda c: F.col(c).isNotNull()
+             & (F.col("_added").isNull() | (F.col(c) > F.col("_added"))))
+    rows = (rows.withColumn("_k", F.lit(1)).join(last_all, "_k", "left")
+            .join(clears, ["car", "rule", "time"], "left"))
+    cleared = F.when(after("_all") | after("_last_clear"), F.lit(True)).otherwise(F.col("cleared"))
+    violations = rows.select("camera", "car", "rule", "time", cleared.alias("cleared"))
+    rejected = rej_cars.unionByName(rej_rules).unionByName(rej_cams).unionByName(rej_viol)
+    return Registry(camera, registry.camera_group, cars, rules, violations), rejected

@@ -170,3 +170,41 @@ def text_ticket_export(spark: SparkSession, root: str, out: str | None = None) -
     tickets.select("car_id", body).write.mode("overwrite").partitionBy("car_id") \
         .text(f"{out}/tickets")
     return tickets
+
+
+def register_detections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append one new car and one open violation per stored event; write both
+    next snapshots and return the registrations."""
+    t = Tables(spark, root)
+    reg_rows = reg.register_detections(t.violation_events, t.cars)
+    out = out or output_dir(spark, "register_detections")
+    reg_rows.write.mode("overwrite").parquet(f"{out}/registered")
+    registered = spark.read.parquet(f"{out}/registered")
+    _write(t.cars.select(*reg.CAR_COLUMNS).unionByName(reg.registered_cars(registered)),
+           f"{out}/cars", SCHEMAS["cars"])
+    _write(t.violations.select(*reg.VIOLATION_COLUMNS)
+           .unionByName(reg.registered_violations(registered)),
+           f"{out}/violations", SCHEMAS["violations"])
+    return registered
+
+
+def registry_request_apply(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply all form submissions in order and write the next camera, cars,
+    rules and violations snapshots; returns rows per table and rejected requests."""
+    t = Tables(spark, root)
+    current = reg.Registry(t.camera, t.camera_group, t.cars, t.rules, t.violations)
+    nxt, rejected = reg.apply_requests(current, t.registry_requests)
+    out = out or output_dir(spark, "registry_request_apply")
+    summary = []
+    for name in ("camera", "cars", "rules", "violations"):
+        written = _write(getattr(nxt, name), f"{out}/{name}", SCHEMAS[name])
+        summary.append(written.agg(F.lit(name).alias("table"),
+                                   F.count(F.lit(1)).alias("rows")))
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    counts = summary[0]
+    for s in summary[1:]:
+        counts = counts.unionByName(s)
+    rej = spark.read.parquet(f"{out}/rejected").groupBy(F.col("kind").alias("table")) \
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    return counts.join(rej.withColumn("table", F.regexp_replace(
+        "table", "^add_(car|rule|camera|violation)$", "$1")), "table", "left")

@@ -1,0 +1,96 @@
+"""Recorded camera feeds: expand video files into ordered frames.
+
+Files are listed with ``binaryFile`` but only path, size and modification
+time are selected, so Spark never loads a video into a row; the decoder opens
+each file on the executor and streams its frames out in Arrow batches. Codecs
+are plugged in by the caller: a decoder is ``open_frames(path) -> iterator of
+2-D uint8 arrays``. ``pgm_stream_frames`` reads a file of concatenated binary
+PGM images, the one container readable without a video codec.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from urllib.parse import urlparse
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadlens.functions import file_name
+
+FRAME_SCHEMA = ("camera_id string, feed string, frame_no bigint, ts timestamp, height int, "
+                "width int, channels int, data binary")
+
+
+def _local(path: str) -> str:
+    return urlparse(path).path if path.startswith("file:") else path
+
+
+def pgm_stream_frames(path: str) -> Iterator[np.ndarray]:
+    """Frames of a file of concatenated binary PGM images, read incrementally."""
+    with open(_local(path), "rb") as fh:
+        while True:
+            fields: list[bytes] = []
+            while len(fields) < 4:
+                tok = b""
+                ch = fh.read(1)
+                while ch and ch.isspace():
+                    ch = fh.read(1)
+                while ch and not ch.isspace():
+                    tok += ch
+                    ch = fh.read(1)
+                if not tok:
+                    return
+                fields.append(tok)
+            if fields[0] != b"P5" or fields[3] != b"255":
+                return
+            w, h = int(fields[1]), int(fields[2])
+            data = fh.read(w * h)
+            if len(data) < w * h:
+                return
+            yield np.frombuffer(data, dtype=np.uint8).reshape(h, w)
+
+
+def extract_video_frames(spark: SparkSession, camera: DataFrame, videos: str,
+                         open_frames: Callable[[str], Iterator[np.ndarray]] = pgm_stream_frames,
+                         width: int = 640, height: int = 480, fps: float = 25.0) -> DataFrame:
+    """One row per frame of each camera's feed file found under ``videos``.
+
+    Frames are resized to ``width`` x ``height`` and numbered from 0; a frame's
+    time is the file's modification time plus frame_no / fps. Cameras whose
+    feed is empty or missing give no rows. Each file is one task's work, so
+    feeds decode in parallel across executors.
+    """
+    from roadlens.operators import pixels as px
+
+    files = (spark.read.format("binaryFile").load(videos)
+             .select("path", "modificationTime", file_name("path").alias("feed")))
+    cams = camera.select(F.col("id").alias("camera_id"), file_name("feed").alias("feed")) \
+        .filter(F.col("feed").isNotNull() & (F.col("feed") != ""))
+    work = cams.join(files, "feed").repartition("path")
+    schema = pa.schema([("camera_id", pa.string()), ("feed", pa.string()),
+                        ("frame_no", pa.int64()), ("ts", pa.timestamp("us", tz="UTC")),
+                        ("height", pa.int32()), ("width", pa.int32()), ("channels", pa.int32()),
+                        ("data", pa.binary())])
+    step_us = int(round(1_000_000 / fps))
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                start = row["modificationTime"]
+                out = []
+                for n, img in enumerate(open_frames(row["path"])):
+                    f = px.resize(img, width, height)
+                    ts = start + np.timedelta64(n * step_us, "us").astype(object)
+                    out.append({"camera_id": row["camera_id"], "feed": row["feed"], "frame_no": n,
+                                "ts": ts, "height": height, "width": width, "channels": 1,
+                                "data": f.tobytes()})
+                    if len(out) >= 64:
+                        yield pa.RecordBatch.from_pylist(out, schema=schema)
+                        out = []
+                if out:
+                    yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    return work.mapInArrow(run, FRAME_SCHEMA)
