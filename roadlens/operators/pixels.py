@@ -69,6 +69,13 @@ def resize(img: np.ndarray, width: int, height: int) -> np.ndarray:
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 
+def resize_nearest(img: np.ndarray, width: int, height: int) -> np.ndarray:
+    h, w = img.shape
+    ys = np.minimum((np.arange(height) * h) // height, h - 1)
+    xs = np.minimum((np.arange(width) * w) // width, w - 1)
+    return img[ys][:, xs]
+
+
 def resize_to_width(img: np.ndarray, width: int) -> np.ndarray:
     h, w = img.shape
     return resize(img, width, int(h * width / w))
@@ -98,15 +105,17 @@ def gaussian_blur(img: np.ndarray, ksize: int = 21) -> np.ndarray:
 
 
 def _box(img: np.ndarray, size: int, fn, fill: int) -> np.ndarray:
+    """Separable ``size`` x ``size`` max or min filter with a constant border."""
     r = size // 2
-    out = img
-    for axis in (0, 1):
-        pad = [(0, 0), (0, 0)]
-        pad[axis] = (r, size - 1 - r)
-        p = np.pad(out, pad, constant_values=fill)
-        n = out.shape[axis]
-        parts = [np.take(p, range(i, i + n), axis=axis) for i in range(size)]
-        out = fn.reduce(parts)
+    h, w = img.shape
+    p = np.pad(img, ((0, 0), (r, size - 1 - r)), constant_values=fill)
+    out = p[:, 0:w].copy()
+    for i in range(1, size):
+        fn(out, p[:, i:i + w], out=out)
+    p = np.pad(out, ((r, size - 1 - r), (0, 0)), constant_values=fill)
+    out = p[0:h, :].copy()
+    for i in range(1, size):
+        fn(out, p[i:i + h, :], out=out)
     return out
 
 
@@ -139,7 +148,8 @@ def blobs(mask: np.ndarray) -> list[dict]:
 
     Each has a box, the area of the polygon through its boundary pixel
     centres (Pick's theorem: pixels - boundary/2 - 1, so a solid w x h box has
-    (w-1)(h-1)) and the pixel centroid, truncated to int.
+    (w-1)(h-1)) and the pixel centroid, truncated to int. Regions are found
+    with 8-connectivity by joining horizontal runs of adjacent rows.
     """
     fg = mask > 0
     if not fg.any():
@@ -152,17 +162,18 @@ def blobs(mask: np.ndarray) -> list[dict]:
     inner[:, :-1] &= fg[:, 1:]
     inner[0, :] = inner[-1, :] = False
     inner[:, 0] = inner[:, -1] = False
-    edge_cum = np.cumsum((fg & ~inner).astype(np.int64), axis=1)
+    edge_cum = np.zeros((h, w + 1), np.int64)
+    np.cumsum(fg & ~inner, axis=1, out=edge_cum[:, 1:])
 
-    padded = np.zeros((h, w + 2), dtype=np.int8)
+    padded = np.zeros((h, w + 2), np.int8)
     padded[:, 1:-1] = fg
     d = np.diff(padded, axis=1)
-    runs = []  # (y, x0, x1)
-    for y in range(h):
-        starts = np.flatnonzero(d[y] == 1)
-        ends = np.flatnonzero(d[y] == -1) - 1
-        runs.extend((y, int(a), int(b)) for a, b in zip(starts, ends))
-    parent = list(range(len(runs)))
+    ry, rx0 = np.nonzero(d == 1)
+    _, rx1 = np.nonzero(d == -1)
+    rx1 = rx1 - 1
+    n_runs = len(ry)
+    ys, x0s, x1s = ry.tolist(), rx0.tolist(), rx1.tolist()
+    parent = list(range(n_runs))
 
     def find(i):
         while parent[i] != i:
@@ -170,45 +181,46 @@ def blobs(mask: np.ndarray) -> list[dict]:
             i = parent[i]
         return i
 
-    prev_lo = prev_hi = 0  # run index range of the previous row
-    i = 0
-    while i < len(runs):
-        y = runs[i][0]
-        j = i
-        while j < len(runs) and runs[j][0] == y:
-            j += 1
-        if prev_hi > prev_lo and runs[prev_lo][0] == y - 1:
-            k = prev_lo
-            for r in range(i, j):
-                _, a, b = runs[r]
-                while k < prev_hi and runs[k][2] < a - 1:
-                    k += 1
-                m = k
-                while m < prev_hi and runs[m][1] <= b + 1:
-                    ra, rb = find(r), find(m)
-                    if ra != rb:
-                        parent[max(ra, rb)] = min(ra, rb)
-                    m += 1
-        prev_lo, prev_hi = i, j
-        i = j
-
-    comps: dict[int, list] = {}
-    for idx, (y, a, b) in enumerate(runs):
-        c = comps.setdefault(find(idx), [y, y, a, b, 0, 0.0, 0.0, 0])
-        c[0] = min(c[0], y)
-        c[1] = max(c[1], y)
-        c[2] = min(c[2], a)
-        c[3] = max(c[3], b)
-        n = b - a + 1
-        c[4] += n
-        c[5] += n * (a + b) / 2.0
-        c[6] += n * y
-        c[7] += int(edge_cum[y, b] - (edge_cum[y, a - 1] if a > 0 else 0))
+    row_start = np.searchsorted(ry, np.arange(h + 1)).tolist()
+    for y in range(1, h):
+        lo, hi = row_start[y - 1], row_start[y]
+        cur_lo, cur_hi = hi, row_start[y + 1]
+        if lo == hi or cur_lo == cur_hi:
+            continue
+        k = lo
+        for r in range(cur_lo, cur_hi):
+            a, b = x0s[r], x1s[r]
+            while k < hi and x1s[k] < a - 1:
+                k += 1
+            m = k
+            while m < hi and x0s[m] <= b + 1:
+                ra, rb = find(r), find(m)
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+                m += 1
+
+    roots = np.fromiter((find(i) for i in range(n_runs)), np.int64, n_runs)
+    labels, comp = np.unique(roots, return_inverse=True)
+    n = len(labels)
+    length = rx1 - rx0 + 1
+    count = np.bincount(comp, weights=length, minlength=n)
+    sx = np.bincount(comp, weights=length * (rx0 + rx1) / 2.0, minlength=n)
+    sy = np.bincount(comp, weights=length * ry, minlength=n)
+    edges = np.bincount(comp, weights=edge_cum[ry, rx1 + 1] - edge_cum[ry, rx0], minlength=n)
+    y0 = np.full(n, h, np.int64)
+    y1 = np.full(n, -1, np.int64)
+    bx0 = np.full(n, w, np.int64)
+    bx1 = np.full(n, -1, np.int64)
+    np.minimum.at(y0, comp, ry)
+    np.maximum.at(y1, comp, ry)
+    np.minimum.at(bx0, comp, rx0)
+    np.maximum.at(bx1, comp, rx1)
     out = []
-    for y0, y1, x0, x1, n, sx, sy, edge in comps.values():
-        area = max(0.0, n - edge / 2.0 - 1.0)
-        out.append({"x": x0, "y": y0, "w": x1 - x0 + 1, "h": y1 - y0 + 1, "area": area,
-                    "cx": int(sx / n), "cy": int(sy / n)})
+    for i in range(n):
+        area = max(0.0, float(count[i] - edges[i] / 2.0 - 1.0))
+        out.append({"x": int(bx0[i]), "y": int(y0[i]), "w": int(bx1[i] - bx0[i] + 1),
+                    "h": int(y1[i] - y0[i] + 1), "area": area,
+                    "cx": int(sx[i] / count[i]), "cy": int(sy[i] / count[i])})
     out.sort(key=lambda b: (b["y"], b["x"]))
     for i, b in enumerate(out):
         b["blob_no"] = i
@@ -223,82 +235,92 @@ class GaussianMixture:
     """Per-pixel adaptive mixture of up to ``modes`` Gaussians (grey images).
 
     ``apply`` returns 255 for foreground, 127 for shadow and 0 for background.
+    Modes are stored as (modes, pixels) arrays kept in descending weight order
+    with a fixed sorting network, so no per-pixel sort is needed.
     """
 
+    # Optimal 9-comparator network for five elements.
+    _NETWORK = [(0, 1), (3, 4), (2, 4), (2, 3), (0, 3), (0, 2), (1, 4), (1, 3), (1, 2)]
+
     def __init__(self, shape, modes=5, history=500, var_threshold=16.0,
                  background_ratio=0.9, var_threshold_gen=9.0, var_init=15.0, var_min=4.0,
                  var_max=75.0, complexity=0.05, shadows=True, shadow_value=127, tau=0.5):
-        self.k, self.history = modes, history
+        self.shape, self.k, self.history = tuple(shape), modes, history
         self.tb, self.ratio, self.tg = var_threshold, background_ratio, var_threshold_gen
         self.var_init, self.var_min, self.var_max = var_init, var_min, var_max
         self.ct, self.shadows, self.shadow_value, self.tau = complexity, shadows, shadow_value, tau
-        self.weight = np.zeros((modes, *shape), np.float32)
-        self.mean = np.zeros((modes, *shape), np.float32)
-        self.var = np.full((modes, *shape), var_init, np.float32)
+        n = int(np.prod(shape))
+        self.weight = np.zeros((modes, n), np.float32)
+        self.mean = np.zeros((modes, n), np.float32)
+        self.var = np.full((modes, n), var_init, np.float32)
         self.frames = 0
 
+    def _sort(self) -> None:
+        w, mu, var = self.weight, self.mean, self.var
+        pairs = self._NETWORK if self.k == 5 else [
+            (i, j) for _ in range(self.k) for i in range(self.k - 1) for j in (i + 1,)]
+        for i, j in pairs:
+            swap = w[i] < w[j]
+            if swap.any():
+                for a in (w, mu, var):
+                    ai, aj = a[i].copy(), a[j]
+                    a[i] = np.where(swap, aj, ai)
+                    a[j] = np.where(swap, ai, aj)
+
     def apply(self, img: np.ndarray) -> np.ndarray:
         self.frames += 1
         alpha = np.float32(1.0 / min(2 * self.frames, self.history))
-        x = img.astype(np.float32)
-        order = np.argsort(-self.weight, axis=0, kind="stable")
-        w = np.take_along_axis(self.weight, order, 0)
-        mu = np.take_along_axis(self.mean, order, 0)
-        var = np.take_along_axis(self.var, order, 0)
+        x = img.reshape(-1).astype(np.float32)
+        w, mu, var = self.weight, self.mean, self.var
+        idx = np.arange(self.k, dtype=np.int32)[:, None]
         active = w > 0
         d2 = (mu - x) ** 2
-        fits = active & (d2 < self.tg * var)
+        fits = active & (d2 < np.float32(self.tg) * var)
         any_fit = fits.any(axis=0)
         first = np.where(any_fit, fits.argmax(axis=0), self.k)
-        idx = np.arange(self.k).reshape(-1, *([1] * x.ndim))
-        considered = idx <= first
         before = np.cumsum(w, axis=0) - w
-        background = (considered & active & (before < self.ratio) & (d2 < self.tb * var)).any(axis=0)
+        background = ((idx <= first) & active & (before < np.float32(self.ratio))
+                      & (d2 < np.float32(self.tb) * var)).any(axis=0)
 
         # Decay every mode; the matched one gains alpha and moves toward x.
-        matched = idx == first
-        w = (1 - alpha) * w - alpha * self.ct + np.where(matched & active, alpha, 0)
-        k = np.where(matched & active, alpha / np.maximum(w, 1e-6), 0)
+        matched = (idx == first) & active
+        w = (1 - alpha) * w - alpha * np.float32(self.ct) + np.where(matched, alpha, np.float32(0))
+        k = np.where(matched, alpha / np.maximum(w, np.float32(1e-6)), np.float32(0))
         mu = mu - k * (mu - x)
         var = np.clip(var + k * (d2 - var), self.var_min, self.var_max)
-        dead = active & (w < alpha * self.ct)
-        w = np.where(dead | ~active, 0, w)
+        w = np.where(active & (w >= alpha * np.float32(self.ct)), w, np.float32(0))
+        self.weight, self.mean, self.var = w, mu, var
+        self._sort()
 
-        # Pixels with no match get a new mode in the weakest slot.
+        # Pixels with no match get a new mode in the first free or weakest slot.
         new = ~any_fit
         if new.any():
+            w, mu, var = self.weight, self.mean, self.var
             n_active = (w > 0).sum(axis=0)
-            slot = np.where(n_active < self.k, n_active, self.k - 1)
-            # Put the weakest (or first free) slot last by re-sorting by weight.
-            order2 = np.argsort(-w, axis=0, kind="stable")
-            w = np.take_along_axis(w, order2, 0)
-            mu = np.take_along_axis(mu, order2, 0)
-            var = np.take_along_axis(var, order2, 0)
+            slot = np.minimum(n_active, self.k - 1)
             put = new & (idx == slot)
-            first_mode = new & (n_active == 0)
-            w = np.where(new & ~put, w * (1 - alpha), w)
-            w = np.where(put, np.where(first_mode, 1.0, alpha), w)
-            mu = np.where(put, x, mu)
-            var = np.where(put, self.var_init, var)
-        total = w.sum(axis=0)
-        w = w / np.where(total > 0, total, 1)
-        self.weight, self.mean, self.var = w.astype(np.float32), mu, var
+            scale = np.where(new & ~put, 1 - alpha, np.float32(1))
+            w = w * scale
+            w = np.where(put, np.where(n_active == 0, np.float32(1), alpha), w)
+            self.weight = w
+            self.mean = np.where(put, x, mu)
+            self.var = np.where(put, np.float32(self.var_init), var)
+            self._sort()
+        total = self.weight.sum(axis=0)
+        self.weight /= np.where(total > 0, total, np.float32(1))
 
         mask = np.where(background, 0, 255).astype(np.uint8)
         if self.shadows:
             mask[self._shadow(x, ~background)] = self.shadow_value
-        return mask
+        return mask.reshape(self.shape)
 
     def _shadow(self, x: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        order = np.argsort(-self.weight, axis=0, kind="stable")
-        w = np.take_along_axis(self.weight, order, 0)
-        mu = np.take_along_axis(self.mean, order, 0)
-        var = np.take_along_axis(self.var, order, 0)
+        w, mu, var = self.weight, self.mean, self.var
         before = np.cumsum(w, axis=0) - w
         with np.errstate(divide="ignore", invalid="ignore"):
-            a = np.where(mu != 0, x * mu / (mu * mu), -1)
-        ok = (w > 0) & (before <= self.ratio) & (a >= self.tau) & (a <= 1)
-        ok &= (a * mu - x) ** 2 < self.tb * var * a * a
+            a = np.where(mu != 0, x / mu, np.float32(-1))
+        ok = (w > 0) & (before <= np.float32(self.ratio)) & (a >= np.float32(self.tau)) & (a <= 1)
+        ok &= (a * mu - x) ** 2 < np.float32(self.tb) * var * a * a
         return candidates & ok.any(axis=0)
 
 

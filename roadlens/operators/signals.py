@@ -39,17 +39,19 @@ def states_after_changes(changes: DataFrame) -> DataFrame:
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_toggle = (F.col("act") == "toggle").cast("int")
     is_set = F.col("act") != "toggle"
-    c = (c.withColumn("_toggles", F.sum(is_toggle).over(w_run))
+    order = Window.partitionBy("camera_id").orderBy("ts", "prio")
+    c = (c.withColumn("_rn", F.row_number().over(order))
+         .withColumn("_toggles", F.sum(is_toggle).over(w_run))
          .withColumn("_set_red", F.last(F.when(is_set, F.col("act") == "red"), True).over(w_run))
          .withColumn("_toggles_at_set",
                      F.last(F.when(is_set, F.col("_toggles")), True).over(w_run)))
     flips = F.col("_toggles") - F.coalesce(F.col("_toggles_at_set"), F.lit(0))
     red = F.coalesce(F.col("_set_red"), F.lit(False)) != ((flips % 2) == 1)
-    per_change = c.select("camera_id", "ts", "prio",
+    per_change = c.select("camera_id", "ts", "_rn",
                           F.when(red, F.lit("Red")).otherwise(F.lit("Green")).alias("signal"))
-    # The state at a timestamp is the one after its last change (highest priority).
+    # The state at a timestamp is the one after its last change.
     return (per_change.groupBy("camera_id", "ts")
-            .agg(F.max_by("signal", "prio").alias("signal")))
+            .agg(F.max_by("signal", "_rn").alias("signal")))
 
 
 def signal_intervals(changes: DataFrame) -> DataFrame:
@@ -75,23 +77,27 @@ def attach_intervals(frames: DataFrame, intervals: DataFrame, default: str = "Gr
                      ts_col: str = "ts") -> DataFrame:
     """As-of join: give each frame the signal of the interval containing its ts.
 
-    Frames before a camera's first change, or of cameras without changes, get
-    ``default``. Open intervals are listed up to the latest frame's hour.
+    Closed intervals are listed under every hour they overlap and met by an
+    equi-join on (camera, hour) plus the range test; each camera's open last
+    interval (one row per camera) is met on the camera alone. Frames before a
+    camera's first change, or of cameras without changes, get ``default``.
     """
-    last_bucket = frames.agg(F.max(_bucket(F.col(ts_col))).alias("_last")).withColumn("_k", F.lit(1))
-    iv = (intervals.withColumn("_k", F.lit(1)).join(last_bucket, "_k")
-          .withColumn("_b0", _bucket(F.col("start_ts")))
-          .withColumn("_b1", F.coalesce(_bucket(F.col("end_ts")), F.greatest("_last", "_b0")))
-          .select(F.col("camera_id").alias("_cam"), "start_ts", "end_ts",
-                  F.col("signal").alias("_signal"),
-                  F.explode(F.sequence("_b0", "_b1")).alias("_bucket")))
+    closed = (intervals.filter(F.col("end_ts").isNotNull())
+              .select(F.col("camera_id").alias("_cam"), F.col("start_ts").alias("_start"),
+                      F.col("end_ts").alias("_end"), F.col("signal").alias("_signal"),
+                      F.explode(F.sequence(_bucket(F.col("start_ts")),
+                                           _bucket(F.col("end_ts")))).alias("_bucket")))
+    open_ = intervals.filter(F.col("end_ts").isNull()).select(
+        F.col("camera_id").alias("_ocam"), F.col("start_ts").alias("_ostart"),
+        F.col("signal").alias("_osignal"))
     f = frames.withColumn("_bucket", _bucket(F.col(ts_col)))
-    cond = ((f["camera_id"] == iv["_cam"]) & (f["_bucket"] == iv["_bucket"])
-            & (iv["start_ts"] <= f[ts_col])
-            & (iv["end_ts"].isNull() | (f[ts_col] < iv["end_ts"])))
-    joined = f.join(iv, cond, "left")
-    return joined.select(*[f[c] for c in frames.columns],
-                         F.coalesce(iv["_signal"], F.lit(default)).alias("signal"))
+    ts = f[ts_col]
+    cond = ((f["camera_id"] == closed["_cam"]) & (f["_bucket"] == closed["_bucket"])
+            & (closed["_start"] <= ts) & (ts < closed["_end"]))
+    joined = f.join(closed, cond, "left").join(
+        open_, (F.col("camera_id") == F.col("_ocam")) & (F.col("_ostart") <= F.col(ts_col)), "left")
+    signal = F.coalesce(F.col("_signal"), F.col("_osignal"), F.lit(default))
+    return joined.select(*[F.col(c) for c in frames.columns], signal.alias("signal"))
 
 
 def attach_signal(detections: DataFrame, changes: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def tracker_frames(detections: DataFrame, profiles: DataFrame) -> DataFrame:
     d = detections.join(prof, "camera_id")
     blob = F.struct("blob_no", "x", "y", "w", "h", "cx", "cy", "ts", "area", "light",
                     "received_at")
-    return (d.repartition("camera_id")
+    n = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (d.repartition(n, "camera_id")
             .groupBy("camera_id", "frame_no")
             .agg(F.min("ts").alias("frame_ts"), F.first("max_age").alias("max_age"),
                  F.sort_array(F.collect_set(F.when(kept_blob(), blob))).alias("blobs"))

@@ -112,3 +112,19 @@ def test_unknown_type_costs_default_fine(spark):
 def test_clean_plate_lengths(spark):
     df = spark.createDataFrame([("ab",), ("a-b-c",), ("1" * 15,), ("1" * 16,), (None,)], "t string")
     assert [r[0] for r in df.select(clean_plate("t")).collect()] == [None, "ABC", "1" * 15, None, None]
+
+
+def test_signal_replay_ties(spark):
+    from roadlens.operators import signals as sig
+    t = lambda s: f"2026-03-01 00:00:{s:02d}"
+    # Made-up operator key presses for one camera.
+    rows = [("c", t(1), "Toggle", "k"), ("c", t(1), "Toggle", "p"),    # two flips: Green
+            ("c", t(2), "Red", "k"), ("c", t(2), "green", "p"),         # green then red: Red
+            ("c", t(3), " TOGGLE ", "k"), ("c", t(3), "Toggle", "k"),   # repeat row counts once
+            ("c", t(4), "blink", "k"), ("c", t(5), None, "k")]          # ignored
+    df = spark.createDataFrame(rows, "camera_id string, ts string, action string, source string") \
+        .selectExpr("camera_id", "to_timestamp(ts) AS ts", "action", "source")
+    got = [(r.start_ts.second, r.end_ts.second if r.end_ts else None, r.signal)
+           for r in sig.signal_intervals(df).orderBy("start_ts").collect()]
+    # 00:01 Green; 00:02 Red; 00:03 two distinct rows (' TOGGLE ' and 'Toggle') flip twice: Red.
+    assert got == [(1, 2, "Green"), (2, None, "Red")]
