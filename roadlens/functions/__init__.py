@@ -1,8 +1,8 @@
 """Column-expression helpers. All run inside Spark's generated code; none is a UDF."""
 
 from roadlens.functions.text import (
-    asset_path, clean_plate, default_light, file_name, normalise_plate, parse_decimal,
-    parse_int, right_align, trim_lower,
+    asset_path, clean_plate, decode_base64_strict, default_light, file_name, normalise_plate,
+    parse_decimal, parse_int, right_align, trim_lower,
 )
 from roadlens.functions.times import (
     epoch_seconds, iso_utc, parse_typed_time, seconds_to_ts, utc_date,
@@ -10,7 +10,7 @@ from roadlens.functions.times import (
 from roadlens.functions.formats import fine_text, size_label
 
 __all__ = [
-    "asset_path", "clean_plate", "default_light", "file_name", "normalise_plate",
+    "asset_path", "clean_plate", "decode_base64_strict", "default_light", "file_name", "normalise_plate",
     "parse_decimal", "parse_int", "right_align", "trim_lower", "epoch_seconds", "iso_utc",
     "parse_typed_time", "seconds_to_ts", "utc_date", "fine_text", "size_label",
 ]

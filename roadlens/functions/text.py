@@ -72,3 +72,19 @@ def right_align(c: Column | str, width: int) -> Column:
     """Right-align in ``width`` columns with spaces, never cutting longer text."""
     c = _col(c)
     return F.when(F.length(c) >= width, c).otherwise(F.lpad(c, width, " "))
+
+
+def decode_base64_strict(c: Column | str) -> Column:
+    """Bytes of non-empty, padded, standard-alphabet base64 text; else null.
+
+    Spark's decoder rejects characters outside the alphabet and misplaced
+    padding but tolerates missing padding and embedded whitespace; requiring
+    a length that is a multiple of four and exactly (length / 4) * 3 - padding
+    decoded bytes closes both gaps. One pass, no regular expression.
+    """
+    c = _col(c)
+    raw = F.try_to_binary(c, F.lit("base64"))
+    n = F.length(c)
+    pad = F.when(c.endswith("=="), F.lit(2)).when(c.endswith("="), F.lit(1)).otherwise(F.lit(0))
+    ok = (n > 0) & (n % 4 == 0) & (F.octet_length(raw) == (F.floor(n / 4) * 3 - pad))
+    return F.when(ok, raw)

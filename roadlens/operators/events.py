@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions import iso_utc, size_label, utc_date
+from roadlens.functions import decode_base64_strict, iso_utc, size_label, utc_date
 
 RED_LIGHT_TYPE = "Red Light Crossing"
 WRONG_WAY_TYPE = "Wrong Direction"
@@ -160,19 +160,13 @@ def approx_distinct_plates(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def valid_base64(c: Column | str) -> Column:
-    """Non-empty, padded, standard-alphabet base64 text.
-
-    Character-class and length tests only: no regex group repetition, which
-    would recurse once per quantum on long images.
-    """
-    c = F.col(c) if isinstance(c, str) else c
-    return (c.isNotNull() & (F.length(c) > 0) & (F.length(c) % 4 == 0)
-            & c.rlike("^[A-Za-z0-9+/]+={0,2}$"))
+    """Non-empty, padded, standard-alphabet base64 text."""
+    return decode_base64_strict(c).isNotNull()
 
 
 def decoded_snapshots(events: DataFrame) -> DataFrame:
     """Decoded snapshot bytes per event with a valid payload."""
-    s = F.col("car_snapshot_base64")
-    return (events.filter(valid_base64(s))
-            .select(F.col("_id").alias("event_id"), F.unbase64(s).alias("image"))
+    image = decode_base64_strict("car_snapshot_base64")
+    return (events.select(F.col("_id").alias("event_id"), image.alias("image"))
+            .filter(F.col("image").isNotNull())
             .withColumn("byte_size", F.octet_length("image").cast("bigint")))

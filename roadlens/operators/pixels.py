@@ -93,14 +93,31 @@ def gaussian_kernel(ksize: int, sigma: float = 0.0) -> np.ndarray:
     return (k / k.sum()).astype(np.float32)
 
 
+def _convolve_axis(f: np.ndarray, k: np.ndarray, axis: int) -> np.ndarray:
+    """Symmetric 1-D convolution along ``axis`` with reflected borders,
+    accumulated in place (each tap pair costs one add and one multiply)."""
+    r = len(k) // 2
+    pad = [(0, 0), (0, 0)]
+    pad[axis] = (r, r)
+    p = np.pad(f, pad, mode="reflect")
+    n = f.shape[axis]
+
+    def sl(i):
+        return p[:, i:i + n] if axis == 1 else p[i:i + n, :]
+
+    out = sl(r) * k[r]
+    tmp = np.empty_like(out)
+    for i in range(r):
+        np.add(sl(i), sl(2 * r - i), out=tmp)
+        tmp *= k[i]
+        out += tmp
+    return out
+
+
 def gaussian_blur(img: np.ndarray, ksize: int = 21) -> np.ndarray:
     k = gaussian_kernel(ksize)
-    r = ksize // 2
-    f = img.astype(np.float32)
-    p = np.pad(f, ((0, 0), (r, r)), mode="reflect")
-    f = sum(k[i] * p[:, i:i + img.shape[1]] for i in range(ksize))
-    p = np.pad(f, ((r, r), (0, 0)), mode="reflect")
-    f = sum(k[i] * p[i:i + img.shape[0], :] for i in range(ksize))
+    f = _convolve_axis(img.astype(np.float32), k, 1)
+    f = _convolve_axis(f, k, 0)
     return np.clip(np.rint(f), 0, 255).astype(np.uint8)
 
 

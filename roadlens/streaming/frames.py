@@ -18,25 +18,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadlens.operators.frames import (
-    EVENT_SCHEMA, PROFILE_FIELDS, CameraDetector, DetectorOptions, _emit_rows, _image,
+    EVENT_SCHEMA, PROFILE_FIELDS, CameraDetector, DetectorOptions, _emit_rows, _image, usable,
 )
-from roadlens.sources.frames import decode_pgm, parse_messages
+from roadlens.functions import default_light
+from roadlens.sources.frames import parse_messages, with_pixels
 
 STATE_SCHEMA = "detector binary"
 OUTPUT_SCHEMA = "kind string, " + EVENT_SCHEMA + ", frames bigint, late bigint"
 
 
 def stream_frames(messages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Usable frames of a message stream, decoded and with their profile."""
-    parsed = parse_messages(messages).join(
-        profiles.select("camera_id", *PROFILE_FIELDS), "camera_id")
-    img = decode_pgm(F.col("frame_data"))
-    return (parsed.filter(F.col("is_object") & F.col("ts").isNotNull())
-            .withColumn("_img", img).filter(F.col("_img").isNotNull())
-            .select("camera_id", "ts", F.coalesce(F.nullif("light", F.lit("")), F.lit("Green"))
-                    .alias("light"), "partition", "offset",
-                    F.col("_img.height").alias("height"), F.col("_img.width").alias("width"),
-                    F.col("_img.data").alias("data"), *PROFILE_FIELDS))
+    """Frames of a message stream, decoded, with their profile. Unusable
+    messages stay in with null fields and are skipped by the detector step
+    (filtering here would re-run the JSON parse inside the pushed filter)."""
+    parsed = (parse_messages(messages)
+              .join(profiles.select("camera_id", *PROFILE_FIELDS), "camera_id", "left")
+              .select("camera_id", "ts", default_light("light").alias("light"), "partition",
+                      "offset", "is_object", "frame_data", *PROFILE_FIELDS))
+    return with_pixels(parsed).drop("frame_data", "channels")
+
+
+_INT_FIELDS = ("partition", "offset", "height", "width", "rule_id", "frame_width", "frame_height",
+               "x_min", "x_max", "y_min", "y_max", "approach_margin", "threshold", "max_age",
+               "line_up", "line_down")
+
+
+def _clean(row: dict) -> dict:
+    """pandas turns nullable integers into floats and nulls into NaN or NaT; undo both."""
+    out = {}
+    for k, v in row.items():
+        if v is None or (not isinstance(v, (bytes, bytearray, str)) and pd.isna(v)):
+            out[k] = None
+        elif k in _INT_FIELDS:
+            out[k] = int(v)
+        else:
+            out[k] = v
+    return out
 
 
 def _stateful_step(options: DetectorOptions):
@@ -47,14 +64,17 @@ def _stateful_step(options: DetectorOptions):
         det = CameraDetector.loads(state.get[0]) if state.exists else None
         rows = pd.concat(list(pdfs)).sort_values(["partition", "offset"])
         out, frames, late = [], 0, 0
-        for row in rows.to_dict("records"):
+        for row in map(_clean, rows.to_dict("records")):
+            if not usable(row):
+                continue
             if det is None:
                 det = CameraDetector(camera_id, {k: row[k] for k in PROFILE_FIELDS}, options)
             result = det.step(row["ts"], row["light"], _image(row))
             frames += 1
             late += bool(result.get("late"))
             out.extend({"kind": "event", **e} for e in _emit_rows("events", det, row, result))
-        state.update((det.dumps(),))
+        if det is not None:
+            state.update((det.dumps(),))
         out.append({"kind": "frames", "camera_id": camera_id, "frames": frames, "late": late})
         yield pd.DataFrame(out, columns=columns)
     return step
