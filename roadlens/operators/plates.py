@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import clean_plate, normalise_plate
@@ -53,11 +53,13 @@ def plate_owner_match(events: DataFrame, cars: DataFrame) -> DataFrame:
 def registry_plate_cleanup(cars: DataFrame) -> DataFrame:
     """Cleaned plate per car and how many other cars share it."""
     d = cars.select("id", "license_number", clean_plate("license_number").alias("plate_clean"))
-    sharing = Window.partitionBy("plate_clean")
-    return d.withColumn(
-        "shared_with",
-        F.when(F.col("plate_clean").isNull(), F.lit(0))
-        .otherwise(F.count(F.lit(1)).over(sharing) - 1).cast("bigint"))
+    # A partial/final count per plate, joined back: a plate shared by very many
+    # cars is split by adaptive skew handling instead of filling one window.
+    counts = (d.filter(F.col("plate_clean").isNotNull()).groupBy("plate_clean")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    return (d.join(counts, "plate_clean", "left")
+            .select("id", "license_number", "plate_clean",
+                    F.coalesce(F.col("_n") - 1, F.lit(0)).cast("bigint").alias("shared_with")))
 
 
 # ----------------------------------------------------------------------------

@@ -187,6 +187,20 @@ def drop_orphans(violations: DataFrame, camera: DataFrame, cars: DataFrame,
             .select(*VIOLATION_COLUMNS))
 
 
+def rekey_violations(violations: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Cascade a re-keyed camera, car or rule into the violation log.
+
+    ``mapping`` has columns ``old`` and ``new``; violations whose ``column``
+    equals an ``old`` value take the ``new`` one, others keep theirs. The
+    mapping is de-duplicated on ``old`` (one new key per old key).
+    """
+    m = (mapping.select(F.col("old").alias(column), F.col("new").alias("_new"))
+         .dropDuplicates([column]))
+    return (violations.join(m, column, "left")
+            .withColumn(column, F.coalesce(F.col("_new"), F.col(column)))
+            .select(*VIOLATION_COLUMNS))
+
+
 def validate_violations(violations: DataFrame, camera: DataFrame, cars: DataFrame,
                         rules: DataFrame) -> DataFrame:
     """Distinct violation rows with the first failed check as ``reason``.
@@ -363,14 +377,15 @@ def register_detections(events: DataFrame, cars: DataFrame) -> DataFrame:
     Events (replays included) take consecutive car ids in order of detected_at
     (read as UTC; unknown times last) then _id, starting after the largest
     car id (the first id is 2 for an empty registry). The numbering runs per
-    day and adds the counts of earlier days, never in a single task.
+    minute and adds the counts of earlier minutes, never in a single task.
     """
     from roadlens.functions import iso_utc, seconds_to_ts
     dt = iso_utc("detected_at")
     e = events.select("_id", "camera_id", "violation_type", "timestamp", "license_plate",
                       dt.alias("_dt"))
+    minute = F.floor(F.unix_micros("_dt") / F.lit(60_000_000)).cast("bigint")
     numbered = number_rows(e, order=[F.col("_dt").asc_nulls_last(), F.col("_id")],
-                           block=utc_date("_dt"), name="_seq", block_nulls_last=True)
+                           block=minute, name="_seq", block_nulls_last=True)
     base = cars.agg(F.coalesce(F.max("id"), F.lit(1)).alias("_base")).withColumn("_k", F.lit(1))
     car_id = (F.col("_base") + F.col("_seq")).cast("bigint")
     return (numbered.withColumn("_k", F.lit(1)).join(base, "_k")

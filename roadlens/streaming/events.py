@@ -69,6 +69,7 @@ def _sink_batch(store: str):
         overwrite_batch(winners, f"{store}/events", ["event_date", "batch_id"])
         if losers is not None:
             overwrite_batch(losers, f"{store}/superseded", ["batch_id"])
+            both.unpersist()
     return write
 
 
@@ -115,10 +116,9 @@ def _newest_batch(out: str, limit: int):
         fresh = batch.select(*cols[:4], iso_utc("detected_at").alias("detected_at"), *cols[5:])
         prev = read_or_none(spark, f"{out}/newest")
         if prev is not None:
-            last = prev.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                fresh = fresh.unionByName(
-                    prev.filter(F.col("batch_id") == last).select(*cols))
+            earlier = prev.filter(F.col("batch_id") < batch_id)
+            last = earlier.agg(F.max("batch_id").alias("batch_id"))
+            fresh = fresh.unionByName(earlier.join(last, "batch_id").select(*cols))
         order = [F.col("detected_at").desc_nulls_last(), F.col("_id").asc()]
         top = fresh.dropDuplicates(["_id"]).orderBy(*order).limit(limit)
         top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order))) \

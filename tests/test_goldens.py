@@ -128,3 +128,12 @@ def test_signal_replay_ties(spark):
            for r in sig.signal_intervals(df).orderBy("start_ts").collect()]
     # 00:01 Green; 00:02 Red; 00:03 two distinct rows (' TOGGLE ' and 'Toggle') flip twice: Red.
     assert got == [(1, 2, "Green"), (2, None, "Red")]
+
+
+def test_rekey_cascade(spark):
+    v = spark.createDataFrame([("cam_1", 2, 1, None, False), ("cam_2", 3, 1, None, None),
+                               (None, 4, 1, None, True)], SCHEMAS["violations"])
+    m = spark.createDataFrame([("cam_1", "cam_9"), ("cam_1", "cam_9")], "old string, new string")
+    got = sorted((r.camera, r.car) for r in reg.rekey_violations(v, "camera", m).collect()
+                 if r.camera)
+    assert got == [("cam_2", 3), ("cam_9", 2)]
