@@ -41,3 +41,21 @@ def parse_typed_time(c: Column | str) -> Column:
     return (F.when(t.rlike(r"^[0-9]{1,11}$"), F.timestamp_seconds(t.cast("bigint")))
             .when(t.rlike(r"^[0-9]{12,14}$"), F.timestamp_millis(t.cast("bigint")))
             .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), wall))
+
+
+def asctime(c: Column | str) -> Column:
+    """'Sun Mar  1 04:12:00 2026': the C library's asctime layout, UTC."""
+    t = F.to_utc_timestamp(_col(c), F.current_timezone())
+    return F.concat(F.date_format(t, "EEE MMM "), F.lpad(F.date_format(t, "d"), 2, " "),
+                    F.date_format(t, " HH:mm:ss yyyy"))
+
+
+def long_caption(c: Column | str) -> Column:
+    """'Sunday 01 March 2026 04:12:00AM': the overlay's time caption, UTC."""
+    t = F.to_utc_timestamp(_col(c), F.current_timezone())
+    return F.date_format(t, "EEEE dd MMMM yyyy hh:mm:ssa")
+
+
+def epoch_text(c: Column | str) -> Column:
+    """Epoch seconds with three decimals, as on notices ('1773142167.650')."""
+    return F.format_string("%.3f", F.bround(_col(c), 3))

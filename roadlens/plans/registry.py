@@ -90,17 +90,16 @@ def orphan_violation_cascade(spark: SparkSession, root: str, out: str | None = N
 
 
 def registry_load_validate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Split distinct violations into accepted and rejected rows; write both."""
+    """Split distinct violations into accepted and rejected rows (with the
+    failed check) and store both in one pass, partitioned by status."""
     t = Tables(spark, root)
     checked = reg.validate_violations(t.violations, t.camera, t.cars, t.rules)
     out = out or output_dir(spark, "registry_load_validate")
-    checked.filter("reason is null").drop("reason").write.mode("overwrite") \
-        .parquet(f"{out}/accepted")
-    checked.filter("reason is not null").write.mode("overwrite").parquet(f"{out}/rejected")
-    accepted = spark.read.schema(SCHEMAS["violations"]).parquet(f"{out}/accepted")
-    rejected = spark.read.schema(SCHEMAS["violations"] + ", reason string") \
-        .parquet(f"{out}/rejected")
-    return accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected)
+    status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    checked.withColumn("status", status).write.mode("overwrite") \
+        .partitionBy("status").parquet(f"{out}/violations")
+    schema = SCHEMAS["violations"] + ", reason string, status string"
+    return spark.read.schema(schema).parquet(f"{out}/violations").select(*checked.columns)
 
 
 def reset_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

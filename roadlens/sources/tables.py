@@ -55,3 +55,27 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the folder ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+REGISTRY_TABLES = ["camera", "camera_group", "cars", "rules", "violations"]
+
+
+def read_registry_jdbc(spark: SparkSession, url: str, properties: dict | None = None,
+                       partitions: int = 1) -> dict[str, DataFrame]:
+    """The registry tables from a relational database, cast to the declared
+    schemas. ``partitions`` > 1 splits the violations read on ``car``."""
+    from pyspark.sql import functions as F
+    props = properties or {}
+    out = {}
+    for name in REGISTRY_TABLES:
+        if name == "violations" and partitions > 1:
+            bounds = (spark.read.jdbc(url, f"(SELECT MIN(car) lo, MAX(car) hi FROM {name}) b",
+                                      properties=props).first())
+            df = spark.read.jdbc(url, name, column="car", lowerBound=bounds["lo"] or 0,
+                                 upperBound=(bounds["hi"] or 0) + 1, numPartitions=partitions,
+                                 properties=props)
+        else:
+            df = spark.read.jdbc(url, name, properties=props)
+        fields = [f.split(" ", 1) for f in SCHEMAS[name].split(", ")]
+        out[name] = df.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+    return out

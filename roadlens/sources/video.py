@@ -94,3 +94,32 @@ def extract_video_frames(spark: SparkSession, camera: DataFrame, videos: str,
                     yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     return work.mapInArrow(run, FRAME_SCHEMA)
+
+
+def read_still_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Still camera images (JPEG, PNG, ...) decoded by Spark's image source,
+    as grey frames: camera id from the file name's stem, height, width and
+    pixel bytes (ITU-R 601 luma of the stored BGR channels)."""
+    img = spark.read.format("image").option("dropInvalid", True).load(folder)
+    schema = ("camera_id string, origin string, height int, width int, channels int, "
+              "data binary")
+    arrow_schema = pa.schema([("camera_id", pa.string()), ("origin", pa.string()),
+                              ("height", pa.int32()), ("width", pa.int32()),
+                              ("channels", pa.int32()), ("data", pa.binary())])
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                im = row["image"]
+                h, w, c = im["height"], im["width"], im["nChannels"]
+                px = np.frombuffer(im["data"], dtype=np.uint8).reshape(h, w, c)
+                grey = px[..., 0] if c == 1 else np.clip(
+                    np.rint(0.114 * px[..., 0] + 0.587 * px[..., 1] + 0.299 * px[..., 2]),
+                    0, 255).astype(np.uint8)
+                stem = im["origin"].rsplit("/", 1)[-1].rsplit(".", 1)[0]
+                out.append({"camera_id": stem, "origin": im["origin"], "height": h, "width": w,
+                            "channels": 1, "data": np.ascontiguousarray(grey).tobytes()})
+            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+
+    return img.mapInArrow(run, schema)

@@ -137,3 +137,38 @@ def test_rekey_cascade(spark):
     got = sorted((r.camera, r.car) for r in reg.rekey_violations(v, "camera", m).collect()
                  if r.camera)
     assert got == [("cam_2", 3), ("cam_9", 2)]
+
+
+def test_time_formats(spark):
+    from roadlens.functions import asctime, epoch_text, long_caption
+    df = spark.createDataFrame([(1772338320.0,)], "s double").select(
+        F.timestamp_seconds("s").alias("t"), "s")
+    r = df.select(asctime("t"), long_caption("t"), epoch_text(F.lit(1773142167.65))).first()
+    assert r[0] == "Sun Mar  1 04:12:00 2026"
+    assert r[1] == "Sunday 01 March 2026 04:12:00AM"
+    assert r[2] == "1773142167.650"
+
+
+def test_read_plates_retries_on_equalised_image(spark):
+    import base64
+
+    import numpy as np
+
+    from roadlens.operators import pixels as px
+
+    def factory():
+        # A made-up recogniser: finds text only when the grey range exceeds 15,
+        # which this low-contrast crop reaches only after equalisation.
+        def recognise(img):
+            spread = int(img.max()) - int(img.min())
+            return [((0, 0, 4, 4), "ka 01 ab 1234", 0.9)] if spread > 15 else []
+        return recognise
+
+    flat = np.full((10, 20), 100, np.uint8)
+    flat[:, 10:] = 110
+    snaps = spark.createDataFrame(
+        [("e1", base64.b64encode(px.pgm_encode(flat)).decode()), ("e2", "not an image"),
+         ("e3", None)], "event_id string, car_snapshot_base64 string")
+    best = {r.event_id: (r.plate, r.retried) for r in
+            pl.best_readings(pl.read_plates(snaps, factory)).collect()}
+    assert best == {"e1": ("KA01AB1234", True), "e2": (None, False)}
