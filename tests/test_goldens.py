@@ -116,7 +116,9 @@ def test_clean_plate_lengths(spark):
 
 def test_signal_replay_ties(spark):
     from roadlens.operators import signals as sig
-    t = lambda s: f"2026-03-01 00:00:{s:02d}"
+    def t(second):
+        return f"2026-03-01 00:00:{second:02d}"
+
     # Made-up operator key presses for one camera.
     rows = [("c", t(1), "Toggle", "k"), ("c", t(1), "Toggle", "p"),    # two flips: Green
             ("c", t(2), "Red", "k"), ("c", t(2), "green", "p"),         # green then red: Red
