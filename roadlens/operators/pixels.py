@@ -179,8 +179,7 @@ def blobs(mask: np.ndarray) -> list[dict]:
     inner[:, :-1] &= fg[:, 1:]
     inner[0, :] = inner[-1, :] = False
     inner[:, 0] = inner[:, -1] = False
-    edge_cum = np.zeros((h, w + 1), np.int64)
-    np.cumsum(fg & ~inner, axis=1, out=edge_cum[:, 1:])
+    edge = (fg & ~inner).ravel().astype(np.int32)
 
     padded = np.zeros((h, w + 2), np.int8)
     padded[:, 1:-1] = fg
@@ -223,7 +222,11 @@ def blobs(mask: np.ndarray) -> list[dict]:
     count = np.bincount(comp, weights=length, minlength=n)
     sx = np.bincount(comp, weights=length * (rx0 + rx1) / 2.0, minlength=n)
     sy = np.bincount(comp, weights=length * ry, minlength=n)
-    edges = np.bincount(comp, weights=edge_cum[ry, rx1 + 1] - edge_cum[ry, rx0], minlength=n)
+    # Runs are disjoint, in row-major order, and separated only by background
+    # (no boundary pixels), so summing from each run start to the next one
+    # counts exactly the run's boundary pixels.
+    per_run = np.add.reduceat(edge, ry * w + rx0)
+    edges = np.bincount(comp, weights=per_run, minlength=n)
     y0 = np.full(n, h, np.int64)
     y1 = np.full(n, -1, np.int64)
     bx0 = np.full(n, w, np.int64)
