@@ -342,9 +342,9 @@ def add_rules(rules: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFra
     accepted = number_rows(
         checked.filter(F.col("reason").isNull()), order=_request_order(),
         block=utc_date("submitted_at"), name="_seq")
-    base = rules.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base")).withColumn("_k", F.lit(1))
-    new_rules = accepted.withColumn("_k", F.lit(1)).join(base, "_k").select(
-        (F.col("_base") + F.col("_seq")).cast("bigint").alias("id"), "name", "fine")
+    # The largest existing id, as a scalar subquery: computed once, no join.
+    base = rules.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    new_rules = accepted.select((base + F.col("_seq")).cast("bigint").alias("id"), "name", "fine")
     rejected = checked.filter(F.col("reason").isNotNull()).select(
         "request_id", "submitted_at", F.lit("add_rule").alias("kind"), "reason")
     return rules.select(*RULE_COLUMNS).unionByName(new_rules), rejected
@@ -386,9 +386,9 @@ def register_detections(events: DataFrame, cars: DataFrame) -> DataFrame:
     minute = F.floor(F.unix_micros("_dt") / F.lit(60_000_000)).cast("bigint")
     numbered = number_rows(e, order=[F.col("_dt").asc_nulls_last(), F.col("_id")],
                            block=minute, name="_seq", block_nulls_last=True)
-    base = cars.agg(F.coalesce(F.max("id"), F.lit(1)).alias("_base")).withColumn("_k", F.lit(1))
-    car_id = (F.col("_base") + F.col("_seq")).cast("bigint")
-    return (numbered.withColumn("_k", F.lit(1)).join(base, "_k")
+    base = cars.agg(F.coalesce(F.max("id"), F.lit(1))).scalar()
+    car_id = (base + F.col("_seq")).cast("bigint")
+    return (numbered
             .select(F.col("_id").alias("event_id"), car_id.alias("car_id"),
                     F.concat(F.lit("car_"), car_id.cast("string"), F.lit(".png")).alias("car_image"),
                     F.coalesce("license_plate", F.lit("")).alias("license_number"),
@@ -451,8 +451,8 @@ def apply_requests(registry: Registry, requests: DataFrame) -> tuple[Registry, D
         "struct<submitted_at:timestamp,request_id:bigint>").alias("_added"))
     rows = old_rows.unionByName(new_rows)
 
-    last_all = (requests_of(requests, "clear_all").agg(F.max(pos).alias("_all"))
-                .withColumn("_k", F.lit(1)))
+    # The position of the last clear-all request, as a scalar subquery.
+    last_all = requests_of(requests, "clear_all").agg(F.max(pos)).scalar()
     clears = (requests_of(requests, "clear_violation")
               .select(parse_int("violation.car").alias("car"),
                       parse_int("violation.rule").alias("rule"),
@@ -461,7 +461,7 @@ def apply_requests(registry: Registry, requests: DataFrame) -> tuple[Registry, D
               .groupBy("car", "rule", "time").agg(F.max("_p").alias("_last_clear")))
     after = (lambda c: F.col(c).isNotNull()
              & (F.col("_added").isNull() | (F.col(c) > F.col("_added"))))
-    rows = (rows.withColumn("_k", F.lit(1)).join(last_all, "_k", "left")
+    rows = (rows.withColumn("_all", last_all)
             .join(clears, ["car", "rule", "time"], "left"))
     cleared = F.when(after("_all") | after("_last_clear"), F.lit(True)).otherwise(F.col("cleared"))
     violations = rows.select("camera", "car", "rule", "time", cleared.alias("cleared"))
