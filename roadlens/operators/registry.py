@@ -210,7 +210,11 @@ def validate_violations(violations: DataFrame, camera: DataFrame, cars: DataFram
     'unknown_car', 'unknown_rule'. Accepted rows have a null reason.
     """
     d = violations.dropDuplicates()
-    same_key = Window.partitionBy("car", "rule", "time")
+    null_key = F.col("car").isNull() | F.col("rule").isNull() | F.col("time").isNull()
+    # Rows with a missing key part fail first anyway; spreading them by a hash
+    # of the row keeps many of them from sharing one window group.
+    spread = F.when(null_key, F.xxhash64(*VIOLATION_COLUMNS))
+    same_key = Window.partitionBy("car", "rule", "time", spread)
     d = d.withColumn("_dupes", F.count(F.lit(1)).over(same_key))
     d = (d.join(camera.select(F.col("id").alias("camera"), F.lit(True).alias("_cam")),
                 "camera", "left")
@@ -384,8 +388,13 @@ def register_detections(events: DataFrame, cars: DataFrame) -> DataFrame:
     e = events.select("_id", "camera_id", "violation_type", "timestamp", "license_plate",
                       dt.alias("_dt"))
     minute = F.floor(F.unix_micros("_dt") / F.lit(60_000_000)).cast("bigint")
+    # Events without a time come last, in _id order; they are blocked by the
+    # first two characters of _id so that they too spread over many tasks.
+    by_id = (F.lit(1 << 60) + F.ascii(F.substring("_id", 1, 1)) * F.lit(1 << 21)
+             + F.ascii(F.substring("_id", 2, 1)))
+    block = F.when(F.col("_dt").isNotNull(), minute).otherwise(by_id)
     numbered = number_rows(e, order=[F.col("_dt").asc_nulls_last(), F.col("_id")],
-                           block=minute, name="_seq", block_nulls_last=True)
+                           block=block, name="_seq")
     base = cars.agg(F.coalesce(F.max("id"), F.lit(1))).scalar()
     car_id = (base + F.col("_seq")).cast("bigint")
     return (numbered

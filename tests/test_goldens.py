@@ -174,3 +174,15 @@ def test_read_plates_retries_on_equalised_image(spark):
     best = {r.event_id: (r.plate, r.retried) for r in
             pl.best_readings(pl.read_plates(snaps, factory)).collect()}
     assert best == {"e1": ("KA01AB1234", True), "e2": (None, False)}
+
+
+def test_registration_order_with_unknown_times(spark):
+    rows = [("b2", "2026-03-01T00:00:01"), ("a1", "2026-03-01T00:00:01"), ("zz", None),
+            ("ab", None), ("c3", "2026-02-28T23:59:59"), ("a", None)]
+    e = spark.createDataFrame([(i, "cam", "Red Light Crossing", 1.0, d, 1, "x", None)
+                               for i, d in rows], SCHEMAS["violation_events"])
+    cars = spark.createDataFrame([(7, None, None, None, None, None, 0, None)], SCHEMAS["cars"])
+    got = [r.event_id for r in reg.register_detections(e, cars).orderBy("car_id").collect()]
+    assert got == ["c3", "a1", "b2", "a", "ab", "zz"]
+    ids = [r.car_id for r in reg.register_detections(e, cars).orderBy("car_id").collect()]
+    assert ids == [8, 9, 10, 11, 12, 13]
