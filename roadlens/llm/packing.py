@@ -77,30 +77,21 @@ def token_pieces(docs: DataFrame, model: str, end_id: int = 2, window: int = 409
                                              ["word", "ids", "blocks"])
 
     def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
-        index = {w: i for i, w in enumerate(right["word"].to_pylist())}
-        coded = right["ids"].to_pylist()
-        lengths = np.array([len(i) // 4 for i in coded], np.int64)
-        starts = np.cumsum(lengths) - lengths
-        flat = np.frombuffer(b"".join(coded), "<u4")
-        rows = []
+        ids_of = dict(zip(right["word"].to_pylist(), right["ids"].to_pylist()))
+        rows, end, size = [], end_id.to_bytes(4, "little"), 4 * window
         for doc, body in zip(left["id"].to_pylist(), left["body"].to_pylist()):
-            words = body.split()
-            at = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
-            sizes = lengths[at]
-            before = np.cumsum(sizes) - sizes
-            place = np.repeat(starts[at] - before, sizes) + np.arange(sizes.sum())
-            ids = np.append(flat[place], np.array([end_id], "<u4")).astype("<u4")
-            for start in range(0, len(ids), window):
-                piece = ids[start:start + window]
-                rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids),
-                             piece if with_ids else None))
+            ids = b"".join(map(ids_of.__getitem__, body.split())) + end
+            for start in range(0, len(ids), size):
+                piece = ids[start:start + size]
+                rows.append((doc, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
+                             np.frombuffer(piece, "<u4") if with_ids else None))
         columns = list(zip(*rows)) if rows else [()] * 6
         types = [left.schema.field("id").type, *[pa.int64()] * 4, pa.list_(pa.int64())]
         names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "ids"]
         keep = 6 if with_ids else 5
         return pa.table([pa.array(c, t) for c, t in zip(columns[:keep], types)], names=names[:keep])
 
-    rows = in_blocks(docs, id_col, text_col)
+    rows = in_blocks(docs, id_col, text_col, F.lit(False))
     coded = (block_words(rows).select("word", "blocks")
              .mapInArrow(encode, "word binary, ids binary, blocks array<int>")
              .select("word", "ids", F.explode("blocks").alias("block")))
