@@ -72,12 +72,13 @@ def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(similar(list(zip(left.to_pylist(), right.to_pylist()))), pa.bool_())
 
 
-def _links(waiting: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(waiting: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between texts that share a sketch and align, as ``node`` and ``root``.
 
-    In every bucket of a sketch all texts are compared with the smallest id.
-    Those unlike it are compared with the smallest of themselves, and so on until
-    each has met a text like it or stands alone. No bucket is listed in pairs.
+    In every bucket (``key``) all texts are compared with the smallest id. Those
+    unlike it, which share a passage rather than a text, are dealt again into
+    buckets of two shared sketches, then three, until every text has met one like
+    it or shares no more sketches with others. No bucket is listed in pairs.
     """
     links = None
     while True:
@@ -93,7 +94,10 @@ def _links(waiting: DataFrame, texts: DataFrame) -> DataFrame:
             .select("id", "leader", _alike("own", "body").alias("alike")), JOB)
         found = checked.filter("alike").select(F.col("id").alias("node"), F.col("leader").alias("root"))
         links = found if links is None else links.union(found)
-        waiting = buckets.join(checked.filter("not alike"), ["id", "leader"]).select("key", "id")
+        unlike = checked.filter("not alike").select("id", "leader")
+        waiting = written(
+            buckets.join(unlike, ["id", "leader"]).join(sketches.withColumnRenamed("place", "next"), "id").filter("next > place")
+            .select("id", F.xxhash64("key", "next", "sketch").alias("key"), F.col("next").alias("place")), JOB)
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -109,13 +113,13 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     table = written(sketch_table(docs, id_col, text_col, sketches, sampled), JOB)
     distinct = written(table.groupBy("digest").agg(F.min(F.struct("id", "sketches")).alias("_first"))
                        .select("digest", "_first.*"), JOB)
-    keys = distinct.select("id", F.posexplode("sketches").alias("place", "sketch"))
-    keys = keys.select("id", F.xxhash64("place", "sketch").alias("key"))
+    parts = distinct.select("id", F.posexplode("sketches").alias("place", "sketch"))
+    keys = parts.select("id", "place", F.xxhash64("place", "sketch").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     waiting = written(keys.join(shared, "key"), JOB)
     texts = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("body"))
                     .join(waiting.select("id").distinct(), "id"), JOB)
-    links = _links(waiting, texts)
+    links = _links(waiting, parts, texts)
     classes = distinct.select("digest", F.col("id").alias("class_id"))
     if links is not None:
         roots = stars(links, JOB).withColumnRenamed("node", "class_id")
