@@ -139,7 +139,10 @@ def plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     for k, pattern in enumerate(patterns):
         np.add.at(columns[:, k], list(pattern), 1)
     if left.sum():
-        repeats = np.rint(_non_negative_least_squares(columns, left.astype(float))).astype(np.int64)
+        # Errors weigh by length, so that the lengths left over are short ones.
+        weight = np.arange(full + 1) / full
+        solved = _non_negative_least_squares(columns * weight[:, None], left * weight)
+        repeats = np.floor(solved).astype(np.int64)
         for k in np.argsort(-repeats, kind="stable"):
             if repeats[k] <= 0:
                 break

@@ -62,9 +62,9 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: in
     mark = toxic.astype(np.float64)
     counts = [np.bincount(column, (mark == k)[row], len(used)) + alpha for k in (0, 1)]
     ratio = np.log(counts[1] / counts[1].sum() / (counts[0] / counts[0].sum()))
-    # Features that say nothing about the class only add noise to long texts.
-    told = np.abs(np.log(counts[1] / (mark.sum() + alpha) / (counts[0] / ((1 - mark).sum() + alpha))))
-    telling = told > np.log(3)
+    # Ratios within three standard errors of 0 would only add noise to long texts.
+    rates = np.log(counts[1] / (mark.sum() + alpha) / (counts[0] / ((1 - mark).sum() + alpha)))
+    telling = np.abs(rates) > 3 * np.sqrt(1 / counts[0] + 1 / counts[1])
     kept = telling[column]
     row, column = row[kept], (np.cumsum(telling) - 1)[column[kept]]
     ratio, used = ratio[telling], used[telling]
