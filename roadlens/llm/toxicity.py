@@ -56,18 +56,20 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: in
     share = min(max(toxic_share, 1e-3), 1 - 1e-3)
     if not len(sets) or toxic.min() == toxic.max():
         return Classifier(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))))
-    sizes = np.array([len(s) for s in sets])
-    used, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
     mark = toxic.astype(np.float64)
-    counts = [np.bincount(column, (mark == k)[row], len(used)) + alpha for k in (0, 1)]
+    counts = np.zeros((2, 1 << BITS))
+    for found, kind in zip(sets, toxic):
+        counts[kind, found] += 1
+    counts = counts[:, used := np.flatnonzero(counts.any(0))] + alpha
     ratio = np.log(counts[1] / counts[1].sum() / (counts[0] / counts[0].sum()))
     # Ratios within three standard errors of 0 would only add noise to long texts.
     rates = np.log(counts[1] / (mark.sum() + alpha) / (counts[0] / ((1 - mark).sum() + alpha)))
     telling = np.abs(rates) > 3 * np.sqrt(1 / counts[0] + 1 / counts[1])
-    kept = telling[column]
-    row, column = row[kept], (np.cumsum(telling) - 1)[column[kept]]
     ratio, used = ratio[telling], used[telling]
+    place = np.full(1 << BITS, -1, np.int32)
+    place[used] = np.arange(len(used))
+    columns = [c[c >= 0] for c in (place[found] for found in sets)]
+    column, row = np.concatenate(columns), np.repeat(np.arange(len(sets)), [len(c) for c in columns])
     balance = np.where(mark == 1, share / mark.mean(), (1 - share) / (1 - mark.mean()))
     balance /= balance.sum()
     values = ratio[column]
