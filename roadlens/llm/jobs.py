@@ -61,8 +61,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Classifier:
     """A classifier from the labelled documents outside the held-out fold."""
-    marks = labels.filter(fold(4) != 2).select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(marks, "doc_id"))
+    return toxicity.train(docs, labels.filter(fold(4) != 2))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

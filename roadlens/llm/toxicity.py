@@ -88,19 +88,21 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: in
     return Classifier(table, float(bias))
 
 
-def train(labelled: DataFrame, per_class: int = 3000, text_col: str = "text",
-          label_col: str = "toxic") -> Classifier:
-    """Fit on up to ``per_class`` labelled texts of each class.
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000, id_col: str = "doc_id",
+          text_col: str = "text", label_col: str = "toxic") -> Classifier:
+    """Fit on the texts of up to ``per_class`` labelled ids of each class.
 
-    They are the first by a hash of the text, so the same rows give the same
-    model. Rows with a null label are left out. A text sends at most 2^21
-    features to the driver.
+    They are the first by a hash of the id, so the same rows give the same
+    model. Null and other labels are left out. Only these ids are broadcast, and
+    a text sends at most 2^21 features to the driver.
     """
-    rows = (labelled.filter(F.col(label_col).isin(0, 1))
-            .select(F.col(label_col).cast("int").alias("toxic"),
-                    F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
-            .withColumn("_order", F.xxhash64("body")))
-    totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    marks = labels.filter(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    totals = {r.toxic: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    chosen = [marks.filter(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(per_class) for k in (0, 1)]
+    rows = (docs.select(F.col(id_col).alias("id"),
+                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
+            .join(F.broadcast(chosen[0].union(chosen[1])), "id").select("toxic", "body"))
 
     def found(batches):
         for batch in batches:
@@ -108,8 +110,7 @@ def train(labelled: DataFrame, per_class: int = 3000, text_col: str = "text",
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([s.tobytes() for s in sets])],
                                              ["toxic", "features"])
 
-    sample = [r for k in (0, 1) for r in rows.filter(F.col("toxic") == k).orderBy("_order").limit(per_class)
-              .mapInArrow(found, "toxic int, features binary").collect()]
+    sample = rows.mapInArrow(found, "toxic int, features binary").collect()
     sets = [np.frombuffer(r.features, np.int32) for r in sample]
     share = totals.get(1, 0) / max(1, sum(totals.values()))
     return fit(sets, np.array([r.toxic for r in sample]), share)

@@ -229,12 +229,12 @@ def test_toxicity_on_held_out_texts(spark):
     # Insults of an invented language, so that no real one stands here.
     bodies = [prose(60, 500 + k) + (" zorkle" if k % 4 == 0 else "") + " " + prose(20, 900 + k) for k in range(240)]
     docs = frame(spark, bodies + ODD)
-    labelled = docs.filter("doc_id < 180").withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
-    score = toxicity.scorer(toxicity.train(labelled), docs)
+    labels = docs.filter("doc_id < 180").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    score = toxicity.scorer(toxicity.train(docs, labels), docs)
     found = {r.doc_id: r.s for r in docs.select("doc_id", score(F.col("text")).alias("s")).collect()}
     assert all((found[k] >= 0.3) == (k % 4 == 0) for k in range(180, 240))
     assert all(0 <= found[240 + k] < 0.3 for k in range(len(ODD)))
-    nothing = toxicity.scorer(toxicity.train(labelled.limit(0)), docs)
+    nothing = toxicity.scorer(toxicity.train(docs, labels.limit(0)), docs)
     assert docs.select(nothing(F.col("text")).alias("s")).filter("s < 0.3").count() == len(bodies) + len(ODD)
 
 
