@@ -29,6 +29,11 @@ def fine_text(fine: Column | str) -> Column:
     'None' when there is no fine."""
     f = _col(fine)
     whole = (f == F.floor(f)) & (F.abs(f) < F.lit(1e16))
+    # The cast to text finds the shortest digits but may write an exponent.
+    shortest = f.cast("string")
+    plain = shortest.try_cast("decimal(38,18)").cast("string")
     return (F.when(f.isNull(), F.lit("None"))
             .when(whole, F.format_string("%d.0", f.cast("bigint")))
-            .otherwise(f.cast("string")))
+            .when(shortest.contains("E") & plain.isNotNull(),
+                  F.regexp_replace(F.regexp_replace(plain, "0+$", ""), "[.]$", ".0"))
+            .otherwise(shortest))

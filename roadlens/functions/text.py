@@ -56,7 +56,7 @@ def trim_lower(c: Column | str) -> Column:
 def parse_int(c: Column | str) -> Column:
     """Trimmed text of digits (optionally signed) as bigint; anything else null."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def parse_decimal(c: Column | str) -> Column:

@@ -60,75 +60,3 @@ def registry_plate_cleanup(cars: DataFrame) -> DataFrame:
     return (d.join(counts, "plate_clean", "left")
             .select("id", "license_number", "plate_clean",
                     F.coalesce(F.col("_n") - 1, F.lit(0)).cast("bigint").alias("shared_with")))
-
-
-# ----------------------------------------------------------------------------
-# Reading plates from snapshots
-
-READING_SCHEMA = ("event_id string, seq int, text string, confidence double, "
-                  "bbox array<int>, retried boolean")
-
-
-def read_plates(snapshots: DataFrame, recognizer_factory=None, min_width: int = 500,
-                enlarge: int = 2) -> DataFrame:
-    """OCR readings for each snapshot (columns event_id, car_snapshot_base64).
-
-    ``recognizer_factory()`` is called once per task and returns a callable
-    ``image -> [(bbox, text, confidence), ...]`` restricted to A-Z and 0-9
-    (the model is loaded once per task, not per row). Snapshots narrower than
-    ``min_width`` are enlarged; when the first pass returns nothing, the
-    contrast-equalised image is tried once more. A failing snapshot or model
-    gives no readings. Events without readings still get a row with null text,
-    so the plate resolution can tell "read, found nothing" from "not read".
-    """
-    import base64
-
-    import pyarrow as pa
-
-    from roadlens.operators import pixels as px
-
-    schema = pa.schema([("event_id", pa.string()), ("seq", pa.int32()), ("text", pa.string()),
-                        ("confidence", pa.float64()), ("bbox", pa.list_(pa.int32())),
-                        ("retried", pa.bool_())])
-
-    def run(batches):
-        recognise = recognizer_factory() if recognizer_factory else (lambda img: [])
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                readings, retried = [], False
-                try:
-                    img = px.pgm_decode(base64.b64decode(row["car_snapshot_base64"], validate=True))
-                    if img is not None:
-                        if img.shape[1] < min_width:
-                            img = px.resize(img, img.shape[1] * enlarge, img.shape[0] * enlarge)
-                        readings = list(recognise(img))
-                        if not readings:
-                            retried = True
-                            readings = list(recognise(px.clahe(img)))
-                except Exception:
-                    readings = []
-                if not readings:
-                    out.append({"event_id": row["event_id"], "seq": None, "text": None,
-                                "confidence": None, "bbox": None, "retried": retried})
-                for i, (bbox, text, conf) in enumerate(readings):
-                    out.append({"event_id": row["event_id"], "seq": i, "text": text,
-                                "confidence": float(conf), "bbox": [int(v) for v in bbox],
-                                "retried": retried})
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
-
-    s = F.col("car_snapshot_base64")
-    return (snapshots.filter(s.isNotNull() & (s != ""))
-            .select("event_id", "car_snapshot_base64").mapInArrow(run, READING_SCHEMA))
-
-
-def best_readings(readings: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Per event, the cleaned text of the most confident valid reading (or null)."""
-    cand = (readings.filter(F.col("text").isNotNull())
-            .filter(F.col("confidence") >= F.lit(min_confidence))
-            .withColumn("_plate", clean_plate("text")).filter(F.col("_plate").isNotNull()))
-    best = cand.groupBy("event_id").agg(
-        F.min_by("_plate", F.struct(-F.col("confidence"), F.col("seq"))).alias("plate"))
-    return (readings.groupBy("event_id").agg(F.count("text").alias("readings"),
-                                              F.bool_or("retried").alias("retried"))
-            .join(best, "event_id", "left"))

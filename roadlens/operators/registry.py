@@ -295,7 +295,7 @@ def add_cars(cars: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame
     """Apply add-car submissions; returns (next cars snapshot, rejected requests)."""
     r = requests_of(requests, "add_car").select(
         "request_id", "submitted_at", "car",
-        F.when(F.trim("car.id").rlike("^[0-9]{1,18}$"), F.trim("car.id").cast("bigint"))
+        F.when(F.trim("car.id").rlike("^[0-9]+$"), F.trim("car.id").try_cast("bigint"))
         .alias("_id"))
     existing = cars.select(F.col("id").alias("_id"), F.lit(True).alias("_exists"))
     r = r.join(existing, "_id", "left").withColumn("_exists", F.coalesce("_exists", F.lit(False)))

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from roadlens.functions import default_light, epoch_seconds, fine_text, right_align, size_label
+from roadlens.functions import (
+    default_light, epoch_seconds, epoch_text, fine_text, right_align, size_label,
+)
 from roadlens.operators.detections import in_stop_band
-from roadlens.operators.events import RED_LIGHT_TYPE, tariff_fine
+from roadlens.operators.events import RED_LIGHT_TYPE, tariff_fine, valid_base64
 
 # ----------------------------------------------------------------------------
 # Frame overlays
@@ -127,7 +129,7 @@ def penalty_notices(events: DataFrame) -> DataFrame:
                    F.lit("Could not be detected")).otherwise(F.col("license_plate"))
     fine = tariff_fine(F.col("violation_type"))
     snap = F.col("car_snapshot_base64")
-    img = F.when(snap.isNotNull() & (snap != ""),
+    img = F.when(valid_base64("car_snapshot_base64"),
                  F.concat(F.lit('<img alt="snapshot" src="data:image/x-portable-graymap;base64,'),
                           snap, F.lit('"/>'))).otherwise(F.lit("<p>No snapshot</p>"))
 
@@ -145,7 +147,7 @@ def penalty_notices(events: DataFrame) -> DataFrame:
         field("Violation", F.col("violation_type")),
         field("Camera", F.col("camera_id")),
         field("Licence plate", plate),
-        field("Frame time", F.format_string("%.3f", F.col("timestamp"))),
+        field("Frame time", F.when(F.col("timestamp").isNotNull(), epoch_text("timestamp"))),
         field("Detected at", F.col("detected_at")),
         field("Snapshot size", size_label("snapshot_size")),
         field("Fine (INR)", F.format_number(fine, 2)),

@@ -203,7 +203,9 @@ def registry_request_apply(spark: SparkSession, root: str, out: str | None = Non
     counts = summary[0]
     for s in summary[1:]:
         counts = counts.unionByName(s)
-    rej = spark.read.parquet(f"{out}/rejected").groupBy(F.col("kind").alias("table")) \
+    rej = spark.read.parquet(f"{out}/rejected").groupBy(
+        F.when(F.col("kind").endswith("_car"), "cars").when(F.col("kind").endswith("_rule"), "rules")
+        .when(F.col("kind").endswith("_camera"), "camera").otherwise("violations").alias("table")) \
         .agg(F.count(F.lit(1)).alias("rejected"))
-    return counts.join(rej.withColumn("table", F.regexp_replace(
-        "table", "^add_(car|rule|camera|violation)$", "$1")), "table", "left")
+    return (counts.join(rej, "table", "left")
+            .withColumn("rejected", F.coalesce("rejected", F.lit(0)).cast("bigint")))

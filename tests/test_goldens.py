@@ -5,12 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.functions import clean_plate, fine_text, parse_typed_time, size_label
+from roadlens.functions import clean_plate, fine_text, parse_int, parse_typed_time, size_label
 from roadlens.operators import detections as det
 from roadlens.operators import events as ev
 from roadlens.operators import plates as pl
 from roadlens.operators import registry as reg
-from roadlens.operators.reports import text_tickets
+from roadlens.operators.reports import penalty_notices, text_tickets
+from roadlens.plans import registry as registry_jobs
 from roadlens.sources import SCHEMAS, read_table
 from tests.helpers import data_dir
 
@@ -151,31 +152,6 @@ def test_time_formats(spark):
     assert r[2] == "1773142167.650"
 
 
-def test_read_plates_retries_on_equalised_image(spark):
-    import base64
-
-    import numpy as np
-
-    from roadlens.operators import pixels as px
-
-    def factory():
-        # A made-up recogniser: finds text only when the grey range exceeds 15,
-        # which this low-contrast crop reaches only after equalisation.
-        def recognise(img):
-            spread = int(img.max()) - int(img.min())
-            return [((0, 0, 4, 4), "ka 01 ab 1234", 0.9)] if spread > 15 else []
-        return recognise
-
-    flat = np.full((10, 20), 100, np.uint8)
-    flat[:, 10:] = 110
-    snaps = spark.createDataFrame(
-        [("e1", base64.b64encode(px.pgm_encode(flat)).decode()), ("e2", "not an image"),
-         ("e3", None)], "event_id string, car_snapshot_base64 string")
-    best = {r.event_id: (r.plate, r.retried) for r in
-            pl.best_readings(pl.read_plates(snaps, factory)).collect()}
-    assert best == {"e1": ("KA01AB1234", True), "e2": (None, False)}
-
-
 def test_registration_order_with_unknown_times(spark):
     rows = [("b2", "2026-03-01T00:00:01"), ("a1", "2026-03-01T00:00:01"), ("zz", None),
             ("ab", None), ("c3", "2026-02-28T23:59:59"), ("a", None)]
@@ -186,3 +162,28 @@ def test_registration_order_with_unknown_times(spark):
     assert got == ["c3", "a1", "b2", "a", "ab", "zz"]
     ids = [r.car_id for r in reg.register_detections(e, cars).orderBy("car_id").collect()]
     assert ids == [8, 9, 10, 11, 12, 13]
+
+
+def test_fines_are_plain_decimals(spark):
+    cases = {12345678.5: "12345678.5", 0.0005: "0.0005", 1000.0: "1000.0", 750.5: "750.5", None: "None"}
+    rows = spark.createDataFrame([(f,) for f in cases], "fine double").select("fine", fine_text("fine").alias("t"))
+    assert {r.fine: r.t for r in rows.collect()} == cases
+
+
+def test_long_and_padded_ids_are_numbers(spark):
+    cases = {" 9223372036854775807 ": 9223372036854775807, "0000000000000000000077777": 77777,
+             "9223372036854775808": None, "1x": None}
+    rows = spark.createDataFrame([(c,) for c in cases], "c string").select("c", parse_int("c").alias("n"))
+    assert {r.c: r.n for r in rows.collect()} == cases
+
+
+def test_notice_without_time_or_with_markup_as_snapshot(spark):
+    # The snapshot is made up to look like injected markup.
+    row = ("e1", "cam", "Wrong Direction", None, None, 3, '"/><script>x</script>', None)
+    html = penalty_notices(spark.createDataFrame([row], SCHEMAS["violation_events"])).first().html
+    assert "nul" not in html and "<script>" not in html and "No snapshot" in html
+
+
+def test_request_report_counts_rejected_rows(spark):
+    report = {r.table: r.rejected for r in registry_jobs.registry_request_apply(spark, data_dir("sf0.01")).collect()}
+    assert (report["cars"], report["violations"]) == (2, 6)
