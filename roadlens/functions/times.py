@@ -13,8 +13,9 @@ def _col(c: Column | str) -> Column:
 
 
 def seconds_to_ts(c: Column | str) -> Column:
-    """Epoch seconds (fractional) to a timestamp, rounded to the microsecond."""
-    return F.timestamp_micros(F.round(_col(c) * F.lit(1_000_000.0)).cast("bigint"))
+    """Epoch seconds (fractional) to a timestamp, rounded to the microsecond; null for
+    values that are not finite."""
+    return F.timestamp_micros(F.round(_col(c) * F.lit(1_000_000.0)).try_cast("bigint"))
 
 
 def epoch_seconds(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions import decode_base64_strict, iso_utc, size_label, utc_date
+from roadlens.functions import decode_base64_strict, iso_utc, normalise_plate, size_label, utc_date
 
 RED_LIGHT_TYPE = "Red Light Crossing"
 WRONG_WAY_TYPE = "Wrong Direction"
@@ -114,6 +114,23 @@ def event_lookup(events: DataFrame, ids: DataFrame) -> DataFrame:
     return events.join(ids.select("_id").distinct(), "_id", "left_semi").select(*EVENT_COLUMNS)
 
 
+def events_of_plate(events: DataFrame, plate: str | None = None) -> DataFrame:
+    """Events whose stored plate is ``plate``, whatever its case, spaces and
+    punctuation, without the snapshot.
+
+    Without ``plate``, the one that most events show is taken (the smallest on a
+    tie). A plate without letters and digits finds nothing.
+    """
+    known = normalise_plate("license_plate")
+    if plate is None:
+        top = (events.groupBy(known.alias("plate")).count().filter("plate != ''")
+               .orderBy(F.desc("count"), "plate").first())
+        plate = top["plate"] if top else ""
+    wanted = normalise_plate(F.lit(plate))
+    return (events.filter((known == wanted) & (wanted != ""))
+            .select(*[c for c in EVENT_COLUMNS if c != "car_snapshot_base64"]))
+
+
 def _copies(events: DataFrame) -> DataFrame:
     return with_detection_key(events).withColumn("_dt", iso_utc("detected_at"))
 
@@ -129,14 +146,14 @@ def replay_duplicates(events: DataFrame) -> DataFrame:
         "copies", "ids")
 
 
-def kept_copies(events: DataFrame) -> DataFrame:
+def kept_copies(events: DataFrame, columns: list[str] = EVENT_COLUMNS) -> DataFrame:
     """One event per detection: the earliest detected_at, then the smallest _id.
 
-    Adds ``detected_ts`` (parsed) and ``event_date``. A partial/final
+    ``columns``, with detected_at among them, are kept. Adds ``detected_ts`` (parsed) and ``event_date``. A partial/final
     aggregate on the detection key, so replays collapse before the shuffle.
     """
     c = _copies(events)
-    row = F.struct(*[F.col(x) for x in EVENT_COLUMNS])
+    row = F.struct(*columns)
     best = (c.groupBy(*DETECTION_KEY).agg(F.min_by(row, keep_rank()).alias("_row"))
             .select("_row.*"))
     dt = iso_utc("detected_at")
@@ -145,8 +162,8 @@ def kept_copies(events: DataFrame) -> DataFrame:
 
 def daily_event_counts(events: DataFrame) -> DataFrame:
     """Events per camera, UTC day and type, each replayed detection once."""
-    return (kept_copies(events)
-            .groupBy("camera_id", "event_date", "violation_type")
+    first = _copies(events).groupBy(*DETECTION_KEY).agg(F.min("_dt").alias("_dt"))
+    return (first.groupBy("camera_id", utc_date("_dt").alias("event_date"), "violation_type")
             .agg(F.count(F.lit(1)).alias("events")))
 
 

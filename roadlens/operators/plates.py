@@ -10,26 +10,30 @@ from roadlens.functions import clean_plate, normalise_plate
 MIN_CONFIDENCE = 0.3
 
 
-def plate_resolution(events: DataFrame, readings: DataFrame,
-                     min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Best cleaned reading per event: most confident, then the earlier seq.
+def best_plates(readings: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """The most confident valid plate per event that has one, then the earlier seq.
 
-    Readings are de-duplicated, filtered and reduced to one candidate per event
-    with a partial/final ``min_by`` before meeting the events.
+    A partial/final ``min_by`` over the distinct readings.
     """
     cand = (readings.dropDuplicates()
             .filter(F.col("confidence") >= F.lit(min_confidence))
             .withColumn("_plate", clean_plate("text"))
             .filter(F.col("_plate").isNotNull()))
-    best = cand.groupBy("event_id").agg(
+    return cand.groupBy("event_id").agg(
         F.min_by("_plate", F.struct(-F.col("confidence"), F.col("seq"))).alias("plate"))
+
+
+def plate_resolution(events: DataFrame, readings: DataFrame,
+                     min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Every event with its best plate reading, null when it has none."""
+    best = best_plates(readings, min_confidence)
     return (events.select(F.col("_id").alias("event_id"))
             .join(best, "event_id", "left").select("event_id", "plate"))
 
 
 def event_plate_enrichment(events: DataFrame, readings: DataFrame) -> DataFrame:
     """Stored plate when present, else the OCR plate, with its source."""
-    ocr = plate_resolution(events, readings).withColumnRenamed("event_id", "_id")
+    ocr = best_plates(readings).withColumnRenamed("event_id", "_id")
     stored = F.col("license_plate")
     has_stored = stored.isNotNull() & (stored != "")
     return (events.select("_id", "license_plate").join(ocr, "_id", "left")

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import (
-    asset_path, file_name, parse_decimal, parse_int, parse_typed_time, trim_lower, utc_date,
+    asset_path, file_name, normalise_plate, parse_decimal, parse_int, parse_typed_time, seconds_to_ts,
+    trim_lower, utc_date,
 )
 from roadlens.operators.sequence import number_rows
 
@@ -166,6 +167,43 @@ def fines_by_camera_group(violations: DataFrame, camera: DataFrame,
                  F.coalesce(F.sum("fine"), F.lit(0.0)).alias("fine_total")))
 
 
+def car_fine_statements(violations: DataFrame, cars: DataFrame, rules: DataFrame,
+                        camera: DataFrame) -> DataFrame:
+    """One statement per registered car of its open violations and their fines.
+
+    ``items`` lists the violations by time, then rule, location and fine, nulls
+    last. Violations are grouped by car before the cars are joined, so a car
+    with very many of them meets its details once.
+    """
+    order = ["time", "rule", "location", "fine"]
+    cam = camera.select(F.col("id").alias("camera"), "location")
+    rule = rules.select(F.col("id").alias("_rule"), F.col("name").alias("rule"), "fine")
+    item = F.struct(*[c for name in order for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
+    bills = (violations.filter(~is_cleared()).select("camera", "car", F.col("rule").alias("_rule"), "time")
+             .join(cam, "camera").join(rule, "_rule").groupBy(F.col("car").alias("id"))
+             .agg(F.count(F.lit(1)).alias("open_count"),
+                  F.coalesce(F.sum("fine"), F.lit(0.0)).alias("fine_total"),
+                  F.sort_array(F.collect_list(item)).alias("_items")))
+    items = F.transform("_items", lambda i: F.struct(
+        *[i[name].alias(name) for name in ("time", "location", "rule", "fine")]))
+    return (cars.select("id", "license_number", "owner").join(bills, "id")
+            .select(F.col("id").alias("car_id"), "license_number", "owner", "open_count", "fine_total",
+                    items.alias("items")))
+
+
+def refresh_car_history(cars: DataFrame, violations: DataFrame) -> DataFrame:
+    """Cars with their number of logged violations and, where none is stored,
+    the camera that first sighted them (smallest on a tie)."""
+    seen = F.when(F.col("time").isNotNull() & F.col("camera").isNotNull(), F.struct("time", "camera"))
+    history = violations.groupBy(F.col("car").alias("id")).agg(
+        F.count(F.lit(1)).alias("_broken"), F.min(seen).alias("_first"))
+    stored = F.when(F.col("first_sighted") != "", F.col("first_sighted"))
+    return (cars.join(history, "id", "left")
+            .withColumn("first_sighted", F.coalesce(stored, F.col("_first.camera")))
+            .withColumn("num_rules_broken", F.coalesce("_broken", F.lit(0)).cast("bigint"))
+            .select(*CAR_COLUMNS))
+
+
 def daily_violation_counts(violations: DataFrame) -> DataFrame:
     """Violations per camera, UTC day and rule; rows without a time left out."""
     return (violations.filter(F.col("time").isNotNull())
@@ -321,9 +359,10 @@ def add_violations(violations: DataFrame, requests: DataFrame) -> tuple[DataFram
         "request_id", "submitted_at", F.col("violation.camera").alias("camera"),
         parse_int("violation.car").alias("car"), parse_int("violation.rule").alias("rule"),
         parse_typed_time("violation.time").alias("time"))
-    existing = (violations.select("car", "rule", "time").dropna().distinct()
+    key = ["car", "rule", "time"]
+    existing = (violations.select(*key).join(r.select(*key), key, "left_semi").distinct()
                 .withColumn("_exists", F.lit(True)))
-    r = (r.join(existing, ["car", "rule", "time"], "left")
+    r = (r.join(existing, key, "left")
          .withColumn("_exists", F.coalesce("_exists", F.lit(False))))
     ok = F.col("car").isNotNull() & F.col("rule").isNotNull() & F.col("time").isNotNull()
     checked = _first_claim(r, ["car", "rule", "time"], ok, "_exists")
@@ -383,7 +422,7 @@ def register_detections(events: DataFrame, cars: DataFrame) -> DataFrame:
     car id (the first id is 2 for an empty registry). The numbering runs per
     minute and adds the counts of earlier minutes, never in a single task.
     """
-    from roadlens.functions import iso_utc, seconds_to_ts
+    from roadlens.functions import iso_utc
     dt = iso_utc("detected_at")
     e = events.select("_id", "camera_id", "violation_type", "timestamp", "license_plate",
                       dt.alias("_dt"))
@@ -408,6 +447,33 @@ def register_detections(events: DataFrame, cars: DataFrame) -> DataFrame:
                     F.lit(False).alias("cleared")))
 
 
+def charge_events(events: DataFrame, cars: DataFrame, violations: DataFrame) -> DataFrame:
+    """What becomes of each event when it is logged against the car it shows.
+
+    ``events`` has one row per detection, with its ``plate`` normalised and null
+    when unknown. ``outcome`` is 'charged', or the first reason why not:
+    'no_plate', 'unknown_car', 'ambiguous' (several cars carry the plate),
+    'no_time' or 'logged' (the log, or an event with a smaller id, has the same
+    car, rule and time).
+    """
+    owners = (cars.select("id", normalise_plate("license_number").alias("plate")).filter("plate != ''")
+              .groupBy("plate").agg(F.count(F.lit(1)).alias("_cars"), F.min("id").alias("_car")))
+    rule = F.when(F.col("violation_type") == "Wrong Direction", F.lit(3)).otherwise(F.lit(1))
+    shown = events.join(owners, "plate", "left").select(
+        "_id", "camera_id", "plate", F.when(F.col("_cars") == 1, F.col("_car")).alias("car_id"),
+        rule.cast("bigint").alias("rule"), seconds_to_ts("timestamp").alias("time"), "_cars")
+    log = violations.select(F.col("car").alias("car_id"), "rule", "time").dropna().distinct()
+    claim = ["car_id", "rule", "time"]
+    # Events that claim nothing are spread by their own id.
+    alone = F.when(F.col("car_id").isNull() | F.col("time").isNull(), F.col("_id"))
+    turn = F.row_number().over(Window.partitionBy(*claim, alone).orderBy("_id"))
+    outcome = (F.when(F.col("plate").isNull(), "no_plate").when(F.col("_cars").isNull(), "unknown_car")
+               .when(F.col("_cars") > 1, "ambiguous").when(F.col("time").isNull(), "no_time")
+               .when(F.col("_logged").isNotNull() | (F.col("_turn") > 1), "logged").otherwise("charged"))
+    return (shown.join(log.withColumn("_logged", F.lit(True)), claim, "left").withColumn("_turn", turn)
+            .select("_id", "camera_id", "plate", "car_id", "rule", "time", outcome.alias("outcome")))
+
+
 def registered_cars(registered: DataFrame) -> DataFrame:
     """The new cars rows of registered detections."""
     blank = F.lit("")

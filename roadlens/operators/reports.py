@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from roadlens.functions import (
-    default_light, epoch_seconds, epoch_text, fine_text, right_align, size_label,
+    decode_base64_strict, default_light, epoch_seconds, epoch_text, fine_text, right_align, size_label,
 )
 from roadlens.operators.detections import in_stop_band
-from roadlens.operators.events import RED_LIGHT_TYPE, tariff_fine, valid_base64
+from roadlens.operators.events import RED_LIGHT_TYPE, tariff_description, tariff_fine, valid_base64
 
 # ----------------------------------------------------------------------------
 # Frame overlays
@@ -121,10 +121,9 @@ def html_escape(c: Column) -> Column:
     return out
 
 
-def penalty_notices(events: DataFrame) -> DataFrame:
-    """A printable HTML notice per event: id, type, camera, plate, times, size,
-    inline snapshot and the tariff fine."""
-    e = events
+def notice_html() -> Column:
+    """A printable HTML notice of an event: id, type, camera, plate, times, size,
+    inline snapshot and the tariff's fine and description. Stored text is escaped."""
     plate = F.when(F.col("license_plate").isNull() | (F.col("license_plate") == ""),
                    F.lit("Could not be detected")).otherwise(F.col("license_plate"))
     fine = tariff_fine(F.col("violation_type"))
@@ -139,7 +138,7 @@ def penalty_notices(events: DataFrame) -> DataFrame:
 
     kind = F.when(F.col("violation_type") == RED_LIGHT_TYPE, F.lit("red-light")) \
         .otherwise(F.lit("wrong-dir"))
-    html = F.concat(
+    return F.concat(
         F.lit("<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Penalty notice "),
         html_escape(F.col("_id")), F.lit("</title></head><body><h1>Penalty notice</h1>"),
         F.concat(F.lit('<table class="'), kind, F.lit('">')),
@@ -150,6 +149,20 @@ def penalty_notices(events: DataFrame) -> DataFrame:
         field("Frame time", F.when(F.col("timestamp").isNotNull(), epoch_text("timestamp"))),
         field("Detected at", F.col("detected_at")),
         field("Snapshot size", size_label("snapshot_size")),
+        field("Offence", tariff_description(F.col("violation_type"))),
         field("Fine (INR)", F.format_number(fine, 2)),
         F.lit("</table>"), img, F.lit("</body></html>"))
-    return e.select(F.col("_id").alias("event_id"), html.alias("html"))
+
+
+def penalty_notices(events: DataFrame) -> DataFrame:
+    """The notice of every event."""
+    return events.select(F.col("_id").alias("event_id"), notice_html().alias("html"))
+
+
+def event_notices(events: DataFrame) -> DataFrame:
+    """Every event's notice, decoded snapshot (null when missing or invalid), fine
+    and description."""
+    kind = F.col("violation_type")
+    return events.select("_id", notice_html().alias("notice"),
+                         decode_base64_strict("car_snapshot_base64").alias("image"),
+                         tariff_fine(kind).alias("fine"), tariff_description(kind).alias("description"))

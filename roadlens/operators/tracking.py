@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.profiles import WRONG_WAY, WRONG_WAY_COLUMNS, of_kind
+from roadlens.operators.profiles import WRONG_WAY, of_kind
 
 TRACKER_SCHEMA = (
     "kind string, camera_id string, frame_no bigint, ts timestamp, blob_no int, "
@@ -50,17 +50,19 @@ def kept_blob() -> "F.Column":
             & (F.col("area") < F.col("max_area")))
 
 
-def tracker_frames(detections: DataFrame, profiles: DataFrame) -> DataFrame:
+def tracker_frames(detections: DataFrame, profiles: DataFrame,
+                   settings: tuple[str, ...] = ("max_age",)) -> DataFrame:
     """One row per distinct (camera, frame) of wrong-way cameras, partitioned by
-    camera and sorted by frame, with the frame's distinct kept blobs."""
-    prof = of_kind(profiles, WRONG_WAY, ["camera_id", "min_area", "max_area", "max_age"])
+    camera and sorted by frame, with the frame's distinct kept blobs and the
+    profile's ``settings``."""
+    prof = of_kind(profiles, WRONG_WAY, ["camera_id", "min_area", "max_area", *settings])
     d = detections.join(prof, "camera_id")
     blob = F.struct("blob_no", "x", "y", "w", "h", "cx", "cy", "ts", "area", "light",
                     "received_at")
     n = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (d.repartition(n, "camera_id")
             .groupBy("camera_id", "frame_no")
-            .agg(F.min("ts").alias("frame_ts"), F.first("max_age").alias("max_age"),
+            .agg(F.min("ts").alias("frame_ts"), *[F.first(s).alias(s) for s in settings],
                  F.sort_array(F.collect_set(F.when(kept_blob(), blob))).alias("blobs"))
             .sortWithinPartitions("camera_id", "frame_no"))
 
@@ -190,17 +192,21 @@ def track_vehicles(tracked: DataFrame) -> DataFrame:
         "camera_id", "frame_no", "ts", "blob_no", "track_id", "cx", "cy")
 
 
+def _with_direction(points: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the ``direction`` of the crossing reported at each point, if any."""
+    lines = of_kind(profiles, WRONG_WAY, ["camera_id", "line_up", "line_down"])
+    y1, y2 = F.col("prev_cy1"), F.col("prev_cy2")
+    direction = (F.when((y1 < F.col("line_up")) & (F.col("line_up") <= y2), F.lit("up"))
+                 .when((y1 > F.col("line_down")) & (F.col("line_down") >= y2), F.lit("down")))
+    return points.join(lines, "camera_id").withColumn("direction", direction)
+
+
 def tripwire_crossings(tracked: DataFrame, profiles: DataFrame) -> DataFrame:
     """Crossings reported one observation late: at point n >= 3, with y1 and
     y2 the positions one and two points back, 'up' when y1 < line_up <= y2,
     else 'down' when y1 > line_down >= y2."""
-    prof = of_kind(profiles, WRONG_WAY, WRONG_WAY_COLUMNS)
-    p = tracked.filter((F.col("kind") == "point") & (F.col("point_no") >= 3)).join(
-        prof.select("camera_id", "line_up", "line_down"), "camera_id")
-    y1, y2 = F.col("prev_cy1"), F.col("prev_cy2")
-    direction = (F.when((y1 < F.col("line_up")) & (F.col("line_up") <= y2), F.lit("up"))
-                 .when((y1 > F.col("line_down")) & (F.col("line_down") >= y2), F.lit("down")))
-    return (p.withColumn("direction", direction).filter(F.col("direction").isNotNull())
+    points = tracked.filter((F.col("kind") == "point") & (F.col("point_no") >= 3))
+    return (_with_direction(points, profiles).filter(F.col("direction").isNotNull())
             .select("camera_id", "track_id", "frame_no", "blob_no", "direction",
                     "ts", "x", "y", "w", "h"))
 
@@ -224,25 +230,34 @@ def wrong_way_violations(crossings: DataFrame, profiles: DataFrame) -> DataFrame
                     "violation_type", "rule_id"))
 
 
-def vehicle_trajectories(tracked: DataFrame, crossings: DataFrame) -> DataFrame:
+def vehicle_trajectories(tracked: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per track: ordered points, first and last frame, count, latest crossing."""
-    pts = tracked.filter(F.col("kind") == "point")
-    g = pts.groupBy("camera_id", "track_id").agg(
-        F.min("frame_no").alias("first_frame"), F.max("frame_no").alias("last_frame"),
-        F.count(F.lit(1)).alias("n_points"),
-        F.sort_array(F.collect_list(F.struct("frame_no", "blob_no", "cx", "cy"))).alias("_p"))
-    last = crossings.groupBy("camera_id", "track_id").agg(
-        F.max_by("direction", F.struct("frame_no", "blob_no")).alias("last_direction"))
+    pts = _with_direction(tracked.filter(F.col("kind") == "point"), profiles)
+    crossed = F.when(F.col("direction").isNotNull(), F.struct("frame_no", "blob_no"))
     points = F.transform("_p", lambda p: F.struct(p["frame_no"].alias("frame_no"),
                                                   p["cx"].alias("cx"), p["cy"].alias("cy")))
-    return (g.join(last, ["camera_id", "track_id"], "left")
+    return (pts.groupBy("camera_id", "track_id").agg(
+        F.min("frame_no").alias("first_frame"), F.max("frame_no").alias("last_frame"),
+        F.count(F.lit(1)).alias("n_points"),
+        F.sort_array(F.collect_list(F.struct("frame_no", "blob_no", "cx", "cy"))).alias("_p"),
+        F.max_by("direction", crossed).alias("last_direction"))
             .select("camera_id", "track_id", "first_frame", "last_frame", "n_points",
                     points.alias("points"), "last_direction"))
 
 
+def track_speed(tracked: DataFrame) -> DataFrame:
+    """Per track: frames and pixels between its first and last point, and pixels
+    per frame (null for a track within one frame or with an unknown end)."""
+    point = F.struct("frame_no", "blob_no", "cx", "cy")
+    ends = (tracked.filter(F.col("kind") == "point").groupBy("camera_id", "track_id")
+            .agg(F.min(point).alias("a"), F.max(point).alias("b")))
+    distance = F.hypot(F.col("dx").cast("double"), F.col("dy").cast("double"))
+    return (ends.select("camera_id", "track_id", F.expr("b.frame_no - a.frame_no").alias("frames"),
+                        F.expr("b.cx - a.cx").alias("dx"), F.expr("b.cy - a.cy").alias("dy"))
+            .withColumn("speed", F.try_divide(distance, F.col("frames"))))
+
+
 def track_lifecycle(tracked: DataFrame) -> DataFrame:
     """Per track: the last matched frame and the frame at which it timed out."""
     return tracked.filter(F.col("kind") == "end").select(
         "camera_id", "track_id", "last_seen_frame", "done_frame")
-
-

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import events as ev
 from roadlens.operators import plates as pl
-from roadlens.operators.reports import penalty_notices
+from roadlens.operators.reports import event_notices, penalty_notices
 from roadlens.plans.common import Tables, output_dir
+from roadlens.sources import SCHEMAS
 
 
 def recent_events(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
@@ -34,6 +35,31 @@ def event_lookup(spark: SparkSession, root: str, ids: DataFrame | list[str]) ->
     return ev.event_lookup(Tables(spark, root).violation_events, ids)
 
 
+def event_lookup_by_plate(spark: SparkSession, root: str, plate: str | None = None) -> DataFrame:
+    """The events of one plate as typed, by default the one most often seen."""
+    return ev.events_of_plate(Tables(spark, root).violation_events, plate)
+
+
+def event_notice_lookup(spark: SparkSession, root: str,
+                        ids: DataFrame | list[str] | None = None) -> DataFrame:
+    """Penalty notice, snapshot and fine of the events with these ids, or of all."""
+    events = Tables(spark, root).violation_events if ids is None else event_lookup(spark, root, ids)
+    return event_notices(events)
+
+
+def load_event_documents(spark: SparkSession, documents: str, out: str | None = None) -> DataFrame:
+    """Load JSON event documents, one per line, into a new event table.
+
+    Fields that a document lacks are null and fields the table lacks are left
+    out. A line that is no such document fails the load, so none is lost.
+    """
+    events = (spark.read.schema(SCHEMAS["violation_events"]).option("mode", "FAILFAST")
+              .option("lineSep", "\n").json(documents))
+    out = out or output_dir(spark, "event_documents")
+    events.write.parquet(f"{out}/violation_events.parquet")
+    return Tables(spark, out).violation_events
+
+
 def replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return ev.replay_duplicates(Tables(spark, root).violation_events)
 

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.functions import normalise_plate
 from roadlens.operators import registry as reg
+from roadlens.operators import plates
+from roadlens.operators.events import EVENT_COLUMNS, kept_copies
 from roadlens.operators.reports import text_tickets
 from roadlens.plans.common import Tables, output_dir
 from roadlens.sources.tables import SCHEMAS
@@ -76,6 +79,19 @@ def fines_by_camera_group(spark: SparkSession, root: str) -> DataFrame:
     return reg.fines_by_camera_group(t.violations, t.camera, t.rules)
 
 
+def car_fine_statement(spark: SparkSession, root: str) -> DataFrame:
+    """What each car's owner owes for its open violations, item by item."""
+    t = Tables(spark, root)
+    return reg.car_fine_statements(t.violations, t.cars, t.rules, t.camera)
+
+
+def refresh_car_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fill in the cars' violation counts and first sightings; write the next cars snapshot."""
+    t = Tables(spark, root)
+    out = out or output_dir(spark, "refresh_car_history")
+    return _write(reg.refresh_car_history(t.cars, t.violations), f"{out}/cars", SCHEMAS["cars"])
+
+
 def daily_violation_counts(spark: SparkSession, root: str) -> DataFrame:
     return reg.daily_violation_counts(Tables(spark, root).violations)
 
@@ -187,6 +203,29 @@ def register_detections(spark: SparkSession, root: str, out: str | None = None)
     return registered
 
 
+def charge_events_to_cars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Log stored events against the registered cars whose plates they show.
+
+    Writes every detection's outcome, split into charged and other events, and
+    the next violations snapshot. A second run on that snapshot charges nothing.
+    """
+    t = Tables(spark, root)
+    out = out or output_dir(spark, "charge_events_to_cars")
+    columns = [c for c in EVENT_COLUMNS if c != "car_snapshot_base64"]
+    shown = plates.event_plate_enrichment(t.violation_events, t.plate_readings).select(
+        "_id", F.nullif(normalise_plate("plate"), F.lit("")).alias("plate"))
+    events = kept_copies(t.violation_events, columns).join(shown, "_id")
+    outcomes = reg.charge_events(events, t.cars, t.violations)
+    (outcomes.withColumn("charged", F.col("outcome") == "charged")
+     .write.mode("overwrite").partitionBy("charged").parquet(f"{out}/outcomes"))
+    stored = spark.read.schema(outcomes.schema.add("charged", "boolean")).parquet(f"{out}/outcomes")
+    new = stored.filter("charged").select(F.col("camera_id").alias("camera"), F.col("car_id").alias("car"),
+                                          "rule", "time", F.lit(False).alias("cleared"))
+    _write(t.violations.select(*reg.VIOLATION_COLUMNS).unionByName(new), f"{out}/violations",
+           SCHEMAS["violations"])
+    return stored.select("_id", "plate", "car_id", "rule", "time", "outcome")
+
+
 def registry_request_apply(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply all form submissions in order and write the next camera, cars,
     rules and violations snapshots; returns rows per table and rejected requests."""

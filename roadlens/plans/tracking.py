@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens.operators import passages
 from roadlens.operators import tracking as trk
 from roadlens.plans.common import Tables
 
@@ -36,7 +37,19 @@ def wrong_way_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_trajectories(spark: SparkSession, root: str) -> DataFrame:
     tracked, prof = _tracked(spark, root)
-    return trk.vehicle_trajectories(tracked, trk.tripwire_crossings(tracked, prof))
+    return trk.vehicle_trajectories(tracked, prof)
+
+
+def track_speed(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each vehicle moves, to tune the tracker's matching reach."""
+    tracked, _ = _tracked(spark, root)
+    return trk.track_speed(tracked)
+
+
+def vehicle_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each vehicle that crosses a tripwire, once."""
+    t = Tables(spark, root)
+    return passages.vehicle_passages(t.detections, t.camera_profiles)
 
 
 def track_lifecycle(spark: SparkSession, root: str) -> DataFrame:
