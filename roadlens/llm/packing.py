@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadlens.llm.tables import written
-from roadlens.llm.word_blocks import block_words, in_blocks
 from roadlens.operators.sequence import number_rows
 
 UNIT = 16
+#: Words whose ids a task remembers; it starts afresh when there are more.
+KNOWN_WORDS = 500_000
 #: Stands between words that are encoded together; words that hold it go alone.
 _BETWEEN = "\x01"
 
@@ -62,43 +63,43 @@ def token_pieces(docs: DataFrame, model: str, end_id: int = 2, window: int = 409
     """Cut every row's token ids, ``end_id`` last, into pieces of at most ``window``.
 
     ``model`` is the JSON of a tokenizer that never joins text across white
-    space, so the ids of a text are those of its words in order; each distinct
-    word is encoded once. Returns ``id_col``, ``start``, ``length``,
-    ``ids_crc32`` (of little-endian unsigned 32-bit ids), ``doc_tokens`` and, if
-    asked for, ``ids``. A null or empty text has the end id alone.
+    space, so the ids of a text are those of its words in order. Texts stay where
+    they are read; each task encodes a word when it first meets it. Returns
+    ``id_col``, ``start``, ``length``, ``ids_crc32`` (of little-endian unsigned
+    32-bit ids), ``doc_tokens`` and, if asked for, ``ids``. A null or empty text
+    has the end id alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    end, size = end_id.to_bytes(4, "little"), 4 * window
 
     def encode(batches):
-        tokenizer = _tokenizer(shared.value)
+        tokenizer, ids_of = _tokenizer(shared.value), {}
         for batch in batches:
-            ids = [i.tobytes() for i in _encode_words(tokenizer, batch["word"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.binary()), batch["blocks"]],
-                                             ["word", "ids", "blocks"])
-
-    def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids_of = dict(zip(right["word"].to_pylist(), right["ids"].to_pylist()))
-        rows, end, size = [], end_id.to_bytes(4, "little"), 4 * window
-        for doc, body in zip(left["id"].to_pylist(), left["body"].to_pylist()):
-            ids = b"".join(map(ids_of.__getitem__, body.split())) + end
-            for start in range(0, len(ids), size):
-                piece = ids[start:start + size]
-                rows.append((doc, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
-                             np.frombuffer(piece, "<u4") if with_ids else None))
-        columns = list(zip(*rows)) if rows else [()] * 6
-        types = [left.schema.field("id").type, *[pa.int64()] * 4, pa.list_(pa.int64())]
-        names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "ids"]
-        keep = 6 if with_ids else 5
-        return pa.table([pa.array(c, t) for c, t in zip(columns[:keep], types)], names=names[:keep])
-
-    rows = in_blocks(docs, id_col, text_col, F.lit(False))
-    coded = (block_words(rows).select("word", "blocks")
-             .mapInArrow(encode, "word binary, ids binary, blocks array<int>")
-             .select("word", "ids", F.explode("blocks").alias("block")))
+            bodies = [body or b"" for body in batch["body"].to_pylist()]
+            new = list(set().union(*map(bytes.split, bodies)) - ids_of.keys())
+            if len(ids_of) + len(new) > KNOWN_WORDS:
+                ids_of, new = {}, list(set().union(*map(bytes.split, bodies)))
+            ids_of.update(zip(new, (ids.tobytes() for ids in _encode_words(tokenizer, new)), strict=True))
+            source, rows = [], []
+            for k, body in enumerate(bodies):
+                ids = b"".join(map(ids_of.__getitem__, body.split())) + end
+                for start in range(0, len(ids), size):
+                    piece = ids[start:start + size]
+                    source.append(k)
+                    rows.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
+                                 np.frombuffer(piece, "<u4") if with_ids else None))
+            columns = list(zip(*rows)) if rows else [()] * 5
+            keep = 5 if with_ids else 4
+            types = [*[pa.int64()] * 4, pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(source, pa.int64())),
+                 *[pa.array(c, t) for c, t in zip(columns[:keep], types)]],
+                [id_col, "start", "length", "ids_crc32", "doc_tokens", "ids"][:keep + 1])
+
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-    return (rows.groupBy("block").cogroup(coded.groupBy("block"))
-            .applyInArrow(assemble, schema + ", ids array<bigint>" * with_ids))
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("body"))
+            .mapInArrow(encode, schema + ", ids array<bigint>" * with_ids))
 
 
 def _patterns(full: int) -> list[tuple[int, ...]]:
