@@ -16,8 +16,6 @@ WRONG_WAY = "wrong_way"
 
 RED_LIGHT_COLUMNS = ["camera_id", "violation_type", "rule_id", "min_area",
                      "x_min", "x_max", "y_min", "y_max", "approach_margin"]
-WRONG_WAY_COLUMNS = ["camera_id", "violation_type", "rule_id", "min_area", "max_area",
-                     "max_age", "line_up", "line_down"]
 
 
 def of_kind(profiles: DataFrame, detector: str, columns: list[str]) -> DataFrame:
