@@ -21,6 +21,7 @@ the frame at which it timed out.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ TRACKER_SCHEMA = (
     "x int, y int, w int, h int, track_id bigint, cx int, cy int, point_no bigint, "
     "prev_cy1 int, prev_cy2 int, last_seen_frame bigint, done_frame bigint")
 
-_ARROW_SCHEMA = pa.schema([
+ARROW_SCHEMA = pa.schema([
     ("kind", pa.string()), ("camera_id", pa.string()), ("frame_no", pa.int64()),
     ("ts", pa.timestamp("us", tz="UTC")), ("blob_no", pa.int32()), ("x", pa.int32()),
     ("y", pa.int32()), ("w", pa.int32()), ("h", pa.int32()), ("track_id", pa.int64()),
@@ -84,7 +85,7 @@ class _Track:
         self.points, self.prev1 = 1, None
 
 
-class _CameraTracker:
+class CameraTracker:
     """Live tracks of one camera; lazy eviction of timed-out tracks."""
 
     def __init__(self, camera_id: str, max_age: int):
@@ -154,6 +155,20 @@ class _CameraTracker:
         else:
             self.pending.append(t)
 
+    def save(self) -> str:
+        """The live tracks as text, for ``restore``; timeouts still to come of evicted ones are left out."""
+        tracks = [[getattr(t, name) for name in _Track.__slots__] for t in self.tracks]
+        return json.dumps({"next_id": self.next_id, "tracks": tracks})
+
+    def restore(self, saved: str) -> None:
+        state = json.loads(saved)
+        self.next_id = state["next_id"]
+        for values in state["tracks"]:
+            track = _Track(0, 0, 0, 0)
+            for name, value in zip(_Track.__slots__, values, strict=True):
+                setattr(track, name, value)
+            self.tracks.append(track)
+
     def close(self, out: list[dict]) -> None:
         out.extend(self._end_row(t) for t in self.tracks)
         out.extend(self._end_row(t) for t in self.pending)
@@ -161,7 +176,7 @@ class _CameraTracker:
 
 
 def _track_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current: _CameraTracker | None = None
+    current: CameraTracker | None = None
     for batch in batches:
         out: list[dict] = []
         for row in batch.to_pylist():
@@ -169,14 +184,14 @@ def _track_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if current is None or current.camera_id != cam:
                 if current is not None:
                     current.close(out)
-                current = _CameraTracker(cam, row["max_age"])
+                current = CameraTracker(cam, row["max_age"])
             current.frame(row["frame_no"], row["blobs"] or [], out)
         if out:
-            yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+            yield pa.RecordBatch.from_pylist(out, schema=ARROW_SCHEMA)
     if current is not None:
         out = []
         current.close(out)
-        yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+        yield pa.RecordBatch.from_pylist(out, schema=ARROW_SCHEMA)
 
 
 def run_tracker(detections: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -192,7 +207,7 @@ def track_vehicles(tracked: DataFrame) -> DataFrame:
         "camera_id", "frame_no", "ts", "blob_no", "track_id", "cx", "cy")
 
 
-def _with_direction(points: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_direction(points: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the ``direction`` of the crossing reported at each point, if any."""
     lines = of_kind(profiles, WRONG_WAY, ["camera_id", "line_up", "line_down"])
     y1, y2 = F.col("prev_cy1"), F.col("prev_cy2")
@@ -206,7 +221,7 @@ def tripwire_crossings(tracked: DataFrame, profiles: DataFrame) -> DataFrame:
     y2 the positions one and two points back, 'up' when y1 < line_up <= y2,
     else 'down' when y1 > line_down >= y2."""
     points = tracked.filter((F.col("kind") == "point") & (F.col("point_no") >= 3))
-    return (_with_direction(points, profiles).filter(F.col("direction").isNotNull())
+    return (with_direction(points, profiles).filter(F.col("direction").isNotNull())
             .select("camera_id", "track_id", "frame_no", "blob_no", "direction",
                     "ts", "x", "y", "w", "h"))
 
@@ -232,7 +247,7 @@ def wrong_way_violations(crossings: DataFrame, profiles: DataFrame) -> DataFrame
 
 def vehicle_trajectories(tracked: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per track: ordered points, first and last frame, count, latest crossing."""
-    pts = _with_direction(tracked.filter(F.col("kind") == "point"), profiles)
+    pts = with_direction(tracked.filter(F.col("kind") == "point"), profiles)
     crossed = F.when(F.col("direction").isNotNull(), F.struct("frame_no", "blob_no"))
     points = F.transform("_p", lambda p: F.struct(p["frame_no"].alias("frame_no"),
                                                   p["cx"].alias("cx"), p["cy"].alias("cy")))

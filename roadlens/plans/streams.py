@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans.common import output_dir
+from roadlens.plans.common import Tables, output_dir
 from roadlens.sources import SCHEMAS, table_path
+from roadlens.streaming import detection
 from roadlens.streaming import events as se
 from roadlens.streaming.common import file_stream
 
@@ -27,3 +28,14 @@ def live_dashboard_stream(spark: SparkSession, root: str, run: str | None = None
     for q in se.start_live_dashboard(events, f"{run}/out", f"{run}/checkpoint"):
         q.awaitTermination()
     return se.latest(spark, f"{run}/out/counters")
+
+
+def live_feed_detection(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Find red-light running and wrong-way driving while the detection feed streams
+    in; return the violations after the last batch."""
+    run = run or output_dir(spark, "live_detection")
+    profiles = Tables(spark, root).camera_profiles
+    feed = file_stream(spark, table_path(root, "detections"), SCHEMAS["detections"])
+    for q in detection.start_live_detection(feed, profiles, f"{run}/store", f"{run}/checkpoint"):
+        q.awaitTermination()
+    return detection.violations(spark, profiles, f"{run}/store")
