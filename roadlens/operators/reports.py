@@ -78,7 +78,9 @@ def append_new_events(events: DataFrame, store: str) -> None:
     try:
         existing = spark.read.parquet(store).select("event_id")
         fresh = events.join(existing, "event_id", "left_anti")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         fresh = events
     fresh.write.mode("append").parquet(store)
 

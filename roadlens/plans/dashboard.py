@@ -85,15 +85,18 @@ def snapshot_export(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def write_image_files(snaps: DataFrame, folder: str, suffix: str = ".pgm") -> None:
-    """Write ``image`` bytes of each row to ``folder/<event_id><suffix>``."""
+    """Write ``image`` bytes of each row to ``folder/<event_id><suffix>``.
+
+    ``folder`` is an absolute path that all executors share, or the URI of a
+    store that Arrow can write to; any other raises an error.
+    """
     def write_partition(rows):
-        import os
-        from urllib.parse import urlparse
-        base = urlparse(folder).path if folder.startswith("file:") else folder
-        os.makedirs(base, exist_ok=True)
+        from pyarrow.fs import FileSystem
+        files, base = FileSystem.from_uri(folder)
+        files.create_dir(base, recursive=True)
         for r in rows:
-            with open(os.path.join(base, f"{r.event_id}{suffix}"), "wb") as fh:
-                fh.write(bytes(r.image))
+            with files.open_output_stream(f"{base}/{r.event_id}{suffix}") as file:
+                file.write(bytes(r.image))
     snaps.select("event_id", "image").foreachPartition(write_partition)
 
 

@@ -182,7 +182,7 @@ def text_ticket_export(spark: SparkSession, root: str, out: str | None = None) -
     out = out or output_dir(spark, "text_tickets")
     # Each ticket ends in a newline; the text writer adds it back between records.
     body = F.expr("substring(ticket, 1, length(ticket) - 1)").alias("ticket")
-    tickets.select("car_id", body).write.mode("overwrite").partitionBy("car_id") \
+    tickets.select("car_id", body).hint("rebalance", "car_id").write.mode("overwrite").partitionBy("car_id") \
         .text(f"{out}/tickets")
     return tickets
 

@@ -25,12 +25,13 @@ from roadlens.operators import tracking as trk
 from roadlens.operators.detections import red_light_violations
 from roadlens.operators.profiles import WRONG_WAY, of_kind
 from roadlens.sources import SCHEMAS
-from roadlens.streaming.common import overwrite_batch
+from roadlens.streaming.common import overwrite_batch, read_rows
 
 VIOLATION_SCHEMA = ("camera_id string, frame_no bigint, ts timestamp, blob_no int, x int, y int, "
                     "w int, h int, violation_type string, rule_id bigint")
 VIOLATION_COLUMNS = [field.split()[0] for field in VIOLATION_SCHEMA.split(", ")]
 TRACKED_SCHEMA = trk.TRACKER_SCHEMA + ", saved string"
+RERUN_SCHEMA = "camera_id string, since bigint, saved string, batch_id bigint"
 # Tracks are saved once for every day with frames, and at the end of a run.
 DAY = 25 * 86_400
 BEFORE_ALL = -(1 << 62)
@@ -63,18 +64,10 @@ def _continue_tracks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist([state()], schema=schema)
 
 
-def _read(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
-    """A table of the store, empty before its first rows."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/{name}")
-    if not folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{store}/{name}")
-
-
 def _tracked(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
     """Crossings and saved tracks that no later run has replaced."""
-    rows = _read(spark, store, "tracked", TRACKED_SCHEMA + ", batch_id bigint")
-    reruns = _read(spark, store, "reruns", "camera_id string, since bigint, saved string, batch_id bigint")
+    rows = read_rows(spark, f"{store}/tracked", TRACKED_SCHEMA + ", batch_id bigint")
+    reruns = read_rows(spark, f"{store}/reruns", RERUN_SCHEMA)
     if before is not None:
         rows, reruns = rows.filter(F.col("batch_id") < before), reruns.filter(F.col("batch_id") < before)
     later = Window.partitionBy("camera_id").orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
@@ -89,7 +82,7 @@ def _wrong_way_batch(profiles: DataFrame, store: str):
         overwrite_batch(batch.join(of_kind(profiles, WRONG_WAY, ["camera_id"]), "camera_id")
                         .select("*", F.floor(F.col("frame_no") / DAY).alias("day"), number),
                         f"{store}/feed", ["day", "batch_id"])
-        feed = _read(spark, store, "feed", SCHEMAS["detections"] + ", day bigint, batch_id bigint")
+        feed = read_rows(spark, f"{store}/feed", SCHEMAS["detections"] + ", day bigint, batch_id bigint")
         new = (feed.filter(F.col("batch_id") == batch_id).groupBy("camera_id")
                .agg(F.min("frame_no").alias("first")))
         states = (_tracked(spark, store, batch_id).filter("kind = 'state'")
@@ -100,8 +93,7 @@ def _wrong_way_batch(profiles: DataFrame, store: str):
                           "state.saved", number))
         overwrite_batch(starts, f"{store}/reruns", ["batch_id"])
 
-        starts = _read(spark, store, "reruns", "camera_id string, since bigint, saved string, batch_id bigint"
-                       ).filter(F.col("batch_id") == batch_id).drop("batch_id")
+        starts = read_rows(spark, f"{store}/reruns", RERUN_SCHEMA).filter(F.col("batch_id") == batch_id).drop("batch_id")
         earliest = starts.agg(F.min("since")).first()[0]
         if earliest is None:
             return
@@ -140,4 +132,4 @@ def violations(spark: SparkSession, profiles: DataFrame, store: str) -> DataFram
     """All violations found so far."""
     types = of_kind(profiles, WRONG_WAY, ["camera_id", "violation_type", "rule_id"])
     wrong_way = _tracked(spark, store).filter("kind = 'point'").join(types, "camera_id")
-    return _read(spark, store, "red_light", VIOLATION_SCHEMA).union(wrong_way.select(*VIOLATION_COLUMNS))
+    return read_rows(spark, f"{store}/red_light", VIOLATION_SCHEMA).union(wrong_way.select(*VIOLATION_COLUMNS))

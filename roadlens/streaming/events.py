@@ -10,10 +10,15 @@ from roadlens.functions import iso_utc, utc_date
 from roadlens.operators.events import (
     EVENT_COLUMNS, RED_LIGHT_TYPE, WRONG_WAY_TYPE, keep_rank, snapshot_digest,
 )
-from roadlens.streaming.common import overwrite_batch, read_or_none
+from roadlens.streaming.common import overwrite_batch, read_rows
 
 STORE_COLUMNS = ["_id", "camera_id", "violation_type", "timestamp", "detected_at", "event_date",
                  "snapshot_size", "car_snapshot_base64", "license_plate"]
+STORE_SCHEMA = ("_id string, camera_id string, violation_type string, timestamp double, "
+                "detected_at timestamp, event_date date, snapshot_size bigint, "
+                "car_snapshot_base64 string, license_plate string, detection_key string, batch_id bigint")
+NEWEST_SCHEMA = ("_id string, camera_id string, violation_type string, timestamp double, "
+                 "detected_at timestamp, snapshot_size bigint, license_plate string, batch_id bigint")
 
 
 def detection_key() -> Column:
@@ -35,41 +40,27 @@ def _store_row(best: DataFrame, batch_id: int) -> DataFrame:
         "license_plate", F.col("_key").alias("detection_key"), F.lit(batch_id).alias("batch_id"))
 
 
-def read_event_store(spark: SparkSession, store: str) -> DataFrame | None:
+def read_event_store(spark: SparkSession, store: str) -> DataFrame:
     """The store's live rows: one per detection, superseded copies left out."""
-    rows = read_or_none(spark, f"{store}/events")
-    if rows is None:
-        return None
-    dead = read_or_none(spark, f"{store}/superseded")
-    if dead is not None:
-        rows = rows.join(dead.select("_id"), "_id", "left_anti")
-    return rows
+    dead = read_rows(spark, f"{store}/superseded", "_id string, batch_id bigint")
+    return read_rows(spark, f"{store}/events", STORE_SCHEMA).join(dead.select("_id"), "_id", "left_anti")
 
 
 def _sink_batch(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         fresh = _store_row(_best_per_detection(batch), batch_id)
-        live = read_event_store(spark, store)
-        if live is None:
-            winners = fresh
-            losers = None
-        else:
-            live = live.filter(F.col("batch_id") != batch_id).select(
-                "_id", "detection_key", F.col("detected_at").alias("_odt"))
-            both = fresh.join(live.withColumnRenamed("_id", "_oid"), "detection_key", "left")
-            # The fresh copy wins when the stored one is later, or equal and larger in _id.
-            fresh_rank = F.struct(F.col("detected_at").isNull(), F.col("detected_at"), F.col("_id"))
-            old_rank = F.struct(F.col("_odt").isNull(), F.col("_odt"), F.col("_oid"))
-            beats = F.col("_oid").isNull() | (fresh_rank < old_rank)
-            both = both.withColumn("_wins", beats).cache()
-            winners = both.filter("_wins").select(*fresh.columns)
-            losers = both.filter(F.col("_wins") & F.col("_oid").isNotNull()).select(
-                F.col("_oid").alias("_id"), F.lit(batch_id).alias("batch_id"))
-        overwrite_batch(winners, f"{store}/events", ["event_date", "batch_id"])
-        if losers is not None:
-            overwrite_batch(losers, f"{store}/superseded", ["batch_id"])
-            both.unpersist()
+        live = (read_event_store(batch.sparkSession, store).filter(F.col("batch_id") != batch_id)
+                .select(F.col("_id").alias("_oid"), "detection_key", F.col("detected_at").alias("_odt")))
+        # The fresh copy wins when the stored one is later, or equal and larger in _id.
+        fresh_rank = F.struct(F.col("detected_at").isNull(), F.col("detected_at"), F.col("_id"))
+        old_rank = F.struct(F.col("_odt").isNull(), F.col("_odt"), F.col("_oid"))
+        winners = (fresh.join(live, "detection_key", "left")
+                   .filter(F.col("_oid").isNull() | (fresh_rank < old_rank)).cache())
+        losers = winners.filter(F.col("_oid").isNotNull()).select(
+            F.col("_oid").alias("_id"), F.lit(batch_id).alias("batch_id"))
+        overwrite_batch(winners.select(*fresh.columns), f"{store}/events", ["event_date", "batch_id"])
+        overwrite_batch(losers, f"{store}/superseded", ["batch_id"])
+        winners.unpersist()
     return write
 
 
@@ -114,11 +105,9 @@ def _newest_batch(out: str, limit: int):
         cols = ["_id", "camera_id", "violation_type", "timestamp", "detected_at",
                 "snapshot_size", "license_plate"]
         fresh = batch.select(*cols[:4], iso_utc("detected_at").alias("detected_at"), *cols[5:])
-        prev = read_or_none(spark, f"{out}/newest")
-        if prev is not None:
-            earlier = prev.filter(F.col("batch_id") < batch_id)
-            last = earlier.agg(F.max("batch_id").alias("batch_id"))
-            fresh = fresh.unionByName(earlier.join(last, "batch_id").select(*cols))
+        earlier = read_rows(spark, f"{out}/newest", NEWEST_SCHEMA).filter(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max("batch_id").alias("batch_id"))
+        fresh = fresh.unionByName(earlier.join(last, "batch_id").select(*cols))
         order = [F.col("detected_at").desc_nulls_last(), F.col("_id").asc()]
         top = fresh.dropDuplicates(["_id"]).orderBy(*order).limit(limit)
         top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order))) \

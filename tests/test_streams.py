@@ -8,6 +8,7 @@ import pytest
 
 from roadlens.operators import events as ev
 from roadlens.plans import streams
+from roadlens.plans.dashboard import write_image_files
 from roadlens.sources import read_table
 from roadlens.streaming import events as se
 from roadlens.streaming.common import file_stream
@@ -69,3 +70,21 @@ def test_live_dashboard_equals_counters(spark):
     newest = se.latest(spark, f"{run}/out/newest").orderBy("rank").collect()
     batch = ev.recent_events(read_table(spark, folder, "violation_events")).collect()
     assert [r._id for r in newest] == [r._id for r in batch]
+
+
+def test_sink_of_an_empty_stream_is_empty(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "violation_events.parquet"))
+    pq.write_table(table.slice(0, 0), os.path.join(folder, "violation_events.parquet"))
+    assert streams.event_store_sink(spark, folder).count() == 0
+
+
+def test_image_files_by_path_and_uri(spark):
+    rows = spark.createDataFrame([("a", bytearray(b"P5 1")), ("b", bytearray(b"P5 2"))], "event_id string, image binary")
+    folder = tempfile.mkdtemp(prefix="run-")
+    for k, target in enumerate([f"{folder}/0", f"file:{folder}/1", f"file://{folder}/2"]):
+        write_image_files(rows, target)
+        with open(f"{folder}/{k}/b.pgm", "rb") as file:
+            assert file.read() == b"P5 2"
+    with pytest.raises(Exception, match="nowhere"):
+        write_image_files(rows, "nowhere://bucket/images")
