@@ -5,6 +5,27 @@ from __future__ import annotations
 import numpy as np
 
 _FAR = 1 << 29
+_BINS = 512
+
+
+def word_pairs(text: bytes) -> np.ndarray:
+    """How many pairs of neighbouring words fall into each of 512 hashed bins, 255 at most."""
+    words = text.split()
+    hashes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    mixed = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return np.minimum(np.bincount((mixed >> np.uint64(55)).astype(np.int64), minlength=_BINS), 255).astype(np.int16)
+
+
+def may_be_similar(pairs: np.ndarray, length: int, others: np.ndarray, lengths: np.ndarray,
+                   least: float = 0.8) -> np.ndarray:
+    """Which ``others`` can be ``similar`` to a text, by their ``word_pairs`` and lengths in words.
+
+    One edited word changes at most four counts by one, so no similar text is ruled out.
+    """
+    allowed = ((1 - least) * np.maximum(length, lengths) + 1e-9).astype(np.int64)
+    found = np.abs(lengths - length) <= allowed
+    found[found] = np.abs(others[found] - pairs).sum(1) <= 4 * allowed[found]
+    return found
 
 
 def _banded(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np.ndarray:
@@ -15,13 +36,13 @@ def _banded(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np.ndarray
     """
     rows = max(len(a) for a, _ in pairs)
     width = 2 * band + 1
-    first = np.full((len(pairs), rows), -2, np.int64)
-    second = np.full((len(pairs), max(rows, *(len(b) for _, b in pairs)) + width), -1, np.int64)
+    first = np.full((len(pairs), rows), -2, np.int32)
+    second = np.full((len(pairs), max(rows, *(len(b) for _, b in pairs)) + width), -1, np.int32)
     for k, (a, b) in enumerate(pairs):
         first[k, :len(a)] = a
         second[k, band:band + len(b)] = b
-    ramp = np.arange(width)
-    cost = np.tile(np.where(ramp >= band, ramp - band, _FAR), (len(pairs), 1))
+    ramp = np.arange(width, dtype=np.int32)
+    cost = np.tile(np.where(ramp >= band, ramp - band, np.int32(_FAR)), (len(pairs), 1))
     ends = np.array([len(a) for a, _ in pairs])
     at = np.array([len(b) - len(a) + band for a, b in pairs])
     result = np.full(len(pairs), _FAR)
@@ -70,8 +91,10 @@ def similar(pairs: list[tuple[bytes, bytes]], least: float = 0.8) -> list[bool]:
                 for (k, x, y, allowed), distance in zip(group, distances):
                     if distance <= allowed:
                         result[k] = True
-                    elif band < allowed:
+                    # Straying further costs more edits than allowed, since the way back must be paid too.
+                    elif 2 * band < allowed + abs(len(x) - len(y)):
                         unsure.append((k, x, y, allowed))
                 group = []
-        waiting, band = unsure, band * 4
+        most = max(((allowed + abs(len(x) - len(y)) + 1) // 2 for _, x, y, allowed in unsure), default=0)
+        waiting, band = unsure, min(band * 4, most)
     return result

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.llm.alignment import similar
+from roadlens.llm.alignment import may_be_similar, similar, word_pairs
 from roadlens.llm.components import stars
 from roadlens.llm.tables import written
 from roadlens.llm.text import windows
@@ -72,32 +72,69 @@ def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(similar(list(zip(left.to_pylist(), right.to_pylist()))), pa.bool_())
 
 
-def _links(waiting: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between texts that share a sketch and align, as ``node`` and ``root``.
+def _met(table: pa.Table) -> pa.Table:
+    """Links between the classes of one block, after comparing all texts that are not yet linked.
 
-    In every bucket (``key``) all texts are compared with the smallest id. Those
-    unlike it, which share a passage rather than a text, are dealt again into
-    buckets of two shared sketches, then three, until every text has met one like
-    it or shares no more sketches with others. No bucket is listed in pairs.
+    A block holds one part of a bucket, or two parts whose texts are compared across.
+    Two texts that share several buckets (``keys``) are compared in the one with the smallest key.
     """
-    links = None
-    while True:
-        leaders = (waiting.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-                   .filter("n > 1").drop("n"))
-        buckets = written(waiting.join(leaders, "key").filter("id != leader"), JOB)
-        if buckets.isEmpty():
-            return links
-        pairs = buckets.select("id", "leader").distinct()
-        checked = written(
-            pairs.join(texts, "id").withColumnRenamed("body", "own")
-            .join(texts.withColumnRenamed("id", "leader"), "leader")
-            .select("id", "leader", _alike("own", "body").alias("alike")), JOB)
-        found = checked.filter("alike").select(F.col("id").alias("node"), F.col("leader").alias("root"))
-        links = found if links is None else links.union(found)
-        unlike = checked.filter("not alike").select("id", "leader")
-        waiting = written(
-            buckets.join(unlike, ["id", "leader"]).join(sketches.withColumnRenamed("place", "next"), "id").filter("next > place")
-            .select("id", F.xxhash64("key", "next", "sketch").alias("key"), F.col("next").alias("place")), JOB)
+    ids, bodies = table["id"], table["body"].to_pylist()
+    _, classes = np.unique(np.array(table["root"].to_pylist()), return_inverse=True)
+    slots = table["slot"].to_numpy()
+    across = slots.min() != slots.max()
+    lengths = np.array([len(b.split()) for b in bodies])
+    pairs = np.stack([word_pairs(b) for b in bodies])
+    key, keys = table["key"][0].as_py(), [set(k) for k in table["keys"].to_pylist()]
+    untried = np.zeros((len(bodies), len(bodies)), bool)
+    for k in range(len(bodies) - 1):
+        others = k + 1 + np.flatnonzero((classes[k + 1:] != classes[k]) & (not across or slots[k + 1:] != slots[k]))
+        others = others[may_be_similar(pairs[k], lengths[k], pairs[others], lengths[others])]
+        untried[k, [o for o in others if min(keys[k] & keys[o]) == key]] = True
+    nodes, roots, tries = [], [], 1
+    # A few pairs of every text at a time: once two classes are linked, their other pairs need no alignment.
+    while len((found := np.argwhere(untried & (classes[:, None] != classes)))):
+        found = found[np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0]) < tries]
+        untried[found[:, 0], found[:, 1]] = False
+        for (k, other), alike in zip(found, similar([(bodies[k], bodies[o]) for k, o in found])):
+            if alike and classes[other] != classes[k]:
+                nodes.append(other)
+                roots.append(k)
+                classes[classes == classes[other]] = classes[k]
+        tries *= 2
+    return pa.table({"node": ids.take(pa.array(nodes, pa.int64())), "root": ids.take(pa.array(roots, pa.int64()))})
+
+
+def _links(waiting: DataFrame, texts: DataFrame, part: int = 256) -> DataFrame | None:
+    """Links that join all texts that share a sketch and align, as ``node`` and ``root``.
+
+    In every bucket (``key``) all texts are first compared with the smallest id,
+    which makes one class of a crowd of copies. Where a bucket still holds several
+    classes, every text meets all texts of the other classes, linked or not. Such
+    buckets are cut into parts of about ``part`` texts, and each two parts are a
+    block of their own.
+    """
+    leaders = (waiting.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+               .filter("n > 1").drop("n"))
+    buckets = written(waiting.join(leaders, "key").filter("id != leader"), JOB)
+    if buckets.isEmpty():
+        return None
+    links = written(
+        buckets.select("id", "leader").distinct().join(texts, "id").withColumnRenamed("body", "own")
+        .join(texts.withColumnRenamed("id", "leader"), "leader")
+        .filter(_alike("own", "body")).select(F.col("id").alias("node"), F.col("leader").alias("root")), JOB)
+    roots = stars(links, JOB).withColumnRenamed("node", "id")
+    members = written(buckets.select("key", "id").join(roots, "id", "left")
+                      .select("key", "id", F.coalesce("root", "id").alias("root")), JOB)
+    mixed = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
+             .filter("a != b").select("key", F.ceil(F.col("n") / part).cast("int").alias("parts")))
+    blocks = (members.join(mixed, "key").withColumn("slot", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("key", F.least("slot", "with").alias("low"), F.greatest("slot", "with").alias("high"),
+                      "slot", "id", "root"))
+    kind = texts.schema["id"].dataType.simpleString()
+    keys = members.groupBy("id").agg(F.collect_list("key").alias("keys"))
+    return links.union(written(blocks.join(keys, "id").join(texts, "id").groupBy("key", "low", "high")
+                               .applyInArrow(_met, f"node {kind}, root {kind}"), JOB))
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -113,13 +150,13 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     table = written(sketch_table(docs, id_col, text_col, sketches, sampled), JOB)
     distinct = written(table.groupBy("digest").agg(F.min(F.struct("id", "sketches")).alias("_first"))
                        .select("digest", "_first.*"), JOB)
-    parts = distinct.select("id", F.posexplode("sketches").alias("place", "sketch"))
-    keys = parts.select("id", "place", F.xxhash64("place", "sketch").alias("key"))
+    keys = (distinct.select("id", F.posexplode("sketches").alias("place", "sketch"))
+            .select("id", F.xxhash64("place", "sketch").alias("key")))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     waiting = written(keys.join(shared, "key"), JOB)
     texts = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("body"))
                     .join(waiting.select("id").distinct(), "id"), JOB)
-    links = _links(waiting, parts, texts)
+    links = _links(waiting, texts)
     classes = distinct.select("digest", F.col("id").alias("class_id"))
     if links is not None:
         roots = stars(links, JOB).withColumnRenamed("node", "class_id")

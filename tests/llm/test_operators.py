@@ -125,6 +125,28 @@ def test_texts_that_share_a_passage_stay_apart_and_a_crowd_of_copies_is_one(spar
     assert {found[k] for k in range(40, 100)} == {40}
 
 
+def test_copies_meet_their_original_whatever_its_id(spark):
+    """Copies that each lack another passage are like the original, but often not like each other."""
+    texts_ = []
+    for family in range(40):
+        r = random.Random(family)
+        original = [f"{w}{r.randint(0, 9)}" for w in prose(400, 7000 + family).split()]
+        starts = [r.randint(0, 352) for _ in range(10)]
+        texts_ += [" ".join(original[:s] + original[s + 48:]) for s in starts] + [" ".join(original)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(frame(spark, texts_)).collect()}
+    assert found == {k: k // 11 * 11 for k in range(len(texts_))}
+
+
+def test_blocks_of_a_bucket_compare_all_texts(spark):
+    """Texts unlike the smallest id are linked within and across the parts of their bucket."""
+    families = [[" ".join(prose(100, 8000 + f).split()[k:]) for k in range(6)] for f in range(5)]
+    bodies = [prose(100, 8100)] + [family[k] for k in range(6) for family in families]
+    table = spark.createDataFrame([(i, b.encode()) for i, b in enumerate(bodies)], "id long, body binary")
+    links = near_duplicates._links(table.select("id", F.lit(1).alias("key")), table, part=7)
+    roots = {r.node: r.root for r in components.stars(links).collect()}
+    assert roots == {i: (i - 1) % 5 + 1 for i in range(6, 31)}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -145,6 +167,8 @@ def test_alignment_equals_edit_distance():
     for (a, b), alike in zip(pairs, alignment.similar(pairs)):
         x, y = a.split(), b.split()
         assert alike == (edit_distance(x, y) <= 0.2 * max(len(x), len(y)) + 1e-9)
+        assert not alike or alignment.may_be_similar(alignment.word_pairs(a), len(x), alignment.word_pairs(b)[None],
+                                                     np.array([len(y)]))[0]
 
 
 def test_components(spark):
