@@ -2,12 +2,13 @@
 
 Each stage takes the session, the documents its predecessor kept and the folder
 of tables, and returns documents with the same columns; the last one returns the
-packed pieces.
+packed pieces. Ids may be null or repeated: stages that join tell rows apart by a
+key of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import jobs, mixing, near_duplicates, site_quality, toxicity
@@ -19,6 +20,11 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def _keyed(docs: DataFrame, stage: str) -> DataFrame:
+    """``docs`` with a unique ``_row``, written so that every read finds the same keys."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), stage)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose chance of being toxic is under 0.3."""
     score = toxicity.scorer(jobs.train_toxicity(docs, _labels(spark, folder)), docs)
@@ -27,17 +33,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that their text, source and language together call good."""
-    verdicts = site_quality.score_quality(docs, _labels(spark, folder))
-    return docs.join(verdicts.filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _keyed(docs, "site_quality")
+    verdicts = site_quality.score_quality(rows, _labels(spark, folder), carried=["_row"])
+    return rows.join(verdicts.filter("kept").select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near-duplicates, the one with the smallest id."""
-    classes = near_duplicates.duplicate_classes(docs)
-    first = classes.filter("doc_id = class_id").select("doc_id")
-    again = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(first, "doc_id", "left_semi")
-            .withColumn("_copy", F.row_number().over(again)).filter("_copy = 1").select(docs.columns))
+    rows = _keyed(docs, "near_duplicates")
+    classes = near_duplicates.duplicate_classes(rows, id_col="_row")
+    first = (classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("_first"))
+             .select("_first._row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +53,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document that the budget cuts is taken whole if most of it is.
     """
-    taken = mixing.mix(docs).select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("_times"))
-    return (docs.join(taken.filter("_times > 0"), "doc_id")
+    rows = _keyed(docs, "mixing")
+    taken = mixing.mix(rows, carried=["_row"]).select("_row", F.round(F.try_divide("taken", "size")).cast("int").alias("_times"))
+    return (rows.join(taken.filter("_times > 0"), "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns))
 
 

@@ -55,26 +55,27 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
         most: float = 2.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source", block_bits: int = 10) -> DataFrame:
+        source_col: str = "source", block_bits: int = 10,
+        carried: Sequence[str] = ()) -> DataFrame:
     """How many words of every row the mix takes.
 
     Returns ``id_col``, ``source``, ``size`` (its words; null text: 0),
-    ``source_size``, ``target`` and ``taken``. ``taken`` counts repeats; in each
+    ``source_size``, ``target``, ``taken`` and the ``carried`` columns. ``taken`` counts repeats; in each
     source one document at most is cut, so that the source's sum is its target
     rounded to a word. The same rows and ``seed`` give the same mix. Null
     sources form one source, empty documents take 0, and an empty table gives
     an empty result. The top ``block_bits`` of a key are its block, so a task sorts
     a 1024th of a source by default.
     """
-    sizes = written(docs.select(F.col(id_col), F.col(source_col).alias("source"),
+    sizes = written(docs.select(F.col(id_col), *carried, F.col(source_col).alias("source"),
                                 word_count(F.col(text_col)).alias("size"))
                     .withColumn("_key", F.xxhash64(F.col(id_col), F.lit(seed)))
                     .withColumn("_block", F.shiftrightunsigned("_key", 64 - block_bits)),
                     "mixing")
-    return _take(sizes, source_targets(sizes, weights, share, most), id_col)
+    return _take(sizes, source_targets(sizes, weights, share, most), id_col, carried)
 
 
-def _take(sizes: DataFrame, targets: DataFrame, id_col: str) -> DataFrame:
+def _take(sizes: DataFrame, targets: DataFrame, id_col: str, carried: Sequence[str] = ()) -> DataFrame:
     earlier = Window.partitionBy("source").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     inside = Window.partitionBy("source", "_block").orderBy("_key", id_col, "size").rowsBetween(
@@ -93,4 +94,4 @@ def _take(sizes: DataFrame, targets: DataFrame, id_col: str) -> DataFrame:
     passes = F.coalesce(F.try_divide(budget, "source_size").cast("bigint"), zero)
     left = budget - passes * F.col("source_size") - F.col("_start") - F.col("_inside")
     taken = passes * F.col("size") + F.greatest(zero, F.least(F.col("size"), left))
-    return joined.select(id_col, "source", "size", "source_size", "target", taken.alias("taken"))
+    return joined.select(id_col, "source", "size", "source_size", "target", taken.alias("taken"), *carried)

@@ -9,6 +9,8 @@ so sparse sites stay near the global mean.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +65,8 @@ def _log_odds(chance: Column) -> Column:
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   site_col: str = "source", path_col: str = "lang", least: float = 0.5,
-                  sample: int = 50_000) -> DataFrame:
-    """``id_col``, ``evidence``, ``site_prior``, ``path_prior``, ``score`` and ``kept`` per row.
+                  sample: int = 50_000, carried: Sequence[str] = ()) -> DataFrame:
+    """``id_col``, ``evidence``, ``site_prior``, ``path_prior``, ``score``, ``kept`` and the ``carried`` columns per row.
 
     ``labels`` has ``id_col`` and ``quality`` (0, 1; others are left out); up to
     ``sample`` labelled rows, the first by a hash of the id, fit the evidence. All rows count in the
@@ -73,17 +75,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     Null and empty texts have the evidence of a text of no words. Without labels every row scores 0.5.
     """
     table = written(
-        docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.col(path_col).alias("path"),
+        docs.select(F.col(id_col).alias("id"), *carried, F.col(site_col).alias("site"), F.col(path_col).alias("path"),
                     measures(F.col(text_col).cast("binary")).alias("_m"))
-        .select("id", "site", "path", "_m.*")
-        .select("id", "site", "path", *[F.expr(e).cast("double").alias(k) for k, e in EVIDENCE.items()]),
+        .select("id", *carried, "site", "path", "_m.*")
+        .select("id", *carried, "site", "path", *[F.expr(e).cast("double").alias(k) for k, e in EVIDENCE.items()]),
         "site_quality")
     known = (table.join(labels.select(F.col(id_col).alias("id"), "quality"), "id")
              .filter("quality in (0, 1)").orderBy(F.xxhash64("id")).limit(sample)
              .select("quality", *EVIDENCE).toPandas())
     weights, bias = fit_evidence(known[list(EVIDENCE)].to_numpy(float), known["quality"].to_numpy(float))
     total = sum((F.col(k) * float(w) for k, w in zip(EVIDENCE, weights)), F.lit(bias))
-    scored = table.select("id", "site", "path", (1 / (1 + F.exp(-total))).alias("evidence"))
+    scored = table.select("id", *carried, "site", "path", (1 / (1 + F.exp(-total))).alias("evidence"))
 
     paths = written(scored.groupBy("site", "path").agg(
         F.count("*").alias("n"), F.sum("evidence").alias("total"),
@@ -101,7 +103,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     joined = (scored.alias("d").join(grouped.alias("g"), F.col("d.site").eqNullSafe(F.col("g.site"))
                                      & F.col("d.path").eqNullSafe(F.col("g.path")))
-              .select("d.id", "d.evidence", "g.n", "g.total", "g.site_n", "g.site_total"))
+              .select("d.id", *[f"d.{c}" for c in carried], "d.evidence", "g.n", "g.total", "g.site_n", "g.site_total"))
     site_prior = ((F.col("site_total") - F.col("evidence") + by_site * mean)
                   / (F.col("site_n") - 1 + by_site))
     path_prior = ((F.col("total") - F.col("evidence") + by_path * F.col("site_prior"))
@@ -110,4 +112,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     return (joined.withColumn("site_prior", site_prior).withColumn("path_prior", path_prior)
             .withColumn("score", 1 / (1 + F.exp(-odds)))
             .select(F.col("id").alias(id_col), "evidence", "site_prior", "path_prior", "score",
-                    (F.col("score") >= least).alias("kept")))
+                    (F.col("score") >= least).alias("kept"), *carried))

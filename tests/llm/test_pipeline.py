@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -17,3 +19,18 @@ def test_stages_keep_columns_and_the_last_one_packs(spark):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.selectExpr("sum(length)").first()[0] > 0
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).filter("`sum(length)` > 4096").count() == 0
+
+
+def test_rows_with_null_and_repeated_ids_stay(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    known = [r.doc_id for r in spark.read.parquet(f"{folder}/labels.parquet").select("doc_id").collect()]
+    odd = docs.withColumn("doc_id", F.when(F.col("doc_id").isin(known), F.col("doc_id"))
+                          .when(F.col("doc_id") % 2 == 0, F.lit(-1)))
+    for stage in (corpus_pipeline.drop_low_quality, corpus_pipeline.drop_duplicates):
+        docs, odd = stage(spark, docs, folder), stage(spark, odd, folder)
+        assert odd.count() == docs.count()
+        assert odd.filter("doc_id is null").count() > 1 and odd.filter("doc_id = -1").count() > 1
+    mixed = corpus_pipeline.mix_sources(spark, odd, folder)
+    assert mixed.filter("doc_id is null").count() > 0
+    assert mixed.groupBy("text").count().agg(F.max("count")).first()[0] <= 2
