@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import (language_model, mixing, near_duplicates, packing, rules, sharding, site_quality,
-                          token_counts, top_k, toxicity)
+from roadlens.llm import (fill_in_middle, language_model, mixing, near_duplicates, packing, rules, sharding,
+                          site_quality, token_counts, top_k, toxicity)
 
 TOXIC_FROM = 0.3
 
@@ -87,3 +87,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     return top_k.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in a middle, as checksums of the new and the restored text."""
+    rows = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return rows.select("doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"),
+                       F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(text, 256).alias("restored_sha256"))
