@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import (fill_in_middle, language_model, mixing, near_duplicates, packing, rules, sharding,
-                          site_quality, token_counts, top_k, toxicity)
+                          site_quality, token_counts, top_k, toxicity, vector_duplicates)
 
 TOXIC_FROM = 0.3
 
@@ -96,3 +96,8 @@ def document_middles(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"),
                        F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(text, 256).alias("restored_sha256"))
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links to near-duplicates under its label, and its component."""
+    return vector_duplicates.vector_classes(_table(spark, folder, "embeddings"))
