@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import (fill_in_middle, language_model, mixing, near_duplicates, packing, rules, sharding,
-                          site_quality, token_counts, top_k, toxicity, vector_duplicates)
+                          site_quality, token_counts, top_k, toxicity, vector_duplicates, whitening)
 
 TOXIC_FROM = 0.3
 
@@ -98,6 +98,19 @@ def document_middles(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2(text, 256).alias("restored_sha256"))
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's value on each of the 32 largest components, and how well these fit."""
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    explained = F.array(*map(F.lit, model.explained())).cast("array<double>")
+    return (whitening.whiten(vectors, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"),
+                    F.col("deviation").try_cast("bigint").alias("deviation"), "whitened",
+                    explained[F.col("place")].alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
 def vector_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links to near-duplicates under its label, and its component."""
     return vector_duplicates.vector_classes(_table(spark, folder, "embeddings"))
