@@ -12,7 +12,9 @@ relational operator, so the plan is:
 4. ``mapInArrow`` streaming through the sorted frames, holding only the live
    tracks of the current camera.
 
-Memory per task is bounded by the live tracks, never by a camera's history.
+Memory per task is bounded by the live tracks, never by a camera's history. A
+camera with a long history is cut into segments that are tracked in parallel and
+stitched together (:mod:`roadlens.operators.segments`).
 Each point carries the track's two previous positions, so tripwire crossings
 need no second pass. The tracker also emits one row per track when the track
 leaves the list (or the camera's frames end), with its last matched frame and
@@ -28,7 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.operators import segments
 from roadlens.operators.profiles import WRONG_WAY, of_kind
+from roadlens.session import written
 
 TRACKER_SCHEMA = (
     "kind string, camera_id string, frame_no bigint, ts timestamp, blob_no int, "
@@ -43,6 +47,13 @@ ARROW_SCHEMA = pa.schema([
     ("prev_cy1", pa.int32()), ("prev_cy2", pa.int32()),
     ("last_seen_frame", pa.int64()), ("done_frame", pa.int64()),
 ])
+# How a segment hands over to the next one: its tracks up to there, the next segment's, and
+# the numbers of the tracks alive in both.
+SEGMENT_SCHEMA = TRACKER_SCHEMA + ", segment bigint, made bigint, made_next bigint, alive map<bigint,bigint>"
+SEGMENT_ARROW_SCHEMA = pa.schema([*ARROW_SCHEMA, ("segment", pa.int64()), ("made", pa.int64()),
+                                  ("made_next", pa.int64()), ("alive", pa.map_(pa.int64(), pa.int64()))])
+# Segments are cut at multiples of 44 minutes of frames and hold about two million rows.
+BLOCK_FRAMES, SPLIT_ROWS = 1 << 16, 2_000_000
 
 
 def kept_blob() -> "F.Column":
@@ -52,20 +63,21 @@ def kept_blob() -> "F.Column":
 
 
 def tracker_frames(detections: DataFrame, profiles: DataFrame,
-                   settings: tuple[str, ...] = ("max_age",)) -> DataFrame:
-    """One row per distinct (camera, frame) of wrong-way cameras, partitioned by
-    camera and sorted by frame, with the frame's distinct kept blobs and the
-    profile's ``settings``."""
+                   settings: tuple[str, ...] = ("max_age",), keys: tuple[str, ...] = ("camera_id",),
+                   carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct frame of wrong-way cameras, partitioned by ``keys`` and
+    sorted by frame, with the frame's distinct kept blobs, the profile's
+    ``settings`` and the ``carried`` columns of its rows."""
     prof = of_kind(profiles, WRONG_WAY, ["camera_id", "min_area", "max_area", *settings])
     d = detections.join(prof, "camera_id")
     blob = F.struct("blob_no", "x", "y", "w", "h", "cx", "cy", "ts", "area", "light",
                     "received_at")
     n = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (d.repartition(n, "camera_id")
-            .groupBy("camera_id", "frame_no")
-            .agg(F.min("ts").alias("frame_ts"), *[F.first(s).alias(s) for s in settings],
+    return (d.repartition(n, *keys)
+            .groupBy(*keys, "frame_no")
+            .agg(F.min("ts").alias("frame_ts"), *[F.first(s).alias(s) for s in (*settings, *carried)],
                  F.sort_array(F.collect_set(F.when(kept_blob(), blob))).alias("blobs"))
-            .sortWithinPartitions("camera_id", "frame_no"))
+            .sortWithinPartitions(*keys, "frame_no"))
 
 
 def _within(x: int, y: int, w: int, h: int, t: "_Track") -> bool:
@@ -169,6 +181,13 @@ class CameraTracker:
                 setattr(track, name, value)
             self.tracks.append(track)
 
+    def agrees_with(self, other: "CameraTracker") -> bool:
+        """Whether both will treat all later frames alike, whatever their tracks are called."""
+        def facts(tracks: list[_Track]) -> list[list]:
+            return [[getattr(t, name) for name in _Track.__slots__ if name != "id"] for t in tracks]
+        return (len(self.tracks) == len(other.tracks) and facts(self.tracks) == facts(other.tracks)
+                and facts(self.pending) == facts(other.pending))
+
     def close(self, out: list[dict]) -> None:
         out.extend(self._end_row(t) for t in self.tracks)
         out.extend(self._end_row(t) for t in self.pending)
@@ -194,13 +213,85 @@ def _track_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(out, schema=ARROW_SCHEMA)
 
 
-def run_tracker(detections: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Tracker output: 'point' rows (one per kept blob) and 'end' rows (one per track)."""
-    frames = tracker_frames(detections, profiles).select("camera_id", "frame_no", "max_age",
-                                                         "blobs")
+def _track_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Track each segment, and read on into the next one until a tracker that starts there agrees."""
+    at, own, later, last = None, None, None, None
+
+    def finish(out: list[dict]) -> None:
+        if own is not None and later is None:
+            own.close(out)
+        elif own is not None:
+            out.append({"kind": "joint", "alive": []})
+
+    def placed(out: list[dict]) -> list[dict]:
+        for row in out:
+            row["camera_id"], row["segment"] = at
+            if row["kind"] == "end":
+                row["frame_no"] = last
+        return out
+
+    for batch in batches:
+        found: list[dict] = []
+        for row in batch.to_pylist():
+            out: list[dict] = []
+            key = row["camera_id"], row["segment"]
+            if key != at:
+                finish(out)
+                found += placed(out)
+                at, own, later, out = key, CameraTracker(row["camera_id"], row["max_age"]), None, []
+            if own is None:
+                continue
+            last, blobs = row["frame_no"], row["blobs"] or []
+            own.frame(last, blobs, out)
+            if row["ahead"]:
+                later = later or CameraTracker(row["camera_id"], row["max_age"])
+                later.frame(last, blobs, [])
+                if own.agrees_with(later):
+                    pairs = zip(later.tracks + later.pending, own.tracks + own.pending)
+                    out.append({"kind": "joint", "frame_no": last, "made": own.next_id - 1,
+                                "made_next": later.next_id - 1, "alive": [(a.id, b.id) for a, b in pairs]})
+                    own = None
+            found += placed(out)
+        yield pa.RecordBatch.from_pylist(found, schema=SEGMENT_ARROW_SCHEMA)
+    out = []
+    finish(out)
+    yield pa.RecordBatch.from_pylist(placed(out), schema=SEGMENT_ARROW_SCHEMA)
+
+
+def _tracked_whole(detections: DataFrame, profiles: DataFrame) -> DataFrame:
+    frames = tracker_frames(detections, profiles).select("camera_id", "frame_no", "max_age", "blobs")
     return frames.mapInArrow(_track_partition, TRACKER_SCHEMA)
 
 
+def _tracked_in_segments(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    frames = tracker_frames(rows, profiles, keys=("camera_id", "segment"), carried=("ahead",))
+    return (frames.select("camera_id", "segment", "frame_no", "ahead", "max_age", "blobs")
+            .mapInArrow(_track_segments, SEGMENT_SCHEMA))
+
+
+def run_tracker(detections: DataFrame, profiles: DataFrame, block_frames: int = BLOCK_FRAMES,
+                split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Tracker output: 'point' rows (one per kept blob) and 'end' rows (one per track).
+
+    Cameras with more than about ``split_rows`` rows are tracked in segments, which
+    runs at once; the rest of the plan runs when the result is used.
+    """
+    watched = detections.join(of_kind(profiles, WRONG_WAY, ["camera_id"]), "camera_id").select("camera_id", "frame_no")
+    most = watched.groupBy("camera_id").count().agg(F.max("count")).first()[0] or 0
+    if most <= split_rows:
+        return _tracked_whole(detections, profiles)
+    plan = written(segments.planned(watched, block_frames, split_rows), "tracker")
+    tracked = _tracked_whole(detections.join(plan.select("camera_id").distinct(), "camera_id", "left_anti"), profiles)
+    while not plan.isEmpty():
+        parts = written(_tracked_in_segments(segments.in_segments(detections, plan, block_frames), profiles), "tracker")
+        joined = segments.joints(parts)
+        again = joined.filter("since is null").select("camera_id").distinct()
+        done = segments.stitched(parts.join(again, "camera_id", "left_anti"), joined)
+        tracked = tracked.union(done.select(tracked.columns))
+        plan = written(segments.without_failed(plan, joined), "tracker")
+    return tracked
+
+
 def track_vehicles(tracked: DataFrame) -> DataFrame:
     """Track points: one row per kept blob with its track id."""
     return tracked.filter(F.col("kind") == "point").select(
