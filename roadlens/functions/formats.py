@@ -24,16 +24,23 @@ def size_label(size: Column | str, missing: str = "—") -> Column:
     return F.when(s.isNull() | (s == 0), F.lit(missing)).otherwise(text)
 
 
+def _plain_digits(text: Column) -> Column:
+    """'1.25E-7' written out: '0.000000125'. One digit stands before the point."""
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "0+$", "")
+    point = F.substring_index(text, "E", -1).cast("int") + 1
+    size = F.length(digits)
+    return F.concat(
+        F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit("")),
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size), F.lit(".0")))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, size))))
+
+
 def fine_text(fine: Column | str) -> Column:
     """A fine as the shortest decimal that reads back as it: '1000.0', '750.5';
     'None' when there is no fine."""
     f = _col(fine)
-    whole = (f == F.floor(f)) & (F.abs(f) < F.lit(1e16))
     # The cast to text finds the shortest digits but may write an exponent.
     shortest = f.cast("string")
-    plain = shortest.try_cast("decimal(38,18)").cast("string")
     return (F.when(f.isNull(), F.lit("None"))
-            .when(whole, F.format_string("%d.0", f.cast("bigint")))
-            .when(shortest.contains("E") & plain.isNotNull(),
-                  F.regexp_replace(F.regexp_replace(plain, "0+$", ""), "[.]$", ".0"))
-            .otherwise(shortest))
+            .when(shortest.contains("E"), _plain_digits(shortest)).otherwise(shortest))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from roadlens.functions import (
     decode_base64_strict, default_light, epoch_seconds, epoch_text, fine_text, right_align, size_label,
 )
 from roadlens.operators.detections import in_stop_band
 from roadlens.operators.events import RED_LIGHT_TYPE, tariff_description, tariff_fine, valid_base64
+from roadlens.sources.tables import read_rows
 
 # ----------------------------------------------------------------------------
 # Frame overlays
@@ -74,15 +74,8 @@ def detection_events(red_light_hits: DataFrame, wrong_way_hits: DataFrame,
 
 def append_new_events(events: DataFrame, store: str) -> None:
     """Append records whose event_id the store lacks, so reruns add nothing."""
-    spark = events.sparkSession
-    try:
-        existing = spark.read.parquet(store).select("event_id")
-        fresh = events.join(existing, "event_id", "left_anti")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        fresh = events
-    fresh.write.mode("append").parquet(store)
+    existing = read_rows(events.sparkSession, store, events.schema).select("event_id")
+    events.join(existing, "event_id", "left_anti").write.mode("append").parquet(store)
 
 
 # ----------------------------------------------------------------------------
@@ -150,7 +143,8 @@ def notice_html() -> Column:
         field("Licence plate", plate),
         field("Frame time", F.when(F.col("timestamp").isNotNull(), epoch_text("timestamp"))),
         field("Detected at", F.col("detected_at")),
-        field("Snapshot size", size_label("snapshot_size")),
+        field("Snapshot size", F.when(F.col("snapshot_size") == 0, F.lit("0.0 KB"))
+              .otherwise(size_label("snapshot_size"))),
         field("Offence", tariff_description(F.col("violation_type"))),
         field("Fine (INR)", F.format_number(fine, 2)),
         F.lit("</table>"), img, F.lit("</body></html>"))

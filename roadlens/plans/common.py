@@ -20,5 +20,26 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write ``body`` of each row to the file ``path`` under ``folder``.
+
+    Executors write the files. ``folder`` is an absolute path that all of them
+    share, or the URI of a store that Arrow can write to; any other raises an error.
+    """
+    def write_partition(rows):
+        from pyarrow.fs import FileSystem
+        store, base = FileSystem.from_uri(folder)
+        made = set()
+        for row in rows:
+            path = f"{base}/{row.path}"
+            parent = path.rsplit("/", 1)[0]
+            if parent not in made:
+                store.create_dir(parent, recursive=True)
+                made.add(parent)
+            with store.open_output_stream(path) as file:
+                file.write(bytes(row.body))
+    files.select("path", "body").foreachPartition(write_partition)
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     return new_run_dir(spark, job)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.operators import events as ev
 from roadlens.operators import plates as pl
 from roadlens.operators.reports import event_notices, penalty_notices
-from roadlens.plans.common import Tables, output_dir
+from roadlens.plans.common import Tables, output_dir, write_files
 from roadlens.sources import SCHEMAS
 
 
@@ -85,19 +86,8 @@ def snapshot_export(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def write_image_files(snaps: DataFrame, folder: str, suffix: str = ".pgm") -> None:
-    """Write ``image`` bytes of each row to ``folder/<event_id><suffix>``.
-
-    ``folder`` is an absolute path that all executors share, or the URI of a
-    store that Arrow can write to; any other raises an error.
-    """
-    def write_partition(rows):
-        from pyarrow.fs import FileSystem
-        files, base = FileSystem.from_uri(folder)
-        files.create_dir(base, recursive=True)
-        for r in rows:
-            with files.open_output_stream(f"{base}/{r.event_id}{suffix}") as file:
-                file.write(bytes(r.image))
-    snaps.select("event_id", "image").foreachPartition(write_partition)
+    """Write ``image`` bytes of each row to ``folder/<event_id><suffix>``."""
+    write_files(snaps.select(F.concat("event_id", F.lit(suffix)).alias("path"), F.col("image").alias("body")), folder)
 
 
 def penalty_notice_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

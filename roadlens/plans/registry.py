@@ -6,7 +6,9 @@ Change jobs write the next snapshot of the tables they touch to a fresh folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import normalise_plate
@@ -14,8 +16,8 @@ from roadlens.operators import registry as reg
 from roadlens.operators import plates
 from roadlens.operators.events import EVENT_COLUMNS, kept_copies
 from roadlens.operators.reports import text_tickets
-from roadlens.plans.common import Tables, output_dir
-from roadlens.sources.tables import SCHEMAS
+from roadlens.plans.common import Tables, output_dir, write_files
+from roadlens.sources.tables import REGISTRY_TABLES, SCHEMAS
 
 
 def _write(df: DataFrame, path: str, schema: str) -> DataFrame:
@@ -106,11 +108,14 @@ def orphan_violation_cascade(spark: SparkSession, root: str, out: str | None = N
 
 
 def registry_load_validate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Split distinct violations into accepted and rejected rows (with the
-    failed check) and store both in one pass, partitioned by status."""
+    """Load the five registry tables, split distinct violations into accepted and
+    rejected rows (with the failed check) and store both in one pass, partitioned
+    by status. ``loaded`` beside them says how many rows each table has."""
     t = Tables(spark, root)
     checked = reg.validate_violations(t.violations, t.camera, t.cars, t.rules)
     out = out or output_dir(spark, "registry_load_validate")
+    counts = [getattr(t, name).agg(F.lit(name).alias("table"), F.count("*").alias("rows")) for name in REGISTRY_TABLES]
+    reduce(DataFrame.union, counts).write.mode("overwrite").parquet(f"{out}/loaded")
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     checked.withColumn("status", status).write.mode("overwrite") \
         .partitionBy("status").parquet(f"{out}/violations")
@@ -175,15 +180,15 @@ def add_cameras(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def text_ticket_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Text tickets for every violation detail row, written under the car id
-    (one file per car folder holds all of that car's tickets)."""
+    """A text ticket for every violation detail row, each written to a file of its
+    own, ``<car id>/<rule id>-<time>-<number>.txt``, numbered where all else is equal."""
     t = Tables(spark, root)
     tickets = text_tickets(reg.violation_details(t.violations, t.cars, t.rules, t.camera))
-    out = out or output_dir(spark, "text_tickets")
-    # Each ticket ends in a newline; the text writer adds it back between records.
-    body = F.expr("substring(ticket, 1, length(ticket) - 1)").alias("ticket")
-    tickets.select("car_id", body).hint("rebalance", "car_id").write.mode("overwrite").partitionBy("car_id") \
-        .text(f"{out}/tickets")
+    same = Window.partitionBy("car_id", "rule_id", "time").orderBy("ticket")
+    time = F.coalesce(F.unix_micros("time").cast("string"), F.lit("unknown"))
+    path = F.format_string("%d/%d-%s-%d.txt", "car_id", "rule_id", time, F.row_number().over(same))
+    write_files(tickets.select(path.alias("path"), F.encode("ticket", "UTF-8").alias("body")),
+                f"{out or output_dir(spark, 'text_tickets')}/tickets")
     return tickets
 
 

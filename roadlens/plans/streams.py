@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans.common import Tables, output_dir
 from roadlens.sources import SCHEMAS, table_path
-from roadlens.streaming import detection
+from roadlens.streaming import detection, plates
 from roadlens.streaming import events as se
 from roadlens.streaming.common import file_stream
 
@@ -39,3 +39,14 @@ def live_feed_detection(spark: SparkSession, root: str, run: str | None = None)
     for q in detection.start_live_detection(feed, profiles, f"{run}/store", f"{run}/checkpoint"):
         q.awaitTermination()
     return detection.violations(spark, profiles, f"{run}/store")
+
+
+def live_event_plates(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Store event documents with their plates while plate readings stream in
+    separately; return the stored events after the last batch."""
+    run = run or output_dir(spark, "live_plates")
+    events, readings = (file_stream(spark, table_path(root, name), SCHEMAS[name])
+                        for name in ("violation_events", "plate_readings"))
+    for q in plates.start_live_plates(events, readings, f"{run}/store", f"{run}/checkpoint"):
+        q.awaitTermination()
+    return plates.events_with_plates(spark, f"{run}/store")

@@ -7,7 +7,9 @@ filters and prune columns before a byte is decoded.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
     # Registry (desktop database export).
@@ -57,6 +59,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_rows(spark: SparkSession, path: str, schema: str | StructType, base: str | None = None) -> DataFrame:
+    """The Parquet rows at ``path``; none while nothing is there.
+
+    With ``base``, the folder of a partitioned table, ``path`` may name some of its
+    partitions, also by a pattern.
+    """
+    reader = spark.read.schema(schema)
+    try:
+        return (reader.option("basePath", base) if base else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 REGISTRY_TABLES = ["camera", "camera_group", "cars", "rules", "violations"]
 
 

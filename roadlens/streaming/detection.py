@@ -25,7 +25,8 @@ from roadlens.operators import tracking as trk
 from roadlens.operators.detections import red_light_violations
 from roadlens.operators.profiles import WRONG_WAY, of_kind
 from roadlens.sources import SCHEMAS
-from roadlens.streaming.common import overwrite_batch, read_rows
+from roadlens.sources.tables import read_rows
+from roadlens.streaming.common import overwrite_batch
 
 VIOLATION_SCHEMA = ("camera_id string, frame_no bigint, ts timestamp, blob_no int, x int, y int, "
                     "w int, h int, violation_type string, rule_id bigint")

@@ -10,13 +10,16 @@ from roadlens.functions import iso_utc, utc_date
 from roadlens.operators.events import (
     EVENT_COLUMNS, RED_LIGHT_TYPE, WRONG_WAY_TYPE, keep_rank, snapshot_digest,
 )
-from roadlens.streaming.common import overwrite_batch, read_rows
+from roadlens.sources.tables import read_rows
+from roadlens.streaming.common import overwrite_batch
 
 STORE_COLUMNS = ["_id", "camera_id", "violation_type", "timestamp", "detected_at", "event_date",
                  "snapshot_size", "car_snapshot_base64", "license_plate"]
 STORE_SCHEMA = ("_id string, camera_id string, violation_type string, timestamp double, "
                 "detected_at timestamp, event_date date, snapshot_size bigint, "
-                "car_snapshot_base64 string, license_plate string, detection_key string, batch_id bigint")
+                "car_snapshot_base64 string, license_plate string, detection_key string, frame_day bigint, "
+                "replaces string, batch_id bigint")
+KEY_SCHEMA = "detection_key string, _id string, detected_at timestamp, frame_day bigint, batch_id bigint"
 NEWEST_SCHEMA = ("_id string, camera_id string, violation_type string, timestamp double, "
                  "detected_at timestamp, snapshot_size bigint, license_plate string, batch_id bigint")
 
@@ -33,34 +36,49 @@ def _best_per_detection(df: DataFrame) -> DataFrame:
     return (c.groupBy("_key").agg(F.min_by(row, keep_rank()).alias("_r")).select("_r.*"))
 
 
-def _store_row(best: DataFrame, batch_id: int) -> DataFrame:
-    return best.select(
-        "_id", "camera_id", "violation_type", "timestamp", F.col("_dt").alias("detected_at"),
-        utc_date("_dt").alias("event_date"), "snapshot_size", "car_snapshot_base64",
-        "license_plate", F.col("_key").alias("detection_key"), F.lit(batch_id).alias("batch_id"))
+def _frame_day() -> Column:
+    """Days since 1970 of the frame's time, which all copies of a detection share; -1 without one."""
+    return F.coalesce(F.floor(F.col("timestamp") / F.lit(86_400)).try_cast("bigint"), F.lit(-1))
+
+
+def _rank(id_col: str, *extra: str) -> Column:
+    """Orders copies: the earliest detected_at first, unknown ones last, then the smallest id."""
+    return F.struct(F.col("detected_at").isNull().alias("unknown"), F.col("detected_at").alias("at"),
+                    F.col(id_col).alias("id"), *extra)
 
 
 def read_event_store(spark: SparkSession, store: str) -> DataFrame:
-    """The store's live rows: one per detection, superseded copies left out."""
-    dead = read_rows(spark, f"{store}/superseded", "_id string, batch_id bigint")
-    return read_rows(spark, f"{store}/events", STORE_SCHEMA).join(dead.select("_id"), "_id", "left_anti")
+    """The store's live rows: one per detection, replaced copies left out."""
+    rows = read_rows(spark, f"{store}/events", STORE_SCHEMA)
+    dead = rows.filter("replaces is not null").select(F.col("replaces").alias("_id"))
+    return rows.join(dead, "_id", "left_anti")
+
+
+def stored_copies(spark: SparkSession, store: str, days: list[int]) -> DataFrame:
+    """Keys of the copies stored for frames of the given days. No other day is read."""
+    keys = f"{store}/keys"
+    if not days:
+        return spark.createDataFrame([], KEY_SCHEMA)
+    return read_rows(spark, f"{keys}/frame_day={{{','.join(map(str, days))}}}", KEY_SCHEMA, keys)
 
 
 def _sink_batch(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = _store_row(_best_per_detection(batch), batch_id)
-        live = (read_event_store(batch.sparkSession, store).filter(F.col("batch_id") != batch_id)
-                .select(F.col("_id").alias("_oid"), "detection_key", F.col("detected_at").alias("_odt")))
-        # The fresh copy wins when the stored one is later, or equal and larger in _id.
-        fresh_rank = F.struct(F.col("detected_at").isNull(), F.col("detected_at"), F.col("_id"))
-        old_rank = F.struct(F.col("_odt").isNull(), F.col("_odt"), F.col("_oid"))
-        winners = (fresh.join(live, "detection_key", "left")
-                   .filter(F.col("_oid").isNull() | (fresh_rank < old_rank)).cache())
-        losers = winners.filter(F.col("_oid").isNotNull()).select(
-            F.col("_oid").alias("_id"), F.lit(batch_id).alias("batch_id"))
-        overwrite_batch(winners.select(*fresh.columns), f"{store}/events", ["event_date", "batch_id"])
-        overwrite_batch(losers, f"{store}/superseded", ["batch_id"])
-        winners.unpersist()
+        spark = batch.sparkSession
+        days = [r.day for r in batch.select(_frame_day().alias("day")).distinct().collect()]
+        best = (stored_copies(spark, store, days).filter(F.col("batch_id") < batch_id)
+                .groupBy("detection_key").agg(F.min(_rank("_id")).alias("_stored")))
+        fresh = _best_per_detection(batch).select(
+            "_id", "camera_id", "violation_type", "timestamp", F.col("_dt").alias("detected_at"),
+            utc_date("_dt").alias("event_date"), "snapshot_size", "car_snapshot_base64", "license_plate",
+            F.col("_key").alias("detection_key"), _frame_day().alias("frame_day"))
+        winners = (fresh.join(best, "detection_key", "left")
+                   .filter(F.col("_stored").isNull() | (_rank("_id") < F.col("_stored")))
+                   .withColumn("replaces", F.col("_stored.id")).withColumn("batch_id", F.lit(batch_id)))
+        overwrite_batch(winners.drop("_stored"), f"{store}/events", ["event_date", "batch_id"])
+        new = read_rows(spark, f"{store}/events/event_date=*/batch_id={batch_id}", STORE_SCHEMA, f"{store}/events")
+        overwrite_batch(new.select("detection_key", "_id", "detected_at", "frame_day", "batch_id"),
+                        f"{store}/keys", ["frame_day", "batch_id"])
     return write
 
 
@@ -70,9 +88,10 @@ def start_event_store_sink(events: DataFrame, store: str, checkpoint: str,
     per detection, idempotently.
 
     Each micro-batch keeps the earliest copy of every detection (earliest
-    detected_at, then smallest _id), compares it with the stored copy of the
-    same detection, appends winners under ``event_date=/batch_id=`` and lists
-    the stored copies they replace. Re-running a batch id after a failure
+    detected_at, then smallest _id), compares it with the copies stored earlier,
+    and appends winners under ``event_date=/batch_id=`` with the id that they
+    replace. Copies share their frame's day, and an index of keys by that day is all
+    that a batch reads of the store. Re-running a batch id after a failure
     overwrites only that batch's partitions, so a restart from the checkpoint
     neither loses nor repeats rows; a failed write fails the batch.
     """

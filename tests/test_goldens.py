@@ -165,7 +165,9 @@ def test_registration_order_with_unknown_times(spark):
 
 
 def test_fines_are_plain_decimals(spark):
-    cases = {12345678.5: "12345678.5", 0.0005: "0.0005", 1000.0: "1000.0", 750.5: "750.5", None: "None"}
+    cases = {12345678.5: "12345678.5", 0.0005: "0.0005", 1000.0: "1000.0", 750.5: "750.5", None: "None",
+             0.00012345678901234567: "0.00012345678901234567", 1e-20: "0.00000000000000000001", -2.5e-5: "-0.000025",
+             1e22: "10000000000000000000000.0", 1.25e8: "125000000.0", 123456789.125: "123456789.125", 0.0: "0.0"}
     rows = spark.createDataFrame([(f,) for f in cases], "fine double").select("fine", fine_text("fine").alias("t"))
     assert {r.fine: r.t for r in rows.collect()} == cases
 
@@ -187,3 +189,21 @@ def test_notice_without_time_or_with_markup_as_snapshot(spark):
 def test_request_report_counts_rejected_rows(spark):
     report = {r.table: r.rejected for r in registry_jobs.registry_request_apply(spark, data_dir("sf0.01")).collect()}
     assert (report["cars"], report["violations"]) == (2, 6)
+
+
+def test_notice_sizes(spark):
+    rows = [(str(size), "cam", "Wrong Direction", 1.0, None, size, None, None) for size in (0, 1536, None)]
+    html = {r.event_id: r.html for r in penalty_notices(spark.createDataFrame(rows, SCHEMAS["violation_events"])).collect()}
+    assert "<td>0.0 KB</td>" in html["0"] and "<td>1.5 KB</td>" in html["1536"] and "KB" not in html["None"]
+
+
+def test_every_ticket_has_a_file(spark, tmp_path):
+    tickets = registry_jobs.text_ticket_export(spark, data_dir("sf0.001"), str(tmp_path)).collect()
+    files = [(int(p.parent.name), p.read_text()) for p in tmp_path.glob("tickets/*/*.txt")]
+    assert files and sorted(files) == sorted((r.car_id, r.ticket) for r in tickets)
+
+
+def test_all_registry_tables_are_loaded(spark, tmp_path):
+    registry_jobs.registry_load_validate(spark, data_dir("sf0.001"), str(tmp_path))
+    rows = {r.table: r.rows for r in spark.read.parquet(f"{tmp_path}/loaded").collect()}
+    assert set(rows) == {"camera", "camera_group", "cars", "rules", "violations"} and rows["camera_group"] == 8

@@ -88,3 +88,28 @@ def test_image_files_by_path_and_uri(spark):
             assert file.read() == b"P5 2"
     with pytest.raises(Exception, match="nowhere"):
         write_image_files(rows, "nowhere://bucket/images")
+
+
+def test_a_batch_reads_only_the_days_of_its_frames(spark, tmp_path):
+    rows = [(str(k), "cam", "Wrong Direction", 86_400.0 * day, f"2026-03-01T00:00:0{k}", 1, "x", None)
+            for k, day in enumerate([5, 6, 6, 5])]
+
+    def arrive(k):
+        spark.createDataFrame([rows[k]], SCHEMAS["violation_events"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        events = file_stream(spark, f"{tmp_path}/in", SCHEMAS["violation_events"])
+        se.start_event_store_sink(events, f"{tmp_path}/store", f"{tmp_path}/cp").awaitTermination()
+
+    arrive(0)
+    arrive(1)
+    keys = next((tmp_path / "store/keys/frame_day=5").glob("*/*.parquet"))
+    whole = keys.read_bytes()
+    keys.write_bytes(b"not to be read")
+    for hidden in keys.parent.glob(".*.crc"):
+        hidden.unlink()
+    arrive(2)
+    with pytest.raises(Exception, match="frame_day=5"):
+        arrive(3)
+    keys.write_bytes(whole)
+    events = file_stream(spark, f"{tmp_path}/in", SCHEMAS["violation_events"])
+    se.start_event_store_sink(events, f"{tmp_path}/store", f"{tmp_path}/cp").awaitTermination()
+    assert sorted(r._id for r in se.read_event_store(spark, f"{tmp_path}/store").collect()) == ["0", "1"]
