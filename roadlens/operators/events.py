@@ -187,3 +187,27 @@ def decoded_snapshots(events: DataFrame) -> DataFrame:
     return (events.select(F.col("_id").alias("event_id"), image.alias("image"))
             .filter(F.col("image").isNotNull())
             .withColumn("byte_size", F.octet_length("image").cast("bigint")))
+
+
+def daily_summaries(events: DataFrame) -> DataFrame:
+    """One row per UTC day of ``detected_at``: counters, the cameras seen, and a sketch
+    of the plates, about 8 KB large however many there are. Events without a readable
+    time are left out."""
+    kind, plate = F.col("violation_type"), F.col("license_plate")
+    return (events.withColumn("day", utc_date(iso_utc("detected_at"))).filter("day is not null").groupBy("day")
+            .agg(F.count(F.lit(1)).alias("total"), F.count_if(kind == RED_LIGHT_TYPE).alias("red_light"),
+                 F.count_if(kind == WRONG_WAY_TYPE).alias("wrong_direction"),
+                 F.collect_set("camera_id").alias("cameras"),
+                 F.hll_sketch_agg(F.when(plate != "", plate), 14).alias("plates")))
+
+
+def range_stats(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Counters of the ``days`` calendar days up to each day that has a summary, from
+    the summaries alone; ``plates`` is an estimate."""
+    last = F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("last_day")
+    covered = daily.select(last, "*").join(daily.select(F.col("day").alias("last_day")), "last_day", "left_semi")
+    cameras = F.array_distinct(F.flatten(F.collect_list("cameras")))
+    return (covered.groupBy("last_day")
+            .agg(*[F.sum(c).alias(c) for c in ("total", "red_light", "wrong_direction")],
+                 F.size(cameras).cast("bigint").alias("cameras_active"),
+                 F.hll_sketch_estimate(F.hll_union_agg("plates")).cast("double").alias("plates")))

@@ -37,7 +37,7 @@ from roadlens.session import written
 TRACKER_SCHEMA = (
     "kind string, camera_id string, frame_no bigint, ts timestamp, blob_no int, "
     "x int, y int, w int, h int, track_id bigint, cx int, cy int, point_no bigint, "
-    "prev_cy1 int, prev_cy2 int, last_seen_frame bigint, done_frame bigint")
+    "prev_cy1 int, prev_cy2 int, last_seen_frame bigint, done_frame bigint, received_at timestamp")
 
 ARROW_SCHEMA = pa.schema([
     ("kind", pa.string()), ("camera_id", pa.string()), ("frame_no", pa.int64()),
@@ -46,6 +46,7 @@ ARROW_SCHEMA = pa.schema([
     ("cx", pa.int32()), ("cy", pa.int32()), ("point_no", pa.int64()),
     ("prev_cy1", pa.int32()), ("prev_cy2", pa.int32()),
     ("last_seen_frame", pa.int64()), ("done_frame", pa.int64()),
+    ("received_at", pa.timestamp("us", tz="UTC")),
 ])
 # How a segment hands over to the next one: its tracks up to there, the next segment's, and
 # the numbers of the tracks alive in both.
@@ -159,7 +160,8 @@ class CameraTracker:
             out.append({"kind": "point", "camera_id": self.camera_id, "frame_no": frame_no,
                         "ts": b["ts"], "blob_no": b["blob_no"], "x": x, "y": y, "w": w, "h": h,
                         "track_id": match.id, "cx": b["cx"], "cy": b["cy"],
-                        "point_no": match.points, "prev_cy1": prev1, "prev_cy2": prev2})
+                        "point_no": match.points, "prev_cy1": prev1, "prev_cy2": prev2,
+                        "received_at": b["received_at"]})
 
     def _evict(self, t: _Track, out: list[dict]) -> None:
         if t.done_frame is not None:

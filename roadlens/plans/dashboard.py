@@ -10,6 +10,7 @@ from roadlens.operators import plates as pl
 from roadlens.operators.reports import event_notices, penalty_notices
 from roadlens.plans.common import Tables, output_dir, write_files
 from roadlens.sources import SCHEMAS
+from roadlens.sources.tables import read_rows
 
 
 def recent_events(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
@@ -21,6 +22,16 @@ def event_stats(spark: SparkSession, root: str) -> DataFrame:
     return ev.event_stats(Tables(spark, root).violation_events)
 
 
+def event_stats_by_range(spark: SparkSession, root: str, days: int = 7, out: str | None = None) -> DataFrame:
+    """The dashboard counters of every range of ``days`` days, from stored daily
+    summaries. Summaries that ``out`` already holds are used as they are."""
+    out = out or output_dir(spark, "event_summaries")
+    daily = ev.daily_summaries(Tables(spark, root).violation_events)
+    if read_rows(spark, f"{out}/daily", daily.schema).isEmpty():
+        daily.write.mode("overwrite").parquet(f"{out}/daily")
+    return ev.range_stats(read_rows(spark, f"{out}/daily", daily.schema), days)
+
+
 def event_cards(spark: SparkSession, root: str) -> DataFrame:
     return ev.event_cards(Tables(spark, root).violation_events)
 

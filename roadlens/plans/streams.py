@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans.common import Tables, output_dir
 from roadlens.sources import SCHEMAS, table_path
-from roadlens.streaming import detection, plates
+from roadlens.streaming import detection, plates, report, signals
 from roadlens.streaming import events as se
 from roadlens.streaming.common import file_stream
 
@@ -50,3 +50,24 @@ def live_event_plates(spark: SparkSession, root: str, run: str | None = None) ->
     for q in plates.start_live_plates(events, readings, f"{run}/store", f"{run}/checkpoint"):
         q.awaitTermination()
     return plates.events_with_plates(spark, f"{run}/store")
+
+
+def live_feed_report(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Report frames and violations per hour and camera while the detection feed
+    streams in; return the report after the last batch."""
+    run = run or output_dir(spark, "live_report")
+    profiles = Tables(spark, root).camera_profiles
+    feed = file_stream(spark, table_path(root, "detections"), SCHEMAS["detections"])
+    for q in report.start_feed_report(feed, profiles, f"{run}/store", f"{run}/checkpoint"):
+        q.awaitTermination()
+    return report.feed_report(spark, profiles, f"{run}/store")
+
+
+def live_operator_red_light(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Find red-light running by the operator's light changes while these and the
+    detection feed stream in; return the violations after the last batch."""
+    run = run or output_dir(spark, "live_operator_signal")
+    feed, changes = (file_stream(spark, table_path(root, name), SCHEMAS[name]) for name in ("detections", "signal_changes"))
+    signals.start_operator_red_light(feed, changes, Tables(spark, root).camera_profiles, f"{run}/store",
+                                     f"{run}/checkpoint").awaitTermination()
+    return signals.operator_violations(spark, f"{run}/store")

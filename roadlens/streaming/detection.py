@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.operators import tracking as trk
-from roadlens.operators.detections import red_light_violations
+from roadlens.operators.detections import red_light_hits
 from roadlens.operators.profiles import WRONG_WAY, of_kind
 from roadlens.sources import SCHEMAS
 from roadlens.sources.tables import read_rows
@@ -31,6 +31,7 @@ from roadlens.streaming.common import overwrite_batch
 VIOLATION_SCHEMA = ("camera_id string, frame_no bigint, ts timestamp, blob_no int, x int, y int, "
                     "w int, h int, violation_type string, rule_id bigint")
 VIOLATION_COLUMNS = [field.split()[0] for field in VIOLATION_SCHEMA.split(", ")]
+STORED_COLUMNS = [*VIOLATION_COLUMNS, "received_at"]
 TRACKED_SCHEMA = trk.TRACKER_SCHEMA + ", saved string"
 RERUN_SCHEMA = "camera_id string, since bigint, saved string, batch_id bigint"
 # Tracks are saved once for every day with frames, and at the end of a run.
@@ -120,7 +121,7 @@ def start_live_detection(detections: DataFrame, profiles: DataFrame, store: str,
     :func:`violations` reads them after any micro-batch. They do not depend on
     the order of the rows, on how they are split into micro-batches or on restarts.
     """
-    hits = (red_light_violations(detections, profiles).select(*VIOLATION_COLUMNS)
+    hits = (red_light_hits(detections, profiles).select(*STORED_COLUMNS)
             .writeStream.format("parquet").option("path", f"{store}/red_light")
             .option("checkpointLocation", f"{checkpoint}/red_light"))
     crossings = (detections.writeStream.foreachBatch(_wrong_way_batch(profiles, store))
@@ -129,8 +130,14 @@ def start_live_detection(detections: DataFrame, profiles: DataFrame, store: str,
     return [(q.trigger(availableNow=True) if available_now else q).start() for q in queries]
 
 
-def violations(spark: SparkSession, profiles: DataFrame, store: str) -> DataFrame:
-    """All violations found so far."""
+def delivered_violations(spark: SparkSession, profiles: DataFrame, store: str) -> DataFrame:
+    """All violations found so far and when their detection was received."""
     types = of_kind(profiles, WRONG_WAY, ["camera_id", "violation_type", "rule_id"])
     wrong_way = _tracked(spark, store).filter("kind = 'point'").join(types, "camera_id")
-    return read_rows(spark, f"{store}/red_light", VIOLATION_SCHEMA).union(wrong_way.select(*VIOLATION_COLUMNS))
+    return (read_rows(spark, f"{store}/red_light", VIOLATION_SCHEMA + ", received_at timestamp")
+            .union(wrong_way.select(*STORED_COLUMNS)))
+
+
+def violations(spark: SparkSession, profiles: DataFrame, store: str) -> DataFrame:
+    """All violations found so far."""
+    return delivered_violations(spark, profiles, store).select(*VIOLATION_COLUMNS)
