@@ -23,15 +23,16 @@ from roadlens.llm.tables import written
 from roadlens.operators.sequence import number_rows
 
 UNIT = 16
-#: Words whose ids a task remembers; it starts afresh when there are more.
+#: Words whose ids a worker remembers from task to task; further ones are encoded for each batch.
 KNOWN_WORDS = 500_000
 #: Stands between words that are encoded together; words that hold it go alone.
 _BETWEEN = "\x01"
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(model: str) -> Tokenizer:
-    return Tokenizer.from_str(model)
+def _encoder(model: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+    """A worker's tokenizer and the ids of the words that it has met."""
+    return Tokenizer.from_str(model), {}
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes], together: int = 256) -> list[np.ndarray]:
@@ -50,7 +51,7 @@ def _encode_words(tokenizer: Tokenizer, words: list[bytes], together: int = 256)
     for k in range(0, len(rest), together):
         group = rest[k:k + together]
         joined = f" {_BETWEEN} ".join(texts[i] for i in group)
-        ids = np.array(tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
+        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
         cuts = np.flatnonzero(ids == separator[0])
         starts, ends = np.append(0, cuts + 1), np.append(cuts, len(ids))
         for i, start, end in zip(group, starts, ends, strict=True):
@@ -64,7 +65,7 @@ def token_pieces(docs: DataFrame, model: str, end_id: int = 2, window: int = 409
 
     ``model`` is the JSON of a tokenizer that never joins text across white
     space, so the ids of a text are those of its words in order. Texts stay where
-    they are read; each task encodes a word when it first meets it. Returns
+    they are read; each worker encodes a word when it first meets it. Returns
     ``id_col``, ``start``, ``length``, ``ids_crc32`` (of little-endian unsigned
     32-bit ids), ``doc_tokens`` and, if asked for, ``ids``. A null or empty text
     has the end id alone.
@@ -73,12 +74,10 @@ def token_pieces(docs: DataFrame, model: str, end_id: int = 2, window: int = 409
     end, size = end_id.to_bytes(4, "little"), 4 * window
 
     def encode(batches):
-        tokenizer, ids_of = _tokenizer(shared.value), {}
+        tokenizer, ids_of = _encoder(shared.value)
         for batch in batches:
             bodies = [body or b"" for body in batch["body"].to_pylist()]
             new = list(set().union(*map(bytes.split, bodies)) - ids_of.keys())
-            if len(ids_of) + len(new) > KNOWN_WORDS:
-                ids_of, new = {}, list(set().union(*map(bytes.split, bodies)))
             ids_of.update(zip(new, (ids.tobytes() for ids in _encode_words(tokenizer, new)), strict=True))
             source, rows = [], []
             for k, body in enumerate(bodies):
@@ -88,6 +87,9 @@ def token_pieces(docs: DataFrame, model: str, end_id: int = 2, window: int = 409
                     source.append(k)
                     rows.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
                                  np.frombuffer(piece, "<u4") if with_ids else None))
+            if len(ids_of) > KNOWN_WORDS:
+                for word in new:
+                    del ids_of[word]
             columns = list(zip(*rows)) if rows else [()] * 5
             keep = 5 if with_ids else 4
             types = [*[pa.int64()] * 4, pa.list_(pa.int64())]
