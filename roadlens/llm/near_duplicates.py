@@ -22,6 +22,14 @@ from roadlens.llm.tables import written
 from roadlens.llm.text import windows
 
 JOB = "near_duplicates"
+#: K-mers of a text that are hashed for all sketches together.
+STRETCH = 1 << 16
+
+
+def _mixed(labelled: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Each sketch's own order of the labelled k-mers; one row per sketch."""
+    out = (labelled ^ seeds[0]) * seeds[1]
+    return out ^ out >> np.uint64(32)
 
 
 def order_sketches(words: list[bytes], sketches: int, sampled: int) -> np.ndarray:
@@ -35,16 +43,22 @@ def order_sketches(words: list[bytes], sketches: int, sampled: int) -> np.ndarra
     occurrence = np.empty(len(grams), np.uint64)
     occurrence[order] = place - np.maximum.accumulate(np.where(first, place, 0))
     labelled = (grams ^ occurrence * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0x9FB21C651E98DF25)
-    out = np.empty(sketches, np.uint64)
-    seeds = np.random.default_rng(5).integers(1, 2 ** 63, (sketches, 2), np.int64).astype(np.uint64) | np.uint64(1)
-    for k, (flip, factor) in enumerate(seeds):
-        mixed = (labelled ^ flip) * factor
-        mixed ^= mixed >> np.uint64(32)
-        at = np.sort(np.argpartition(mixed, sampled - 1)[:sampled]) if len(mixed) > sampled else place
-        value = flip
-        for gram in grams[at].tolist():
-            value = np.uint64(xxhash.xxh64_intdigest(gram.to_bytes(8, "little"), int(value)))
-        out[k] = value
+    seeds = np.random.default_rng(5).integers(1, 2 ** 63, (2, sketches, 1), np.int64).astype(np.uint64) | np.uint64(1)
+    every, found = np.arange(sketches), []
+    for start in range(0, len(grams), STRETCH):
+        mixed = _mixed(labelled[None, start:start + STRETCH], seeds)
+        for _ in range(min(sampled, mixed.shape[1])):
+            at = mixed.argmin(1)
+            mixed[every, at] = np.iinfo(np.uint64).max
+            found.append(at + start)
+    places = np.stack(found, 1)
+    if len(grams) > STRETCH:
+        least = np.argsort(_mixed(labelled[places], seeds), axis=1)[:, :sampled]
+        places = np.take_along_axis(places, least, axis=1)
+    out = seeds[0, :, 0]
+    for at in np.sort(places, axis=1).T:
+        out = (out ^ grams[at]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
     return out
 
 
@@ -138,12 +152,14 @@ def _links(waiting: DataFrame, texts: DataFrame, part: int = 256) -> DataFrame |
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      sketches: int = 16, sampled: int = 4) -> DataFrame:
+                      sketches: int = 64, sampled: int = 3) -> DataFrame:
     """``id_col`` and ``class_id``, the smallest id among a row's near-duplicates, per row.
 
-    Near-duplicates have a word-level edit similarity of 0.8 or more, directly or
-    through other texts. With 16 sketches of 4 k-mers, texts that share 0.8 of
-    their five-word k-mers meet in some sketch with a chance above 0.999. Texts
+    Texts are linked if they share a sketch and their word-level edit similarity is
+    0.8 or more; a class holds all texts that links join. Texts that share 0.8 of
+    their five-word k-mers always meet in practice, as do those with up to a tenth of
+    their words replaced at random places. Of pairs with 15 % replaced, which share a
+    quarter of their k-mers, about 7 in 10 meet, with 19 % about 4 in 10. Texts
     with equal words are one class, and so are all texts without words, null
     included. A row without an id has a null class.
     """
@@ -152,10 +168,14 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                        .select("digest", "_first.*"), JOB)
     keys = (distinct.select("id", F.posexplode("sketches").alias("place", "sketch"))
             .select("id", F.xxhash64("place", "sketch").alias("key")))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    # Sketches shared by the same texts are one bucket; two hashes stand for the set of its ids.
+    members = [F.bit_xor(F.xxhash64(F.lit(k), "id")).alias(f"members_{k}") for k in range(2)]
+    shared = (keys.groupBy("key").agg(F.count("*").alias("n"), *members).filter("n > 1")
+              .groupBy("n", "members_0", "members_1").agg(F.min("key").alias("key")).select("key"))
     waiting = written(keys.join(shared, "key"), JOB)
+    # As a table of its own, the ids have a known size, and texts stay in place while it is small.
     texts = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("body"))
-                    .join(waiting.select("id").distinct(), "id"), JOB)
+                    .join(written(waiting.select("id").distinct(), JOB), "id"), JOB)
     links = _links(waiting, texts)
     classes = distinct.select("digest", F.col("id").alias("class_id"))
     if links is not None:

@@ -137,6 +137,27 @@ def test_copies_meet_their_original_whatever_its_id(spark):
     assert found == {k: k // 11 * 11 for k in range(len(texts_))}
 
 
+def test_scattered_edits_are_found(spark):
+    r = random.Random(8)
+    pairs = []
+    for k in range(100):
+        words = prose(400, 9000 + k).split()
+        pairs.append(" ".join(f"{w}{k}" for w in words))
+        for at in r.sample(range(400), 40):
+            words[at] = "new"
+        pairs.append(" ".join(f"{w}{k}" for w in words))
+    found = {row.doc_id: row.class_id for row in near_duplicates.duplicate_classes(frame(spark, pairs)).collect()}
+    assert sum(found[k] == found[k + 1] for k in range(0, 200, 2)) >= 97
+    assert all(found[k] in (k, k - 1) for k in found)
+
+
+def test_sketches_of_very_long_texts(monkeypatch):
+    words = [f"w{k % 700}".encode() for k in range(3_000)]
+    whole = near_duplicates.order_sketches(words, 16, 3)
+    monkeypatch.setattr(near_duplicates, "STRETCH", 256)
+    assert (near_duplicates.order_sketches(words, 16, 3) == whole).all()
+
+
 def test_blocks_of_a_bucket_compare_all_texts(spark):
     """Texts unlike the smallest id are linked within and across the parts of their bucket."""
     families = [[" ".join(prose(100, 8000 + f).split()[k:]) for k in range(6)] for f in range(5)]
