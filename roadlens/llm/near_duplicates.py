@@ -27,9 +27,9 @@ STRETCH = 1 << 16
 
 
 def _mixed(labelled: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Each sketch's own order of the labelled k-mers; one row per sketch."""
+    """Each sketch's own order of the labelled k-mers, in 32 bits; one row per sketch."""
     out = (labelled ^ seeds[0]) * seeds[1]
-    return out ^ out >> np.uint64(32)
+    return out ^ out >> np.uint32(16)
 
 
 def order_sketches(words: list[bytes], sketches: int, sampled: int) -> np.ndarray:
@@ -43,19 +43,20 @@ def order_sketches(words: list[bytes], sketches: int, sampled: int) -> np.ndarra
     occurrence = np.empty(len(grams), np.uint64)
     occurrence[order] = place - np.maximum.accumulate(np.where(first, place, 0))
     labelled = (grams ^ occurrence * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0x9FB21C651E98DF25)
-    seeds = np.random.default_rng(5).integers(1, 2 ** 63, (2, sketches, 1), np.int64).astype(np.uint64) | np.uint64(1)
+    labelled = (labelled >> np.uint64(32)).astype(np.uint32)
+    seeds = np.random.default_rng(5).integers(1, 2 ** 32, (2, sketches, 1), np.uint32) | np.uint32(1)
     every, found = np.arange(sketches), []
     for start in range(0, len(grams), STRETCH):
         mixed = _mixed(labelled[None, start:start + STRETCH], seeds)
         for _ in range(min(sampled, mixed.shape[1])):
             at = mixed.argmin(1)
-            mixed[every, at] = np.iinfo(np.uint64).max
+            mixed[every, at] = np.iinfo(np.uint32).max
             found.append(at + start)
     places = np.stack(found, 1)
     if len(grams) > STRETCH:
         least = np.argsort(_mixed(labelled[places], seeds), axis=1)[:, :sampled]
         places = np.take_along_axis(places, least, axis=1)
-    out = seeds[0, :, 0]
+    out = seeds[0, :, 0].astype(np.uint64)
     for at in np.sort(places, axis=1).T:
         out = (out ^ grams[at]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
