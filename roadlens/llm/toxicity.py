@@ -1,10 +1,11 @@
 """Toxicity from character n-grams scaled by naive Bayes log-count ratios.
 
-Every n-gram of a text's lower-cased bytes sets one of 2^21 hashed features.
-A feature's value is its naive Bayes log-count ratio between toxic and other
-training texts, and a logistic regression over these values gives the score. The
-product of ratio and weight is one number per feature, so that a text is scored
-by looking up its distinct n-grams.
+The n-grams of several lengths in a text's lower-cased bytes fall into 2^21
+hashed features. A feature's value is its share of the text's n-grams times its
+naive Bayes log-count ratio between toxic and other training texts, and a logistic
+regression over these values gives the score. So an insult that clean texts hold
+now and then tells by how often it occurs. The product of ratio and weight is one
+number per feature, and a text is scored by the mean of that number over its n-grams.
 """
 
 from __future__ import annotations
@@ -16,22 +17,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 5
+from roadlens.llm.tables import written
+
+GRAMS = (3, 5, 7)
 BITS = 21
+#: Shares are counted per this many n-grams, which keeps the values near 1.
+PER = 1000
 
 
 def features(text: bytes | None) -> np.ndarray:
-    """Distinct hashed n-grams of a text between two spaces, in order."""
+    """The hashed n-grams of a text between two spaces, repeats included."""
     body = np.frombuffer(b" " + b" ".join((text or b"").lower().split()) + b" ", np.uint8)
-    n = len(body) - GRAM + 1
-    if n <= 0:
-        return np.empty(0, np.int32)
-    packed = np.zeros(n, np.uint64)
-    for k in range(GRAM):
-        packed = packed << np.uint64(8) | body[k:k + n]
-    hashed = (packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)
-    found = np.sort(hashed.astype(np.int32))
-    return found[np.append(True, found[1:] != found[:-1])]
+    packed, found = np.zeros(len(body), np.uint64), []
+    for k in range(min(max(GRAMS), len(body))):
+        packed = packed[:len(body) - k] << np.uint64(8) | body[k:]
+        if k + 1 in GRAMS:
+            mixed = (packed << np.uint64(3) | np.uint64(k + 1)) * np.uint64(0x9E3779B97F4A7C15)
+            found.append((mixed >> np.uint64(64 - BITS)).astype(np.int32))
+    return np.concatenate(found) if found else np.empty(0, np.int32)
+
+
+def shares(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct features in order, and how many of ``PER`` n-grams each takes."""
+    found, counts = np.unique(features(text), return_counts=True)
+    return found, (counts * (PER / max(counts.sum(), 1))).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -42,50 +51,68 @@ class Classifier:
     bias: float
 
     def score(self, text: bytes | None) -> float:
-        total = self.bias + float(self.weights[features(text)].sum(dtype=np.float64))
+        found = features(text)
+        total = self.bias + PER * float(self.weights[found].sum(dtype=np.float64)) / max(len(found), 1)
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit(sets: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: int = 200,
-        alpha: float = 1.0, decay: float = 1e-4) -> Classifier:
-    """Fit on feature sets and their 0/1 marks.
+def fit(column: np.ndarray, value: np.ndarray, row: np.ndarray, toxic: np.ndarray, toxic_share: float,
+        steps: int = 150, decay: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on ``value`` at (``row``, ``column``) and 0/1 marks.
 
     Classes weigh as much as they do in all labelled texts (``toxic_share``).
     With texts of one class only, every text scores that class's share.
     """
     share = min(max(toxic_share, 1e-3), 1 - 1e-3)
-    if not len(sets) or toxic.min() == toxic.max():
-        return Classifier(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))))
+    size = int(column.max()) + 1 if len(column) else 0
+    weights, bias = np.zeros(size), np.log(share / (1 - share))
+    if not len(toxic) or toxic.min() == toxic.max():
+        return weights, float(bias)
     mark = toxic.astype(np.float64)
-    counts = np.zeros((2, 1 << BITS))
-    for found, kind in zip(sets, toxic):
-        counts[kind, found] += 1
-    counts = counts[:, used := np.flatnonzero(counts.any(0))] + alpha
-    ratio = np.log(counts[1] / counts[1].sum() / (counts[0] / counts[0].sum()))
-    # Ratios within three standard errors of 0 would only add noise to long texts.
-    rates = np.log(counts[1] / (mark.sum() + alpha) / (counts[0] / ((1 - mark).sum() + alpha)))
-    telling = np.abs(rates) > 3 * np.sqrt(1 / counts[0] + 1 / counts[1])
-    ratio, used = ratio[telling], used[telling]
-    place = np.full(1 << BITS, -1, np.int32)
-    place[used] = np.arange(len(used))
-    columns = [c[c >= 0] for c in (place[found] for found in sets)]
-    column, row = np.concatenate(columns), np.repeat(np.arange(len(sets)), [len(c) for c in columns])
     balance = np.where(mark == 1, share / mark.mean(), (1 - share) / (1 - mark.mean()))
     balance /= balance.sum()
-    values = ratio[column]
-    weights, bias = np.zeros(len(used)), np.log(share / (1 - share))
-    squares, bias_squares = np.full(len(used), 1e-12), 1e-12
+    squares, bias_squares = np.full(size, 1e-12), 1e-12
     for _ in range(steps):
-        total = np.bincount(row, values * weights[column], len(sets)) + bias
+        total = np.bincount(row, value * weights[column], len(mark)) + bias
         error = balance * (mark - 1 / (1 + np.exp(-np.clip(total, -30, 30))))
-        slope = np.bincount(column, values * error[row], len(used)) - decay * weights
+        slope = np.bincount(column, value * error[row], size) - decay * weights
         squares += slope * slope
-        weights += 0.05 * slope / np.sqrt(squares)
+        weights += 0.1 * slope / np.sqrt(squares)
         bias_squares += error.sum() ** 2
         bias += 0.2 * error.sum() / np.sqrt(bias_squares)
-    table = np.zeros(1 << BITS, np.float32)
-    table[used] = ratio * weights
-    return Classifier(table, float(bias))
+    return weights, float(bias)
+
+
+def log_count_ratios(rows: DataFrame, least_texts: int = 3, least_ratio: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
+    """Features that tell toxic from other texts, in order, and their naive Bayes log-count ratios.
+
+    ``rows`` has ``toxic`` and ``body``. A feature must occur in ``least_texts`` texts, however
+    many there are, and differ between the classes by ``least_ratio``. At most 2^21 rows come back.
+    """
+    def count(batches):
+        total, texts = np.zeros((2, 1 << BITS)), np.zeros(1 << BITS, np.int64)
+        for batch in batches:
+            for kind, body in zip(batch["toxic"].to_pylist(), batch["body"].to_pylist()):
+                found, value = shares(body)
+                total[kind, found] += value
+                texts[found] += 1
+        used = np.flatnonzero(texts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int32)), pa.array(texts[used]), *map(pa.array, total[:, used])],
+            ["feature", "texts", "clean", "toxic"])
+
+    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
+    if not clean or not toxic:
+        return np.empty(0, np.int32), np.empty(0)
+    # Both classes start with two texts' worth of the feature at one in PER, dealt by class size.
+    start = 2 / (clean + toxic)
+    found = (rows.mapInArrow(count, "feature int, texts bigint, clean double, toxic double").groupBy("feature")
+             .agg(F.sum("texts").alias("texts"), F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+             .withColumn("ratio", F.log((F.col("toxic") / toxic + start) / (F.col("clean") / clean + start)))
+             .filter((F.col("texts") >= least_texts) & (F.abs("ratio") >= least_ratio))
+             .select("feature", "ratio").toPandas().sort_values("feature"))
+    return found["feature"].to_numpy(np.int32), found["ratio"].to_numpy(np.float64)
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000, id_col: str = "doc_id",
@@ -94,26 +121,40 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000, id_col: str
 
     They are the first by a hash of the id, so the same rows give the same
     model. Null and other labels are left out. Only these ids are broadcast, and
-    a text sends at most 2^21 features to the driver.
+    a text sends its telling features to the driver, at most 2^21.
     """
     marks = labels.filter(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     totals = {r.toxic: r["count"] for r in marks.groupBy("toxic").count().collect()}
     chosen = [marks.filter(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(per_class) for k in (0, 1)]
-    rows = (docs.select(F.col(id_col).alias("id"),
-                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
-            .join(F.broadcast(chosen[0].union(chosen[1])), "id").select("toxic", "body"))
+    rows = written(docs.select(F.col(id_col).alias("id"),
+                               F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
+                   .join(F.broadcast(chosen[0].union(chosen[1])), "id").select("toxic", "body"), "toxicity")
+    telling, ratio = log_count_ratios(rows)
+    shared = docs.sparkSession.sparkContext.broadcast(telling)
 
     def found(batches):
+        place = np.full(1 << BITS, -1, np.int32)
+        place[shared.value] = np.arange(len(shared.value))
         for batch in batches:
-            sets = [features(b) for b in batch["body"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([s.tobytes() for s in sets])],
-                                             ["toxic", "features"])
-
-    sample = rows.mapInArrow(found, "toxic int, features binary").collect()
-    sets = [np.frombuffer(r.features, np.int32) for r in sample]
+            columns, values = [], []
+            for body in batch["body"].to_pylist():
+                column, value = shares(body)
+                column = place[column]
+                columns.append(column[column >= 0].tobytes())
+                values.append(value[column >= 0].tobytes())
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(columns, pa.binary()),
+                                              pa.array(values, pa.binary())], ["toxic", "columns", "values"])
+
+    sample = rows.mapInArrow(found, "toxic int, columns binary, values binary").toPandas()
+    column = np.frombuffer(b"".join(sample["columns"]), np.int32)
+    value = np.frombuffer(b"".join(sample["values"]), np.float32) * ratio[column].astype(np.float32)
+    row = np.repeat(np.arange(len(sample), dtype=np.int32), sample["columns"].map(len).to_numpy(np.int64) // 4)
     share = totals.get(1, 0) / max(1, sum(totals.values()))
-    return fit(sets, np.array([r.toxic for r in sample]), share)
+    weights, bias = fit(column, value, row, sample["toxic"].to_numpy(np.int64), share)
+    table = np.zeros(1 << BITS, np.float32)
+    table[telling[:len(weights)]] = ratio[:len(weights)] * weights
+    return Classifier(table, bias)
 
 
 def scorer(classifier: Classifier, df: DataFrame):

@@ -283,6 +283,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert docs.select(nothing(F.col("text")).alias("s")).filter("s < 0.3").count() == len(bodies) + len(ODD)
 
 
+def test_toxicity_by_how_often_a_stem_occurs(spark):
+    # A stem of an invented language: once in every clean text, five times in every toxic one.
+    def text(k):
+        stems = [f"{prose(12, 40 * k + j)} zork{'aeiou'[(j + k) % 5]}m" for j in range(5 if k % 4 == 0 else 1)]
+        return " ".join(stems + [prose(12 if k % 4 == 0 else 60, 9000 + k)])
+    docs = frame(spark, [text(k) for k in range(320)])
+    labels = docs.filter("doc_id < 240").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    score = toxicity.scorer(toxicity.train(docs, labels), docs)
+    found = {r.doc_id: r.s >= 0.3 for r in docs.select("doc_id", score(F.col("text")).alias("s")).collect()}
+    assert sum(found[k] == (k % 4 == 0) for k in range(240, 320)) >= 76
+
+
 def test_packing_round_trip(spark, texts):
     path = jobs.vocabulary_file()
     with open(path, encoding="utf-8") as file:
