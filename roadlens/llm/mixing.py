@@ -67,18 +67,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     an empty result. The top ``block_bits`` of a key are its block, so a task sorts
     a 1024th of a source by default.
     """
+    block, key = _place(id_col, seed, block_bits)
     sizes = written(docs.select(F.col(id_col), *carried, F.col(source_col).alias("source"),
-                                word_count(F.col(text_col)).alias("size"))
-                    .withColumn("_key", F.xxhash64(F.col(id_col), F.lit(seed)))
-                    .withColumn("_block", F.shiftrightunsigned("_key", 64 - block_bits)),
-                    "mixing")
+                                word_count(F.col(text_col)).alias("size"), block, key), "mixing")
     return _take(sizes, source_targets(sizes, weights, share, most), id_col, carried)
 
 
+def _place(id_col: str, seed: int, block_bits: int) -> tuple[Column, Column]:
+    """A row's block and its key, by which it enters its source's mix."""
+    key = F.xxhash64(F.col(id_col), F.lit(seed))
+    return F.shiftrightunsigned(key, 64 - block_bits).alias("_block"), key.alias("_key")
+
+
 def _take(sizes: DataFrame, targets: DataFrame, id_col: str, carried: Sequence[str] = ()) -> DataFrame:
     earlier = Window.partitionBy("source").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("source", "_block").orderBy("_key", id_col, "size").rowsBetween(
+    inside = Window.partitionBy("source", "_block").orderBy("_key", id_col, *carried, "size").rowsBetween(
         Window.unboundedPreceding, -1)
     zero = F.lit(0).cast("bigint")
     starts = (sizes.groupBy("source", "_block").agg(F.sum("size").alias("_words"))
@@ -95,3 +99,29 @@ def _take(sizes: DataFrame, targets: DataFrame, id_col: str, carried: Sequence[s
     left = budget - passes * F.col("source_size") - F.col("_start") - F.col("_inside")
     taken = passes * F.col("size") + F.greatest(zero, F.least(F.col("size"), left))
     return joined.select(id_col, "source", "size", "source_size", "target", taken.alias("taken"), *carried)
+
+
+def mixed_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+               seed: int = 0, block_bits: int = 10) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix`` takes them, with all their columns.
+
+    A document that the budget cuts counts as whole if most of it is taken. Rows
+    without words are left out. A source is cut at one place in its order, so that place and
+    the number of copies on either side decide every row where it lies.
+    """
+    rows = written(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row")), "mixing")
+    block, key = _place("_id", seed, block_bits)
+    place = F.struct(block, key, "_id", "_row").alias("_place")
+    own = [F.col("_doc")[c].alias(name) for c, name in ((id_col, "_id"), (text_col, "_text"), (source_col, "source"))]
+    taken = mix(rows.select("_row", *own), seed=seed, block_bits=block_bits, id_col="_id", text_col="_text",
+                source_col="source", carried=["_row"])
+    times = F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")
+    cuts = written(taken.filter("size > 0").select("source", times, place)
+                   .groupBy("source", "_times").agg(F.max("_place").alias("_last"))
+                   .groupBy("source").agg(F.min("_times").alias("_few"), F.max(F.struct("_times", "_last")).alias("_most")),
+                   "mixing")
+    copies = F.when(F.col("_place") <= F.col("_most._last"), F.col("_most._times")).otherwise(F.col("_few"))
+    return (rows.select("_doc", "_row", *own).filter(F.col("_text").rlike(WORD)).select("_doc", "source", place).alias("d")
+            .join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
+            .withColumn("_copies", copies).filter("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("_doc.*"))

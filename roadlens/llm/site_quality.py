@@ -73,19 +73,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     priors. ``score`` is the chance that a document is good, and ``kept`` says
     whether it is ``least`` or more. Null sites and paths are groups of their own.
     Null and empty texts have the evidence of a text of no words. Without labels every row scores 0.5.
+    With ``carried`` columns the texts are measured a second time, so that no copy of these columns is written.
     """
-    table = written(
+    measured = (
         docs.select(F.col(id_col).alias("id"), *carried, F.col(site_col).alias("site"), F.col(path_col).alias("path"),
                     measures(F.col(text_col).cast("binary")).alias("_m"))
         .select("id", *carried, "site", "path", "_m.*")
-        .select("id", *carried, "site", "path", *[F.expr(e).cast("double").alias(k) for k, e in EVIDENCE.items()]),
-        "site_quality")
+        .select("id", *carried, "site", "path", *[F.expr(e).cast("double").alias(k) for k, e in EVIDENCE.items()]))
+    table = written(measured.drop(*carried), "site_quality")
     known = (table.join(labels.select(F.col(id_col).alias("id"), "quality"), "id")
              .filter("quality in (0, 1)").orderBy(F.xxhash64("id")).limit(sample)
              .select("quality", *EVIDENCE).toPandas())
     weights, bias = fit_evidence(known[list(EVIDENCE)].to_numpy(float), known["quality"].to_numpy(float))
     total = sum((F.col(k) * float(w) for k, w in zip(EVIDENCE, weights)), F.lit(bias))
-    scored = table.select("id", *carried, "site", "path", (1 / (1 + F.exp(-total))).alias("evidence"))
+    evidence = (1 / (1 + F.exp(-total))).alias("evidence")
+    scored = table.select("site", "path", evidence)
 
     paths = written(scored.groupBy("site", "path").agg(
         F.count("*").alias("n"), F.sum("evidence").alias("total"),
@@ -95,13 +97,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                       F.sum("squares").alias("squares")).first()
     mean = whole.total / whole.n if whole.n else 0.5
     spread = max(whole.squares / whole.n - mean ** 2, 1e-9) if whole.n else 1.0
-    grouped = (paths.alias("p").join(sites.alias("s"), F.col("p.site").eqNullSafe(F.col("s.site")))
-               .select("p.*", "s.site_n", "s.site_total"))
+    grouped = written(paths.alias("p").join(sites.alias("s"), F.col("p.site").eqNullSafe(F.col("s.site")))
+                      .select("p.*", "s.site_n", "s.site_total"), "site_quality")
     by_site = _strength(sites.select(F.col("site_n").alias("n"), F.col("site_total").alias("total")),
                         F.lit(mean), spread)
     by_path = _strength(grouped, F.col("site_total") / F.col("site_n"), spread)
 
-    joined = (scored.alias("d").join(grouped.alias("g"), F.col("d.site").eqNullSafe(F.col("g.site"))
+    every = (measured if carried else table).select("id", *carried, "site", "path", evidence)
+    joined = (every.alias("d").join(grouped.alias("g"), F.col("d.site").eqNullSafe(F.col("g.site"))
                                      & F.col("d.path").eqNullSafe(F.col("g.path")))
               .select("d.id", *[f"d.{c}" for c in carried], "d.evidence", "g.n", "g.total", "g.site_n", "g.site_total"))
     site_prior = ((F.col("site_total") - F.col("evidence") + by_site * mean)

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from roadlens.llm import mixing
 
 
 def test_stages_keep_columns_and_the_last_one_packs(spark):
@@ -34,3 +35,24 @@ def test_rows_with_null_and_repeated_ids_stay(spark):
     mixed = corpus_pipeline.mix_sources(spark, odd, folder)
     assert mixed.filter("doc_id is null").count() > 0
     assert mixed.groupBy("text").count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_stages_take_empty_tables_null_texts_and_any_column_name(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    named = docs.select("*", *[F.lit(7).alias(c) for c in ("_row", "_times", "_key", "id", "site", "size", "_copies")])
+    for rows in (named.limit(0), named.filter("doc_id % 10 = 0").withColumn("text", F.lit(None).cast("string")), named):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, rows, folder)
+            assert kept.columns == named.columns, name
+            assert kept.filter("_row != 7 or _times != 7 or _copies != 7 or size != 7").isEmpty(), name
+            assert kept.count() <= 2 * rows.count()
+    assert kept.count() > 0
+
+
+def test_mixed_rows_follow_the_mix(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    taken = {r.doc_id: round(r.taken / r.size) for r in mixing.mix(docs).filter("size > 0").collect()}
+    found = {r.doc_id: r["count"] for r in mixing.mixed_rows(docs).groupBy("doc_id").count().collect()}
+    assert found == {k: n for k, n in taken.items() if n}
