@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from roadlens.llm.alignment import may_be_similar, similar, word_pairs
 from roadlens.llm.components import stars
-from roadlens.llm.tables import written
+from roadlens.llm.tables import settled, written
 from roadlens.llm.text import windows
 
 JOB = "near_duplicates"
@@ -87,24 +87,51 @@ def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(similar(list(zip(left.to_pylist(), right.to_pylist()))), pa.bool_())
 
 
-def _met(table: pa.Table) -> pa.Table:
-    """Links between the classes of one block, after comparing all texts that are not yet linked.
+def _signs(texts: DataFrame) -> DataFrame:
+    """``id``, ``length`` in words and ``pairs``, the word-pair counts in a byte each, of every text."""
+    def measure(batches):
+        for batch in batches:
+            bodies = batch["body"].to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array([len(b.split()) for b in bodies], pa.int32()),
+                 pa.array([word_pairs(b).astype(np.uint8).tobytes() for b in bodies], pa.binary())],
+                ["id", "length", "pairs"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(measure, f"id {kind}, length int, pairs binary")
+
+
+def _untried(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts of a block may be alike and are not yet linked, as a matrix, and their classes as numbers.
 
     A block holds one part of a bucket, or two parts whose texts are compared across.
     Two texts that share several buckets (``keys``) are compared in the one with the smallest key.
     """
-    ids, bodies = table["id"], table["body"].to_pylist()
     _, classes = np.unique(np.array(table["root"].to_pylist()), return_inverse=True)
-    slots = table["slot"].to_numpy()
+    untried = np.zeros((len(classes), len(classes)), bool)
+    if len(classes) < 2:
+        return untried, classes
+    slots, lengths = table["slot"].to_numpy(), table["length"].to_numpy()
     across = slots.min() != slots.max()
-    lengths = np.array([len(b.split()) for b in bodies])
-    pairs = np.stack([word_pairs(b) for b in bodies])
+    pairs = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint8).reshape(len(classes), -1).astype(np.int16)
     key, keys = table["key"][0].as_py(), [set(k) for k in table["keys"].to_pylist()]
-    untried = np.zeros((len(bodies), len(bodies)), bool)
-    for k in range(len(bodies) - 1):
+    for k in range(len(classes) - 1):
         others = k + 1 + np.flatnonzero((classes[k + 1:] != classes[k]) & (not across or slots[k + 1:] != slots[k]))
         others = others[may_be_similar(pairs[k], lengths[k], pairs[others], lengths[others])]
         untried[k, [o for o in others if min(keys[k] & keys[o]) == key]] = True
+    return untried, classes
+
+
+def _hopeful(table: pa.Table) -> pa.Table:
+    """The texts of a block that have another to be compared with."""
+    untried, _ = _untried(table)
+    return table.filter(pa.array(untried.any(0) | untried.any(1)))
+
+
+def _met(table: pa.Table) -> pa.Table:
+    """Links between the classes of one block, after comparing all texts that are not yet linked."""
+    ids, bodies = table["id"], table["body"].to_pylist()
+    untried, classes = _untried(table)
     nodes, roots, tries = [], [], 1
     # A few pairs of every text at a time: once two classes are linked, their other pairs need no alignment.
     while len((found := np.argwhere(untried & (classes[:, None] != classes)))):
@@ -148,7 +175,10 @@ def _links(waiting: DataFrame, texts: DataFrame, part: int = 256) -> DataFrame |
                       "slot", "id", "root"))
     kind = texts.schema["id"].dataType.simpleString()
     keys = members.groupBy("id").agg(F.collect_list("key").alias("keys"))
-    return links.union(written(blocks.join(keys, "id").join(texts, "id").groupBy("key", "low", "high")
+    # Lengths and word-pair counts go first; a text follows only to blocks where it has a possible partner.
+    blocks = blocks.join(keys, "id").join(written(_signs(texts), JOB), "id")
+    hopeful = written(blocks.groupBy("key", "low", "high").applyInArrow(_hopeful, blocks.schema), JOB)
+    return links.union(written(hopeful.join(texts, "id").groupBy("key", "low", "high")
                                .applyInArrow(_met, f"node {kind}, root {kind}"), JOB))
 
 
@@ -164,6 +194,10 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     with equal words are one class, and so are all texts without words, null
     included. A row without an id has a null class.
     """
+    return settled(docs.sparkSession, JOB, lambda: _classes(docs, id_col, text_col, sketches, sampled))
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str, sketches: int, sampled: int) -> DataFrame:
     table = written(sketch_table(docs, id_col, text_col, sketches, sampled), JOB)
     distinct = written(table.groupBy("digest").agg(F.min(F.struct("id", "sketches")).alias("_first"))
                        .select("digest", "_first.*"), JOB)
