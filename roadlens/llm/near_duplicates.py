@@ -68,8 +68,8 @@ def sketch_table(docs: DataFrame, id_col: str, text_col: str, sketches: int, sam
     def sketch(batches):
         for batch in batches:
             digests, found = [], []
-            for body in batch["body"].to_pylist():
-                words = (body or b"").split()
+            for body in batch["body"]:
+                words = (body.as_py() or b"").split()
                 digests.append(xxhash.xxh3_128_digest(b" ".join(words)))
                 found.append(order_sketches(words, sketches, sampled).view(np.int64) if words else [])
             yield pa.RecordBatch.from_arrays(
@@ -84,17 +84,20 @@ def sketch_table(docs: DataFrame, id_col: str, text_col: str, sketches: int, sam
 
 @F.arrow_udf(T.BooleanType())
 def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(similar(list(zip(left.to_pylist(), right.to_pylist()))), pa.bool_())
+    # A batch may hold thousands of pairs; their words are in memory for a few hundred at a time.
+    found = []
+    for at in range(0, len(left), 512):
+        found += similar(list(zip(left.slice(at, 512).to_pylist(), right.slice(at, 512).to_pylist())))
+    return pa.array(found, pa.bool_())
 
 
 def _signs(texts: DataFrame) -> DataFrame:
     """``id``, ``length`` in words and ``pairs``, the word-pair counts in a byte each, of every text."""
     def measure(batches):
         for batch in batches:
-            bodies = batch["body"].to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([len(b.split()) for b in bodies], pa.int32()),
-                 pa.array([word_pairs(b).astype(np.uint8).tobytes() for b in bodies], pa.binary())],
+                [batch["id"], pa.array([len(b.as_py().split()) for b in batch["body"]], pa.int32()),
+                 pa.array([word_pairs(b.as_py()).astype(np.uint8).tobytes() for b in batch["body"]], pa.binary())],
                 ["id", "length", "pairs"])
 
     kind = texts.schema["id"].dataType.simpleString()

@@ -90,7 +90,7 @@ def log_count_ratios(rows: DataFrame, least_texts: int = 3, least_ratio: float =
     many there are, and differ between the classes by ``least_ratio``. At most 2^21 rows come back.
     """
     def count(batches):
-        total, texts = np.zeros((2, 1 << BITS)), np.zeros(1 << BITS, np.int64)
+        total, texts = np.zeros((2, 1 << BITS), np.float32), np.zeros(1 << BITS, np.int32)
         for batch in batches:
             for kind, body in zip(batch["toxic"].to_pylist(), batch["body"].to_pylist()):
                 found, value = shares(body)
@@ -98,7 +98,7 @@ def log_count_ratios(rows: DataFrame, least_texts: int = 3, least_ratio: float =
                 texts[found] += 1
         used = np.flatnonzero(texts)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array(texts[used]), *map(pa.array, total[:, used])],
+            [pa.array(used.astype(np.int32)), pa.array(texts[used].astype(np.int64)), *map(pa.array, total[:, used].astype(np.float64))],
             ["feature", "texts", "clean", "toxic"])
 
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
@@ -163,6 +163,6 @@ def scorer(classifier: Classifier, df: DataFrame):
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.score, text.to_pylist()), pa.float64())
+        return pa.array((shared.value.score(t.as_py()) for t in text), pa.float64())
 
     return lambda text: score(text.cast("binary"))
