@@ -10,6 +10,15 @@ from roadlens.streaming import detection, plates, report, signals
 from roadlens.streaming import events as se
 from roadlens.streaming.common import file_stream
 
+# Every micro-batch has a fixed cost and compares its rows with those stored before, so a
+# backlog of many small files is read in few batches. Streams that keep up have smaller ones.
+BATCH_BYTES = 1 << 30
+
+
+def _arriving(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The files of one table as a stream, by volume instead of one by one."""
+    return file_stream(spark, table_path(root, name), SCHEMAS[name], bytes_per_trigger=BATCH_BYTES)
+
 
 def event_store_sink(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Stream the event documents into an idempotent, date-partitioned store;
@@ -35,7 +44,7 @@ def live_feed_detection(spark: SparkSession, root: str, run: str | None = None)
     in; return the violations after the last batch."""
     run = run or output_dir(spark, "live_detection")
     profiles = Tables(spark, root).camera_profiles
-    feed = file_stream(spark, table_path(root, "detections"), SCHEMAS["detections"])
+    feed = _arriving(spark, root, "detections")
     for q in detection.start_live_detection(feed, profiles, f"{run}/store", f"{run}/checkpoint"):
         q.awaitTermination()
     return detection.violations(spark, profiles, f"{run}/store")

@@ -13,7 +13,7 @@ from roadlens.sources import read_table
 from roadlens.streaming import events as se
 from roadlens.streaming.common import file_stream
 from roadlens.sources import SCHEMAS
-from tests.helpers import data_dir
+from tests.helpers import data_dir, rows_of_spark, same_rows
 
 
 def _split_events(folder, parts, order=None):
@@ -72,6 +72,23 @@ def test_live_dashboard_equals_counters(spark):
     assert [r._id for r in newest] == [r._id for r in batch]
 
 
+@pytest.mark.parametrize("job", [
+    "live_feed_detection",
+])
+def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path, job):
+    whole = data_dir("sf0.001")
+    for name in ("detections", "violation_events", "plate_readings", "signal_changes", "camera_profiles"):
+        (tmp_path / f"in/{name}.parquet").mkdir(parents=True)
+        table = pq.read_table(f"{whole}/{name}.parquet")
+        step = -(-table.num_rows // 3)
+        for k in range(3):
+            pq.write_table(table.slice(k * step, step), f"{tmp_path}/in/{name}.parquet/part-{k}.parquet")
+    run = getattr(streams, job)
+    got = rows_of_spark(run(spark, f"{tmp_path}/in", f"{tmp_path}/run"))[1]
+    assert same_rows(got, rows_of_spark(run(spark, whole))[1])
+    assert {path.name for path in tmp_path.glob("run/checkpoint/**/commits/[0-9]*")} == {"0"}
+
+
 def test_sink_of_an_empty_stream_is_empty(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     table = pq.read_table(os.path.join(data_dir("sf0.001"), "violation_events.parquet"))
