@@ -54,8 +54,7 @@ def live_event_plates(spark: SparkSession, root: str, run: str | None = None) ->
     """Store event documents with their plates while plate readings stream in
     separately; return the stored events after the last batch."""
     run = run or output_dir(spark, "live_plates")
-    events, readings = (file_stream(spark, table_path(root, name), SCHEMAS[name])
-                        for name in ("violation_events", "plate_readings"))
+    events, readings = (_arriving(spark, root, name) for name in ("violation_events", "plate_readings"))
     for q in plates.start_live_plates(events, readings, f"{run}/store", f"{run}/checkpoint"):
         q.awaitTermination()
     return plates.events_with_plates(spark, f"{run}/store")

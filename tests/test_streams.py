@@ -75,6 +75,7 @@ def test_live_dashboard_equals_counters(spark):
 @pytest.mark.parametrize("job", [
     "live_feed_detection",
     "live_feed_report",
+    "live_event_plates",
 ])
 def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path, job):
     whole = data_dir("sf0.001")
