@@ -75,7 +75,7 @@ def live_operator_red_light(spark: SparkSession, root: str, run: str | None = No
     """Find red-light running by the operator's light changes while these and the
     detection feed stream in; return the violations after the last batch."""
     run = run or output_dir(spark, "live_operator_signal")
-    feed, changes = (file_stream(spark, table_path(root, name), SCHEMAS[name]) for name in ("detections", "signal_changes"))
+    feed, changes = (_arriving(spark, root, name) for name in ("detections", "signal_changes"))
     signals.start_operator_red_light(feed, changes, Tables(spark, root).camera_profiles, f"{run}/store",
                                      f"{run}/checkpoint").awaitTermination()
     return signals.operator_violations(spark, f"{run}/store")
