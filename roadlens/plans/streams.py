@@ -24,7 +24,7 @@ def event_store_sink(spark: SparkSession, root: str, run: str | None = None) ->
     """Stream the event documents into an idempotent, date-partitioned store;
     return the store's final rows."""
     run = run or output_dir(spark, "event_store")
-    events = file_stream(spark, table_path(root, "violation_events"), SCHEMAS["violation_events"])
+    events = _arriving(spark, root, "violation_events")
     se.start_event_store_sink(events, f"{run}/store", f"{run}/checkpoint").awaitTermination()
     return se.read_event_store(spark, f"{run}/store").select(*se.STORE_COLUMNS)
 
