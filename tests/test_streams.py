@@ -78,6 +78,7 @@ def test_live_dashboard_equals_counters(spark):
     "live_event_plates",
     "live_operator_red_light",
     "event_store_sink",
+    "live_dashboard_stream",
 ])
 def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path, job):
     whole = data_dir("sf0.001")
