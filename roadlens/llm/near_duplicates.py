@@ -14,7 +14,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadlens.llm.alignment import may_be_similar, similar, word_pairs
 from roadlens.llm.components import stars
@@ -82,13 +81,30 @@ def sketch_table(docs: DataFrame, id_col: str, text_col: str, sketches: int, sam
             .mapInArrow(sketch, f"id {kind}, digest binary, sketches array<bigint>"))
 
 
-@F.arrow_udf(T.BooleanType())
-def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
-    # A batch may hold thousands of pairs; their words are in memory for a few hundred at a time.
-    found = []
-    for at in range(0, len(left), 512):
-        found += similar(list(zip(left.slice(at, 512).to_pylist(), right.slice(at, 512).to_pylist())))
-    return pa.array(found, pa.bool_())
+def _like_leader(table: pa.Table) -> pa.Table:
+    """Links of the texts of a block that are similar to their leader, whose own row has its id twice."""
+    ids, leaders, bodies = (table[c].to_pylist() for c in ("id", "leader", "body"))
+    body_of = {i: body for i, leader, body in zip(ids, leaders, bodies) if i == leader}
+    others = [k for k, (i, leader) in enumerate(zip(ids, leaders)) if i != leader]
+    alike = similar([(bodies[k], body_of[leaders[k]]) for k in others])
+    found = table.take(pa.array([k for k, yes in zip(others, alike) if yes], pa.int64()))
+    return pa.table({"node": found["id"], "root": found["leader"]})
+
+
+def leader_links(pairs: DataFrame, texts: DataFrame, part: int = 256) -> DataFrame:
+    """``node`` and ``root`` of those ``pairs`` (``id``, ``leader``) whose texts are similar.
+
+    Blocks have about ``part`` pairs, however many follow one leader, so that few texts
+    are in memory at a time. A leader's text goes once to every block that needs it.
+    """
+    blocks = pairs.count() // part + 1
+    parts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
+    block = F.pmod(F.xxhash64("leader", "slot"), F.lit(blocks)).cast("int").alias("block")
+    followers = pairs.join(parts, "leader").withColumn("slot", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    leaders = parts.withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rows = followers.select("id", "leader", block).union(leaders.select(F.col("leader").alias("id"), "leader", block))
+    kind = texts.schema["id"].dataType.simpleString()
+    return rows.join(texts, "id").groupBy("block").applyInArrow(_like_leader, f"node {kind}, root {kind}")
 
 
 def _signs(texts: DataFrame) -> DataFrame:
@@ -163,10 +179,7 @@ def _links(waiting: DataFrame, texts: DataFrame, part: int = 256) -> DataFrame |
     buckets = written(waiting.join(leaders, "key").filter("id != leader"), JOB)
     if buckets.isEmpty():
         return None
-    links = written(
-        buckets.select("id", "leader").distinct().join(texts, "id").withColumnRenamed("body", "own")
-        .join(texts.withColumnRenamed("id", "leader"), "leader")
-        .filter(_alike("own", "body")).select(F.col("id").alias("node"), F.col("leader").alias("root")), JOB)
+    links = written(leader_links(written(buckets.select("id", "leader").distinct(), JOB), texts), JOB)
     roots = stars(links, JOB).withColumnRenamed("node", "id")
     members = written(buckets.select("key", "id").join(roots, "id", "left")
                       .select("key", "id", F.coalesce("root", "id").alias("root")), JOB)

@@ -168,6 +168,26 @@ def test_blocks_of_a_bucket_compare_all_texts(spark):
     assert roots == {i: (i - 1) % 5 + 1 for i in range(6, 31)}
 
 
+def test_texts_meet_their_leader_in_small_blocks(spark, monkeypatch):
+    """However many texts follow one leader, few are in memory at a time."""
+    sizes = spark.sparkContext.accumulator(0)
+    compare = near_duplicates._like_leader
+
+    def bounded(block):
+        assert len(block) <= 60
+        sizes.add(len(block))
+        return compare(block)
+
+    monkeypatch.setattr(near_duplicates, "_like_leader", bounded)
+    base = prose(50, 31).split()
+    bodies = [" ".join(base)] + [" ".join(base[:k % 25] + [f"w{k}"] + base[k % 25 + 1 + k % 2 * 20:]) for k in range(400)]
+    table = spark.createDataFrame([(i, b.encode()) for i, b in enumerate(bodies)], "id long, body binary")
+    pairs = table.filter("id > 0").selectExpr("id", "0L as leader")
+    links = near_duplicates.leader_links(pairs, table, part=10).collect()
+    assert sorted((r.node, r.root) for r in links) == [(k + 1, 0) for k in range(0, 400, 2)]
+    assert sizes.value > 400
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
