@@ -22,7 +22,9 @@ from roadlens.llm.text import windows
 
 JOB = "near_duplicates"
 #: K-mers of a text that are hashed for all sketches together.
-STRETCH = 1 << 16
+STRETCH = 1 << 13
+#: Pairs of texts aligned at once.
+PAIRS = 4096
 
 
 def _mixed(labelled: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -108,16 +110,18 @@ def leader_links(pairs: DataFrame, texts: DataFrame, part: int = 256) -> DataFra
 
 
 def _signs(texts: DataFrame) -> DataFrame:
-    """``id``, ``length`` in words and ``pairs``, the word-pair counts in a byte each, of every text."""
+    """``length`` in words and ``pairs``, the word-pair counts in a byte each, in place of every ``body``."""
     def measure(batches):
         for batch in batches:
+            bodies = batch["body"]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([len(b.as_py().split()) for b in batch["body"]], pa.int32()),
-                 pa.array([word_pairs(b.as_py()).astype(np.uint8).tobytes() for b in batch["body"]], pa.binary())],
-                ["id", "length", "pairs"])
+                [*(batch[c] for c in kept), pa.array([len(b.as_py().split()) for b in bodies], pa.int32()),
+                 pa.array([word_pairs(b.as_py()).astype(np.uint8).tobytes() for b in bodies], pa.binary())],
+                [*kept, "length", "pairs"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(measure, f"id {kind}, length int, pairs binary")
+    kept = [c for c in texts.columns if c != "body"]
+    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in kept)
+    return texts.mapInArrow(measure, f"{kinds}, length int, pairs binary")
 
 
 def _untried(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +158,7 @@ def _met(table: pa.Table) -> pa.Table:
     nodes, roots, tries = [], [], 1
     # A few pairs of every text at a time: once two classes are linked, their other pairs need no alignment.
     while len((found := np.argwhere(untried & (classes[:, None] != classes)))):
-        found = found[np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0]) < tries]
+        found = found[np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0]) < tries][:PAIRS]
         untried[found[:, 0], found[:, 1]] = False
         for (k, other), alike in zip(found, similar([(bodies[k], bodies[o]) for k, o in found])):
             if alike and classes[other] != classes[k]:
@@ -165,7 +169,7 @@ def _met(table: pa.Table) -> pa.Table:
     return pa.table({"node": ids.take(pa.array(nodes, pa.int64())), "root": ids.take(pa.array(roots, pa.int64()))})
 
 
-def _links(waiting: DataFrame, texts: DataFrame, part: int = 256) -> DataFrame | None:
+def _links(waiting: DataFrame, texts: DataFrame, part: int = 1024) -> DataFrame | None:
     """Links that join all texts that share a sketch and align, as ``node`` and ``root``.
 
     In every bucket (``key``) all texts are first compared with the smallest id,
@@ -185,14 +189,18 @@ def _links(waiting: DataFrame, texts: DataFrame, part: int = 256) -> DataFrame |
                       .select("key", "id", F.coalesce("root", "id").alias("root")), JOB)
     mixed = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
              .filter("a != b").select("key", F.ceil(F.col("n") / part).cast("int").alias("parts")))
-    blocks = (members.join(mixed, "key").withColumn("slot", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("key", F.least("slot", "with").alias("low"), F.greatest("slot", "with").alias("high"),
-                      "slot", "id", "root"))
-    kind = texts.schema["id"].dataType.simpleString()
-    keys = members.groupBy("id").agg(F.collect_list("key").alias("keys"))
+    # A text is looked up once, however many buckets and blocks it goes to.
+    crowded = written(members.join(mixed, "key").groupBy("id")
+                      .agg(F.min("root").alias("root"), F.collect_list(F.struct("key", "parts")).alias("buckets")), JOB)
     # Lengths and word-pair counts go first; a text follows only to blocks where it has a possible partner.
-    blocks = blocks.join(keys, "id").join(written(_signs(texts), JOB), "id")
+    signs = written(_signs(crowded.join(texts, "id")), JOB)
+    blocks = (signs.withColumn("at", F.explode("buckets"))
+              .withColumn("slot", F.pmod(F.xxhash64("id"), "at.parts").cast("int"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("at.parts") - 1)))
+              .select("at.key", F.least("slot", "with").alias("low"),
+                      F.greatest("slot", "with").alias("high"), "slot", "id", "root",
+                      F.col("buckets.key").alias("keys"), "length", "pairs"))
+    kind = texts.schema["id"].dataType.simpleString()
     hopeful = written(blocks.groupBy("key", "low", "high").applyInArrow(_hopeful, blocks.schema), JOB)
     return links.union(written(hopeful.join(texts, "id").groupBy("key", "low", "high")
                                .applyInArrow(_met, f"node {kind}, root {kind}"), JOB))

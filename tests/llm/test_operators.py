@@ -168,6 +168,25 @@ def test_blocks_of_a_bucket_compare_all_texts(spark):
     assert roots == {i: (i - 1) % 5 + 1 for i in range(6, 31)}
 
 
+def test_texts_of_a_large_bucket_go_to_few_blocks(spark, monkeypatch):
+    """Two thousand texts that share a passage only, and one pair of copies among them."""
+    rows = spark.sparkContext.accumulator(0)
+    choose = near_duplicates._hopeful
+
+    def counted(block):
+        rows.add(len(block))
+        return choose(block)
+
+    monkeypatch.setattr(near_duplicates, "_hopeful", counted)
+    bodies = ["same start " + " ".join(f"w{k}x{i}" for i in range(20)) for k in range(2_000)]
+    bodies[1_900] = bodies[100] + " end"
+    bodies[1] = bodies[0] + " end"
+    table = spark.createDataFrame([(i, b.encode()) for i, b in enumerate(bodies)], "id long, body binary")
+    links = near_duplicates._links(table.select("id", F.lit(1).alias("key")), table)
+    assert {r.node: r.root for r in components.stars(links).collect()} == {1: 0, 1_900: 100}
+    assert rows.value <= 2 * len(bodies)
+
+
 def test_texts_meet_their_leader_in_small_blocks(spark, monkeypatch):
     """However many texts follow one leader, few are in memory at a time."""
     sizes = spark.sparkContext.accumulator(0)
