@@ -11,6 +11,7 @@ window by their rank among pieces of equal length.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,8 +24,12 @@ from roadlens.llm.tables import written
 from roadlens.operators.sequence import number_rows
 
 UNIT = 16
-#: Words whose ids a worker remembers from task to task; further ones are encoded for each batch.
+#: Words whose ids a worker remembers from task to task; further ones are encoded for each stretch of text.
 KNOWN_WORDS = 500_000
+#: Words that are encoded in one call.
+TOGETHER = 256
+#: Bytes of text whose words are split and encoded at a time.
+STRETCH = 1 << 20
 #: Stands between words that are encoded together; words that hold it go alone.
 _BETWEEN = "\x01"
 
@@ -35,30 +40,41 @@ def _encoder(model: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     return Tokenizer.from_str(model), {}
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes], together: int = 256) -> list[np.ndarray]:
-    """Token ids of each word.
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """Token ids of each word, as little-endian 32-bit integers.
 
-    Words are encoded a few hundred at a time, which saves most of the cost of a
-    call per word, and told apart by a separator's id.
+    Words are encoded together, which saves most of the cost of a call per word,
+    and told apart by a separator's id.
     """
+    def encode(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     texts = [w.decode("utf-8", "replace") for w in words]
-    separator = tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
-    out: list = [None] * len(texts)
-    alone = [i for i, t in enumerate(texts) if _BETWEEN in t]
+    out = [encode(t).tobytes() if _BETWEEN in t else b"" for t in texts]
     rest = [i for i, t in enumerate(texts) if _BETWEEN not in t]
-    for i in alone:
-        out[i] = np.array(tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4")
-    for k in range(0, len(rest), together):
-        group = rest[k:k + together]
-        joined = f" {_BETWEEN} ".join(texts[i] for i in group)
-        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-        cuts = np.flatnonzero(ids == separator[0])
-        starts, ends = np.append(0, cuts + 1), np.append(cuts, len(ids))
-        for i, start, end in zip(group, starts, ends, strict=True):
-            out[i] = ids[start:end]
+    if not rest:
+        return out
+    ids = encode(f" {_BETWEEN} ".join(texts[i] for i in rest))
+    cuts = np.flatnonzero(ids == encode(_BETWEEN)[0])
+    starts, ends = np.append(0, cuts + 1), np.append(cuts, len(ids))
+    for i, start, end in zip(rest, starts, ends, strict=True):
+        out[i] = ids[start:end].tobytes()
     return out
 
 
+def _stretches(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts, null ones empty, in runs of about ``STRETCH`` bytes, each with the place of its first."""
+    first, size, bodies = 0, 0, []
+    for k, text in enumerate(texts):
+        bodies.append(text.as_py() or b"")
+        size += len(bodies[-1])
+        if size >= STRETCH:
+            yield first, bodies
+            first, size, bodies = k + 1, 0, []
+    if bodies:
+        yield first, bodies
+
+
 def token_pieces(docs: DataFrame, model: str, end_id: int = 2, window: int = 4096,
                  id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Cut every row's token ids, ``end_id`` last, into pieces of at most ``window``.
@@ -74,22 +90,29 @@ def token_pieces(docs: DataFrame, model: str, end_id: int = 2, window: int = 409
     end, size = end_id.to_bytes(4, "little"), 4 * window
 
     def encode(batches):
+        # A worker may hold free memory from larger batches of earlier work.
+        pa.default_memory_pool().release_unused()
         tokenizer, ids_of = _encoder(shared.value)
         for batch in batches:
-            bodies = [body or b"" for body in batch["body"].to_pylist()]
-            new = list(set().union(*map(bytes.split, bodies)) - ids_of.keys())
-            ids_of.update(zip(new, (ids.tobytes() for ids in _encode_words(tokenizer, new)), strict=True))
             source, rows = [], []
-            for k, body in enumerate(bodies):
-                ids = b"".join(map(ids_of.__getitem__, body.split())) + end
-                for start in range(0, len(ids), size):
-                    piece = ids[start:start + size]
-                    source.append(k)
-                    rows.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
-                                 np.frombuffer(piece, "<u4") if with_ids else None))
-            if len(ids_of) > KNOWN_WORDS:
-                for word in new:
-                    del ids_of[word]
+            for first, bodies in _stretches(batch["body"]):
+                new = set()
+                for body in bodies:
+                    new.update(body.split())
+                new = list(new - ids_of.keys())
+                for k in range(0, len(new), TOGETHER):
+                    group = new[k:k + TOGETHER]
+                    ids_of.update(zip(group, _encode_words(tokenizer, group), strict=True))
+                for k, body in enumerate(bodies, first):
+                    ids = b"".join(map(ids_of.__getitem__, body.split())) + end
+                    for start in range(0, len(ids), size):
+                        piece = ids[start:start + size]
+                        source.append(k)
+                        rows.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
+                                     np.frombuffer(piece, "<u4") if with_ids else None))
+                if len(ids_of) > KNOWN_WORDS:
+                    for word in new:
+                        del ids_of[word]
             columns = list(zip(*rows)) if rows else [()] * 5
             keep = 5 if with_ids else 4
             types = [*[pa.int64()] * 4, pa.list_(pa.int64())]

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -357,6 +358,14 @@ def test_packing_round_trip(spark, texts):
     assert packing.pack_documents(frame(spark, more).limit(0), model).count() == 0
 
 
+def test_packing_splits_few_texts_at_a_time():
+    bodies = [b"ab " * (k * 40_000 % 700_000) or None for k in range(40)]
+    found = list(packing._stretches(pa.array(bodies, pa.binary())))
+    assert [b for _, part in found for b in part] == [b or b"" for b in bodies]
+    assert [first for first, _ in found] == [sum(len(p) for _, p in found[:k]) for k in range(len(found))]
+    assert all(sum(map(len, part[:-1])) < packing.STRETCH for _, part in found)
+
+
 def test_packing_plan_uses_up_the_histogram():
     histogram = np.zeros(257, np.int64)
     histogram[1:] = np.random.default_rng(0).integers(0, 300, 256)
