@@ -11,6 +11,12 @@ products into one table, so that probabilities over all words sum to 1.
 
 Counts of (word before last, last word, next unit) over all training texts are
 all the training needs. Their number is bounded by the model's size.
+
+Classes and units alone would tell most words apart by their ending only. So all
+pairs of neighbouring words are counted too, however many the texts have, and the
+neural model says how to share out what these counts leave open: after a word seen
+n times, the next one has probability (pairs + r * model) / (n + r), with r rising
+more slowly than n. These add up to 1 over all words as well.
 """
 
 from __future__ import annotations
@@ -20,10 +26,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.tables import written
+from roadlens.llm.text import windows
 from roadlens.llm.word_blocks import block_words, in_blocks
 
 #: Frequent words with a unit of their own; units shared by word ending.
@@ -35,6 +43,8 @@ CONTEXTS = NEAR_FREQUENT + NEAR_ENDINGS
 #: The token that ends every text. No word is empty.
 END = b""
 SMOOTH = 0.1
+#: After a word seen n times, the model weighs as much as RESERVE * n ** RESERVE_POWER pairs.
+RESERVE, RESERVE_POWER = 3.0, 0.75
 
 
 def _ending(word: bytes) -> int:
@@ -96,6 +106,47 @@ def context_counts(texts: DataFrame, units: Units) -> DataFrame:
     return texts.mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for every token of a text and the one before it; ``hashes`` are its words'."""
+    end = _hashes([END])
+    return windows(np.concatenate((end, hashes, end)), 2)
+
+
+def pair_counts(rows: DataFrame, parts: int) -> DataFrame:
+    """How often the word pairs of every ``block`` occur in all counted rows.
+
+    ``totals`` has one count for each distinct pair of the block, by rising hash. A
+    range of hashes is a ``part``, with a row of its own.
+    """
+    def distinct(table: pa.Table) -> pa.Table:
+        found = [_pairs(_hashes(body.as_py().lower().split())) for body in table["body"]]
+        weight = np.repeat(table["counted"].to_numpy().astype(np.int64), [len(f) for f in found])
+        pairs, at = np.unique(np.concatenate(found), return_inverse=True)
+        n = np.bincount(at, weight, len(pairs)).astype(np.int64)
+        part, first = np.unique((pairs >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+        cuts = pa.array(np.append(first, len(pairs)).astype(np.int32))
+        return pa.table({"block": pa.array([table["block"][0].as_py()] * len(part), pa.int32()),
+                         "part": pa.array(part.astype(np.int32)),
+                         "pairs": pa.ListArray.from_arrays(cuts, pa.array(pairs.view(np.int64))),
+                         "n": pa.ListArray.from_arrays(cuts, pa.array(n))})
+
+    def total(table: pa.Table) -> pa.Table:
+        pairs, n = (np.concatenate([c.flatten().to_numpy() for c in table[k].chunks]) for k in ("pairs", "n"))
+        _, at = np.unique(pairs, return_inverse=True)
+        totals = np.bincount(at, n).astype(np.int64)[at]
+        sizes = pa.compute.list_value_length(table["pairs"]).to_numpy()
+        cuts = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+        return pa.table({"block": table["block"], "part": table["part"],
+                         "totals": pa.ListArray.from_arrays(cuts, pa.array(totals))})
+
+    return (rows.groupBy("block").applyInArrow(distinct, "block int, part int, pairs array<bigint>, n array<bigint>")
+            .groupBy("part").applyInArrow(total, "block int, part int, totals array<bigint>"))
+
+
 def train(cells: np.ndarray, counts: np.ndarray, width: int = 24, steps: int = 3000,
           batch: int = 1024, noise: int = 32, rate: float = 0.05, seed: int = 0) -> np.ndarray:
     """log10 P(unit | two contexts) as a (contexts squared, units) table.
@@ -176,10 +227,16 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     context = docs.sparkSession.sparkContext.broadcast((units, table.astype(np.float32), in_unit))
     shift = np.log10(tokens + SMOOTH * (kinds + 1))
 
+    blocks = rows.agg(F.max("block")).first()[0] or 0
+    pairs = written(pair_counts(rows, blocks // 2 + 1), "language_model")
+
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         units, table, (mass, members) = context.value
         unit_of, near = units.tables()
         start = near[unit_of[END]]
+        counted = right.filter(right["part"].is_valid()).sort_by("part")["totals"]
+        totals = np.concatenate([c.flatten().to_numpy() for c in counted.chunks])
+        right = right.filter(right["word"].is_valid())
         vocabulary = right["word"].to_pylist()
         index = {w: i for i, w in enumerate(vocabulary)}
         n = np.append(right["n"].to_numpy().astype(np.float64), ends)
@@ -190,21 +247,31 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
         base = np.log10(n + SMOOTH) - shift
         inside = np.zeros(len(n))
         inside[shared] = np.log10((n[shared] + SMOOTH) / (mass[ending] + SMOOTH * (members[ending] + 1)))
-        out = []
-        for body in left["body"].to_pylist():
-            found = body.lower().split()
-            ids = np.fromiter(map(index.__getitem__, found), np.int64, len(found))
-            ids = np.append(ids, len(vocabulary))
-            codes = _codes(unit[ids], near, start)
-            out.append((len(ids), int((n[ids] > 0).sum()), base[ids].sum(),
-                        float(table[codes].sum(dtype=np.float64) + inside[ids].sum())))
+        hashes, end = _hashes(vocabulary), [len(vocabulary)]
+        reserve = RESERVE * n ** RESERVE_POWER
+        texts = []
+        for body in left["body"]:
+            found = body.as_py().lower().split()
+            texts.append(np.append(np.fromiter(map(index.__getitem__, found), np.int64, len(found)), end))
+        _, pair = np.unique(np.concatenate([_pairs(hashes[ids[:-1]]) for ids in texts]), return_inverse=True)
+        out, start_at = [], 0
+        for ids in texts:
+            before = np.append(end, ids[:-1])
+            model = 10 ** (table[_codes(unit[ids], near, start)] + inside[ids])
+            seen = totals[pair[start_at:start_at + len(ids)]]
+            start_at += len(ids)
+            # After a word that was never seen, the model is all there is.
+            new = n[before] == 0
+            chance = np.where(new, model, (seen + reserve[before] * model) / (n[before] + reserve[before] + new))
+            out.append((len(ids), int((n[ids] > 0).sum()), base[ids].sum(), float(np.log10(chance).sum())))
         sizes, known, bases, scores = zip(*out) if out else ([], [], [], [])
         return pa.table({id_col: left["id"], "held_out": pa.compute.invert(left["counted"]),
                          "n_tokens": pa.array(sizes, pa.int64()), "n_known": pa.array(known, pa.int64()),
                          "train_tokens": pa.array([tokens] * len(out), pa.int64()),
                          "base_score": pa.array(bases, pa.float64()), "score": pa.array(scores, pa.float64())})
 
-    by_block = words.select("word", "n", F.explode("blocks").alias("block"))
+    by_block = (words.select("word", "n", F.explode("blocks").alias("block"))
+                .unionByName(pairs, allowMissingColumns=True))
     kind = docs.schema[id_col].dataType.simpleString()
     return (rows.groupBy("block").cogroup(by_block.groupBy("block"))
             .applyInArrow(score, f"`{id_col}` {kind}, held_out boolean, n_tokens bigint, n_known bigint, "

@@ -257,6 +257,18 @@ def test_language_model_base_score_and_gain(spark, texts):
     assert language_model.score_texts(frame(spark, more).limit(0), held).count() == 0
 
 
+def test_language_model_tells_rare_words_apart(spark):
+    # Two thousand words are equally frequent, and each has one follower.
+    r = random.Random(4)
+    couples = [(f"a{k}x", f"b{k}x") for k in range(1000)]
+    texts = [" ".join(w for c in r.choices(couples, k=100) for w in c) for _ in range(150)]
+    texts += [" ".join(w for c in r.choices(couples, k=100) for w in (c[0], r.choice(couples)[1])) for _ in range(10)]
+    rows = by_id(language_model.score_texts(frame(spark, texts), F.col("doc_id") >= 140))
+    right, wrong = (np.mean([rows[i].score / rows[i].n_tokens for i in part])
+                    for part in (range(140, 150), range(150, 160)))
+    assert right > wrong + 0.5
+
+
 def test_language_model_probabilities_sum_to_one():
     table = language_model.train(np.array([5, 700, 90_000]), np.array([3.0, 2.0, 9.0]), steps=20)
     assert np.allclose((10 ** table.reshape(-1, language_model.UNITS)).sum(1), 1)
